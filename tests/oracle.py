@@ -44,7 +44,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return ("1nan",)
-        return ("2num", round(v, 6))
+        return ("2num", v)
     if isinstance(v, int):
         return ("2num", float(v))
     if isinstance(v, (list, tuple)):
