@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.config import PEOPLE, PeopleConfig
@@ -21,7 +21,12 @@ from marquee.operators.analytics import (
     top3_by_dept,
     weighted_mean,
 )
-from marquee.operators.cleaning import clean_people
+from marquee.operators.cleaning import (
+    add_popularity_tier,
+    clean_people,
+    decode_gender,
+    quarantine_split,
+)
 from marquee.operators.report import REPORT_CREATED_AT, report_lines
 from marquee.sources import sinks, tables
 from marquee.workspace import new_folder
@@ -170,13 +175,69 @@ def run_text_report_write(spark: SparkSession, root: str) -> DataFrame:
     return write_text_report(spark, paths, rows, REPORT_CREATED_AT)
 
 
-def run_quarantine_split_write(spark: SparkSession, root: str) -> DataFrame:
-    """Accepted and rejected rows written as two tables from one pass; returns counts."""
-    from marquee.operators.cleaning import quarantine_split
+def write_quarantine_split(raw: DataFrame, paths: JobPaths,
+                           config: PeopleConfig = PEOPLE) -> dict[str, int]:
+    """Write accepted rows (cleaned and labelled) and rejected rows (with their reason)
+    in one pass over the input, as the two halves of a table split by ``verdict``.
+
+    Input, accepted and rejected rows are counted in the same pass; the split raises
+    ``QualityError`` unless accepted plus rejected equals the input.
+    """
+    verdict = F.when(F.col("reason").isNull(), "accepted").otherwise("rejected")
+    # Accepted rows never hold an empty department, so labelling them is all the
+    # cleaning they need; rejected rows keep their columns exactly as delivered.
+    split = (add_popularity_tier(decode_gender(quarantine_split(raw, config), config), config)
+             .withColumn("verdict", verdict))
+    obs = Observation("quarantine_split")
+    counted = split.observe(obs, F.count(F.lit(1)).alias("input"),
+                            F.count_if(F.col("verdict") == "accepted").alias("accepted"),
+                            F.count_if(F.col("verdict") == "rejected").alias("rejected"))
+    counted.write.mode("overwrite").partitionBy("verdict").parquet(paths.quarantine)
+    counts = {k: int(v) for k, v in obs.get.items()}
+    if counts.get("accepted", 0) + counts.get("rejected", 0) != counts.get("input", 0):
+        raise quality.QualityError(f"Quarantine split does not add up: {counts}")
+    return counts
+
+
+def accepted_rows(spark: SparkSession, paths: JobPaths, config: PeopleConfig = PEOPLE):
+    """The cleaned table half of the split."""
+    return (spark.read.parquet(f"{paths.quarantine}/verdict=accepted").drop("reason"))
+
+
+def rejected_rows(spark: SparkSession, paths: JobPaths, config: PeopleConfig = PEOPLE):
+    """The quarantine half: raw columns (department as delivered) and the reason."""
+    back = spark.read.parquet(f"{paths.quarantine}/verdict=rejected")
+    return back.drop(config.gender_label, config.tier)
+
+
+def run_quarantine_bad_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Split the feed into the cleaned table and the quarantine; return the quarantine."""
     paths = _fresh(spark)
     raw = tables.person_updates(spark, root)
-    split = quarantine_split(raw).withColumn(
-        "verdict", F.when(F.col("reason").isNull(), "accepted").otherwise("rejected"))
-    sinks.write_parquet_counted(split, paths.quarantine, partition_by=("verdict",))
-    back = spark.read.parquet(paths.quarantine)
-    return back.groupBy("verdict").agg(F.count(F.lit(1)).alias("rows"))
+    write_quarantine_split(raw, paths)
+    return rejected_rows(spark, paths).select(*raw.columns, "reason")
+
+
+# ---- reference SQL (DuckDB) of the same results -------------------------------------
+
+_CLEANED_SQL = """
+SELECT *, CASE gender WHEN 1 THEN 'Female' WHEN 2 THEN 'Male' WHEN 3 THEN 'Other'
+               ELSE 'Unknown' END AS gender_label,
+       CASE WHEN popularity >= 40 THEN 'A-list' WHEN popularity >= 20 THEN 'B-list'
+            WHEN popularity >= 10 THEN 'C-list' ELSE 'Unknown' END AS popularity_tier
+FROM (SELECT * REPLACE (NULLIF(known_for_department, '') AS known_for_department)
+      FROM person_updates)
+WHERE name IS NOT NULL AND known_for_department IS NOT NULL
+"""
+
+DEPT_PARTITIONED_WRITE_SQL = f"""
+SELECT known_for_department, COUNT(*) AS rows FROM ({_CLEANED_SQL}) GROUP BY 1
+"""
+
+DEPT_PARTITION_READ_SQL = f"""
+SELECT * FROM ({_CLEANED_SQL}) WHERE known_for_department = 'Acting'
+"""
+
+REPORT_RECONCILE_SQL = f"""
+SELECT COUNT(*) AS cleaned_rows, COUNT(*) AS report_rows, 'OK' AS status FROM ({_CLEANED_SQL})
+"""

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from marquee.operators.feed import SNAPSHOT_COLUMNS, upsert_latest
 from marquee.sources import tables
-from marquee.workspace import new_folder
+from marquee.workspace import new_folder, path_exists
 
 SNAPSHOT_SCHEMA = ("person_id bigint, name string, gender int, known_for_department string, "
                    "original_name string, popularity double, updated_at timestamp, "
@@ -37,14 +37,11 @@ def merge_in_arrival_order(spark: SparkSession, feed: DataFrame, state: str,
     sliced = feed.withColumn("_slice", arrival_slice(slice_days))
     done = set()
     current_version = None
-    try:
+    if path_exists(spark, ledger_path):
         ledger = spark.read.parquet(ledger_path).collect()
         done = {r.slice for r in ledger}
         if ledger:
             current_version = max(r.version for r in ledger)
-    except Exception as err:  # no ledger yet: a first run
-        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
-            raise
     # The slice list is one value per arrival window (a few hundred per year).
     pending = sorted(r._slice for r in sliced.select("_slice").distinct().collect()
                      if r._slice not in done)
