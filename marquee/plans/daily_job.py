@@ -80,10 +80,10 @@ def write_reports(spark: SparkSession, paths: JobPaths,
     Returns ``(report, path, rows)``.
     """
     cleaned = spark.read.parquet(paths.cleaned)
-    written = []
-    for name, df in build_reports(cleaned, config).items():
-        rows = sinks.write_parquet_counted(df, paths.report(name))
-        written.append((name, paths.report(name), rows))
+    writes = {name: (lambda df=df, name=name: sinks.write_parquet_counted(df, paths.report(name)))
+              for name, df in build_reports(cleaned, config).items()}
+    rows = sinks.write_concurrently(writes)
+    written = [(name, paths.report(name), rows[name]) for name in writes]
     return spark.createDataFrame(written, "report string, path string, rows bigint")
 
 

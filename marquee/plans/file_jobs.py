@@ -69,10 +69,12 @@ def full_people_report_job(spark: SparkSession, files: DataFrame, output_root: s
             "top3_by_dept": top_k_by_group(cleaned, [*RUN, config.department], config.top_k,
                                            config),
         }
-        for name, df in reports.items():
-            sinks.write_parquet_counted(df, paths.report(name), partition_by=RUN)
-        sinks.write_partitioned_copy(cleaned, paths.partitioned, config.department,
-                                     extra_keys=RUN)
+        writes = {name: (lambda df=df, name=name: sinks.write_parquet_counted(
+                      df, paths.report(name), partition_by=RUN))
+                  for name, df in reports.items()}
+        writes["partitioned"] = lambda: sinks.write_partitioned_copy(
+            cleaned, paths.partitioned, config.department, extra_keys=RUN)
+        sinks.write_concurrently(writes)
 
         stats = spark.read.parquet(paths.report("dept_stats"))
         counts = cleaned.groupBy(*RUN).agg(F.count(F.lit(1)).alias("cleaned_rows"))
@@ -169,3 +171,28 @@ def run_ingest_people_job(spark: SparkSession, root: str) -> DataFrame:
 def run_csv_export_scan(spark: SparkSession, root: str) -> DataFrame:
     return csv_text.parse_people_texts(tables.export_files(spark, root),
                                        PEOPLE.required_columns)
+
+
+def deliveries_from_path(spark: SparkSession, path: str) -> DataFrame:
+    """CSV files under ``path`` as deliveries: one row per file with a stable id.
+
+    ``file_id`` is a 64-bit hash of the file's path; a missing path raises
+    ``FileNotFoundError``.
+    """
+    texts = csv_text.read_csv_texts(spark, path)
+    return texts.select(F.xxhash64("file_path").alias("file_id"),
+                        F.col("file_path").alias("file_name"), "body")
+
+
+def full_people_report_job_for_path(spark: SparkSession, path: str, output_root: str,
+                                    config: PeopleConfig = PEOPLE,
+                                    created_at: str = REPORT_CREATED_AT) -> DataFrame:
+    """The full job over CSV files in storage (a file or a folder of files)."""
+    return full_people_report_job(spark, deliveries_from_path(spark, path), output_root,
+                                  config, created_at)
+
+
+def ingest_people_job_for_path(spark: SparkSession, path: str, output_root: str,
+                               config: PeopleConfig = PEOPLE) -> DataFrame:
+    """The ingest job over CSV files in storage (a file or a folder of files)."""
+    return ingest_people_job(spark, deliveries_from_path(spark, path), output_root, config)

@@ -8,6 +8,7 @@ before the write: the rows are counted in the same pass that writes them.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -83,3 +84,18 @@ def write_text_lines(lines: DataFrame, path: str, order: str = "line_no",
 def text_files(spark: SparkSession, path: str) -> DataFrame:
     """The data files inside a written text folder."""
     return (spark.read.text(path).select(F.input_file_name().alias("file")).distinct())
+
+
+def write_concurrently(writes: dict[str, Callable[[], int]], max_parallel: int = 4
+                       ) -> dict[str, int]:
+    """Run independent writes as concurrent Spark jobs; returns each write's result.
+
+    Each callable performs one write action. Submitting them from several threads lets
+    the scheduler fill idle executor slots with the next job's tasks instead of waiting
+    for a small job's last task.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=max_parallel) as pool:
+        futures = {name: pool.submit(fn) for name, fn in writes.items()}
+        return {name: f.result() for name, f in futures.items()}
