@@ -143,6 +143,17 @@ def weighted_mean(stats: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
                             F.lit(0.0)).alias("avg_popularity")))
 
 
+def report_head(stats: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """``report_totals`` and ``weighted_mean`` of a ``dept_stats`` result in one aggregate."""
+    weighted = F.sum(F.coalesce(F.col("avg_popularity"), F.lit(0.0)) * F.col("popularity_count"))
+    known = F.sum("popularity_count")
+    return (stats.groupBy(*by)
+            .agg(F.coalesce(F.sum("person_count"), F.lit(0)).cast("bigint").alias("total_rows"),
+                 F.coalesce(known, F.lit(0)).cast("bigint").alias("total_popularity_count"),
+                 F.coalesce(F.try_divide(weighted, known.cast("double")), F.lit(0.0))
+                 .alias("avg_popularity")))
+
+
 def dept_tier_matrix(cleaned: DataFrame, config: PeopleConfig = PEOPLE) -> DataFrame:
     return cleaned.groupBy(config.department, config.tier).agg(F.count(F.lit(1)).alias("rows"))
 

@@ -51,14 +51,12 @@ def approx_frequent_people(df: DataFrame, share: float = 0.01) -> DataFrame:
     """Persons holding at least ``share`` of all rows, with their row counts.
 
     Counts come from one keyed aggregate (partial counts per task, so the hottest
-    person costs one row per task in the shuffle); the total is a one-row aggregate
-    joined in, never collected. The counts are exact, which satisfies any error bound.
+    person costs one row per task in the shuffle); the table's row count is a single
+    number taken first. The counts are exact, which satisfies any error bound.
     """
+    total = df.agg(F.count(F.lit(1))).first()[0]
     per_person = df.groupBy("person_id").agg(F.count(F.lit(1)).alias("est_rows"))
-    total = df.agg(F.count(F.lit(1)).alias("_n"))
-    return (per_person.crossJoin(F.broadcast(total))
-            .where(F.col("est_rows") >= F.col("_n") * share)
-            .select("person_id", "est_rows"))
+    return per_person.where(F.col("est_rows") >= F.lit(total * share))
 
 
 def run_approx_distinct_people_by_dept(spark: SparkSession, root: str) -> DataFrame:

@@ -7,6 +7,8 @@ features with the model table, broadcast only when its size has been checked.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -51,7 +53,9 @@ def impute_unknown_gender(df: DataFrame, seed: int = 42, holdout_share: int = 5,
 
     Every person with a name gets a prediction. ``held_out`` marks persons without a
     known label and a seeded random ``1 / holdout_share`` of the others; only the rest
-    train the model.
+    train the model. The model is a table of per-feature label counts (one column per
+    label); scoring joins each person's features with it and sums log-likelihoods per
+    label, so nothing grows beyond features x labels.
     """
     labels = sorted(set(config.gender_labels.values()))
     persons = df.where(F.col("name").isNotNull()).select("person_id").distinct()
@@ -60,36 +64,33 @@ def impute_unknown_gender(df: DataFrame, seed: int = 42, holdout_share: int = 5,
     base = base.withColumn("held_out", F.col("known_label").isNull() | draw)
 
     feats = name_features(df)
-    train = (feats.join(base.where(~F.col("held_out")).select("person_id", "known_label"),
-                        "person_id"))
-    counts = train.groupBy("feature", "known_label").agg(F.count(F.lit(1)).alias("n_fl"))
-    per_label = train.groupBy("known_label").agg(F.count(F.lit(1)).alias("n_l"))
-    priors = (base.where(~F.col("held_out")).groupBy("known_label")
-              .agg(F.count(F.lit(1)).alias("p_l")))
-    vocab = counts.select("feature").distinct().agg(F.count(F.lit(1)).alias("v"))
-    label_rows = F.broadcast(
-        df.sparkSession.createDataFrame([(x,) for x in labels], "known_label string")
-        .join(per_label, "known_label", "left").join(priors, "known_label", "left")
-        .crossJoin(vocab)
-        .select(F.col("known_label").alias("label"),
-                F.coalesce("n_l", F.lit(0)).alias("n_l"),
-                F.log(F.coalesce("p_l", F.lit(0)) + 1).alias("log_prior"), "v"))
-
-    model = broadcast_if_small(counts.select("feature", F.col("known_label").alias("label"),
-                                             "n_fl"))
-    scored = (feats.crossJoin(label_rows)
-              .join(model, ["feature", "label"], "left")
-              .groupBy("person_id", "label")
-              .agg(F.sum(F.log((F.coalesce("n_fl", F.lit(0)) + 1)
-                               / (F.col("n_l") + F.col("v")))).alias("_ll")))
-    prior_only = base.select("person_id").crossJoin(label_rows.select("label", "log_prior"))
-    total = (prior_only.join(scored, ["person_id", "label"], "left")
-             .select("person_id", "label",
-                     (F.col("log_prior") + F.coalesce("_ll", F.lit(0.0))).alias("_score")))
-    best = total.groupBy("person_id").agg(
-        F.max_by("label", F.struct("_score", F.col("label"))).alias("predicted_label"))
-    return (base.join(best, "person_id")
-            .select("person_id", "known_label", "held_out", "predicted_label"))
+    train = feats.join(base.where(~F.col("held_out")).select("person_id", "known_label"),
+                       "person_id")
+    model = (train.groupBy("feature")
+             .pivot("known_label", labels).agg(F.count(F.lit(1)))
+             .na.fill(0, subset=labels))
+    # A handful of numbers: feature occurrences and training persons per label, and
+    # the vocabulary size.
+    per_label = {r.known_label: r.n for r in
+                 train.groupBy("known_label").agg(F.count(F.lit(1)).alias("n")).collect()}
+    priors = {r.known_label: r.n for r in base.where(~F.col("held_out"))
+              .groupBy("known_label").agg(F.count(F.lit(1)).alias("n")).collect()}
+    vocab = model.count()
+
+    scored = feats.join(broadcast_if_small(model), "feature", "left")
+    sums = scored.groupBy("person_id").agg(*[
+        F.sum(F.log((F.coalesce(F.col(f"`{x}`"), F.lit(0)) + 1)
+                    / F.lit(per_label.get(x, 0) + vocab))).alias(f"_ll_{i}")
+        for i, x in enumerate(labels)])
+    with_scores = base.join(sums, "person_id", "left")
+    candidates = F.array(*[
+        F.struct((F.lit(math.log(priors.get(x, 0) + 1))
+                  + F.coalesce(F.col(f"_ll_{i}"), F.lit(0.0))).alias("score"),
+                 F.lit(x).alias("label"))
+        for i, x in enumerate(labels)])
+    best = F.array_max(candidates).getField("label")
+    return with_scores.select("person_id", "known_label", "held_out",
+                              best.alias("predicted_label"))
 
 
 def forecast_next_day_popularity(df: DataFrame, min_days: int = 14,

@@ -18,10 +18,9 @@ from marquee.functions.text import fixed4, plain_double, text_or_none
 from marquee.operators.analytics import (
     dept_stats,
     gender_distribution,
-    report_totals,
+    report_head,
     top_departments,
     top_k_by_group,
-    weighted_mean,
 )
 from marquee.operators.cleaning import clean_people
 from marquee.sources import tables
@@ -49,19 +48,23 @@ def _fixed(df: DataFrame, by: tuple[str, ...], section: int, texts: list[str]) -
 
 def report_lines(stats: DataFrame, genders: DataFrame, ranked: DataFrame,
                  created_at: str, config: PeopleConfig = PEOPLE,
-                 by: tuple[str, ...] = (), cleaned: DataFrame | None = None) -> DataFrame:
+                 by: tuple[str, ...] = (), cleaned: DataFrame | None = None,
+                 cleaned_rows: int | None = None) -> DataFrame:
     """Ordered report lines from the three reports of one run (or of each run in ``by``).
 
     ``stats``, ``genders`` and ``ranked`` are ``dept_stats``, ``gender_distribution``
-    and the top-k ranking; ``cleaned`` optionally gives ``(by..., cleaned_rows)`` as
-    recorded when the cleaned table was written (default: the report total).
+    and the top-k ranking. The cleaned count printed in the header is, per run,
+    ``cleaned`` (``by`` keys and ``cleaned_rows``) or, for a single report,
+    ``cleaned_rows``, as recorded when the cleaned table was written; by default it is
+    the report total.
     """
     labels = config.labels
     dept = config.department
-    head = report_totals(stats, by).join(weighted_mean(stats, by), list(by)) if by else \
-        report_totals(stats).crossJoin(weighted_mean(stats))
-    if cleaned is not None:
-        head = head.join(cleaned, list(by)) if by else head.crossJoin(cleaned)
+    head = report_head(stats, by)
+    if cleaned is not None and by:
+        head = head.join(cleaned.select(*by, "cleaned_rows"), list(by), "left")
+    elif cleaned_rows is not None:
+        head = head.withColumn("cleaned_rows", F.lit(cleaned_rows).cast("bigint"))
     else:
         head = head.withColumn("cleaned_rows", F.col("total_rows"))
 

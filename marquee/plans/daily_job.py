@@ -17,9 +17,8 @@ from marquee.operators import quality
 from marquee.operators.analytics import (
     dept_stats,
     gender_distribution,
-    report_totals,
+    report_head,
     top3_by_dept,
-    weighted_mean,
 )
 from marquee.operators.cleaning import (
     add_popularity_tier,
@@ -115,14 +114,13 @@ def write_text_report(spark: SparkSession, paths: JobPaths, cleaned_rows: int,
     genders = spark.read.parquet(paths.report("gender_distribution"))
     ranked = spark.read.parquet(paths.report("top3_by_dept"))
     quality.enforce(quality.report_reconcile(cleaned_rows, stats), "Report reconciliation")
-    cleaned = spark.createDataFrame([(cleaned_rows,)], "cleaned_rows bigint")
-    lines = report_lines(stats, genders, ranked, created_at, config, cleaned=cleaned)
+    lines = report_lines(stats, genders, ranked, created_at, config, cleaned_rows=cleaned_rows)
     sinks.write_text_lines(lines, paths.text_report)
-    report_file = sinks.text_files(spark, paths.text_report).agg(F.min("file").alias("f"))
-    summary = report_totals(stats).crossJoin(weighted_mean(stats)).crossJoin(report_file)
-    return summary.select(F.col("total_rows").alias("row_count"), "avg_popularity",
-                          F.col("f").alias("report_path"),
-                          F.lit(created_at).alias("created_at"))
+    # The folder holds exactly one part file (written by a single task).
+    report_file = sinks.text_files(spark, paths.text_report).agg(F.min("file")).first()[0]
+    return report_head(stats).select(F.col("total_rows").alias("row_count"), "avg_popularity",
+                                     F.lit(report_file).alias("report_path"),
+                                     F.lit(created_at).alias("created_at"))
 
 
 # ---- runs over the feed tables -------------------------------------------------------

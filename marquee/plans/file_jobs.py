@@ -16,9 +16,8 @@ from marquee.operators import quality
 from marquee.operators.analytics import (
     dept_stats,
     gender_distribution,
-    report_totals,
+    report_head,
     top_k_by_group,
-    weighted_mean,
 )
 from marquee.operators.cleaning import clean_people
 from marquee.operators.report import REPORT_CREATED_AT, report_lines
@@ -78,7 +77,7 @@ def full_people_report_job(spark: SparkSession, files: DataFrame, output_root: s
 
         stats = spark.read.parquet(paths.report("dept_stats"))
         counts = cleaned.groupBy(*RUN).agg(F.count(F.lit(1)).alias("cleaned_rows"))
-        totals = report_totals(stats, RUN)
+        totals = report_head(stats, RUN)
         check = counts.join(totals, list(RUN), "full").select(
             *RUN, F.when(F.coalesce(F.col("cleaned_rows"), F.lit(-1))
                          == F.coalesce(F.col("total_rows"), F.lit(-2)), quality.OK)
@@ -91,7 +90,7 @@ def full_people_report_job(spark: SparkSession, files: DataFrame, output_root: s
                              spark.read.parquet(paths.report("top3_by_dept")), created_at,
                              config, by=RUN, cleaned=counts)
         sinks.write_text_lines(lines, paths.text_report, partition_by=RUN)
-        per_file = counts.join(weighted_mean(stats, RUN), list(RUN), "left")
+        per_file = counts.join(totals.select(*RUN, "avg_popularity"), list(RUN), "left")
 
     result = verdicts.join(per_file, "file_id", "left")
     gate_ok = F.col("status") == quality.OK
