@@ -49,18 +49,29 @@ def load_profile(outline: DataFrame, engine_version: str) -> DataFrame:
                           F.lit(engine_version).alias("engine_version"))
 
 
-def loaded_counts(files: DataFrame) -> DataFrame:
-    """Records loaded per file, counted over the parsed rows themselves."""
-    rows = csv_text.header_and_rows(files)
-    counted = rows.groupBy("file_id").agg(F.count(F.lit(1)).alias("loaded_rows"))
-    return (files.select("file_id").join(counted, "file_id", "left")
-            .select("file_id", F.coalesce("loaded_rows", F.lit(0)).cast("bigint")
-                    .alias("loaded_rows")))
+def loaded_counts(files: DataFrame, admit=None) -> DataFrame:
+    """Records loaded per file (files passing ``admit``), counted over the parsed rows.
+
+    Files with no record get no row here.
+    """
+    rows = csv_text.header_and_rows(files, admit=admit)
+    return rows.groupBy("file_id").agg(F.count(F.lit(1)).cast("bigint").alias("loaded_rows"))
+
+
+def passes_row_gate(min_rows: int):
+    """``admit`` condition of the row gate: strictly more than ``min_rows`` records."""
+    return lambda header, n: n > min_rows
+
+
+def passes_gates(min_rows: int, required: tuple[str, ...]):
+    """``admit`` condition of the row gate and the header check together."""
+    return lambda header, n: (n > min_rows) & (missing_columns(header, required) == "")
 
 
 def load_reconcile(gate: DataFrame, loaded: DataFrame) -> DataFrame:
     """Validation passed and the loaded count equals the validated count."""
-    joined = gate.join(loaded, "file_id", "left")
+    joined = (gate.join(loaded, "file_id", "left")
+              .withColumn("loaded_rows", F.coalesce("loaded_rows", F.lit(0)).cast("bigint")))
     ok = (F.col("status") == OK) & (F.col("loaded_rows") == F.col("row_count"))
     return joined.select("file_id", F.col("row_count").alias("validated_rows"),
                          F.col("status").alias("validation"), "loaded_rows",
@@ -149,10 +160,11 @@ def run_schema_check(spark: SparkSession, root: str) -> DataFrame:
 
 def run_load_profile(spark: SparkSession, root: str) -> DataFrame:
     files = tables.export_files(spark, root)
-    counted = loaded_counts(files)
     outline = csv_text.file_outline(files).drop("data_records")
-    return (outline.join(counted, "file_id")
-            .select("file_id", F.col("loaded_rows").alias("row_count"),
+    counted = loaded_counts(files)
+    return (outline.join(counted, "file_id", "left")
+            .select("file_id", F.coalesce("loaded_rows", F.lit(0)).cast("bigint")
+                    .alias("row_count"),
                     F.col("header").alias("columns"),
                     F.lit(spark.version).alias("engine_version")))
 

@@ -51,14 +51,16 @@ def full_people_report_job(spark: SparkSession, files: DataFrame, output_root: s
     paths = JobPaths(output_root)
     verdicts = _verdicts(spark, files, f"{output_root}/verdicts", config)
     passing = verdicts.where((F.col("status") == quality.OK)
-                             & (F.col("schema_status") == quality.OK)).select("file_id")
+                             & (F.col("schema_status") == quality.OK))
     has_runs = passing.limit(1).count() > 0
 
     per_file = spark.createDataFrame([], "file_id bigint, cleaned_rows bigint, "
                                          "avg_popularity double")
     if has_runs:
-        rows = csv_text.parse_people_texts(files.join(passing, "file_id", "left_semi"),
-                                           config.required_columns)
+        # The gates are re-evaluated on each file's own text while loading, which
+        # selects exactly the passing files without joining texts to the verdicts.
+        admit = quality.passes_gates(config.min_rows, config.required_columns)
+        rows = csv_text.parse_people_texts(files, config.required_columns, admit=admit)
         written = sinks.write_parquet_counted(clean_people(rows, config), paths.cleaned,
                                               partition_by=RUN)
         cleaned = spark.read.parquet(paths.cleaned)
@@ -129,10 +131,10 @@ def ingest_people_job(spark: SparkSession, files: DataFrame, output_root: str,
     sinks.write_parquet_counted(verdicts, f"{output_root}/taskflow-verdicts")
     verdicts = spark.read.parquet(f"{output_root}/taskflow-verdicts")
 
-    gated = files.join(verdicts.where(F.col("status") == quality.OK).select("file_id"),
-                       "file_id", "left_semi")
-    loaded = quality.loaded_counts(gated)
-    checked = verdicts.join(loaded, "file_id", "left")
+    loaded = quality.loaded_counts(files, admit=quality.passes_row_gate(config.min_rows))
+    checked = verdicts.join(loaded, "file_id", "left").withColumn(
+        "loaded_rows", F.when(F.col("status") == quality.OK,
+                              F.coalesce("loaded_rows", F.lit(0)).cast("bigint")))
     outcome = (F.when(F.col("status") != quality.OK, F.lit("failed_row_gate"))
                 .when(~F.col("loadable"), F.lit("failed_load"))
                 .when(F.col("loaded_rows") != F.col("row_count"), F.lit("count_mismatch"))
@@ -142,11 +144,13 @@ def ingest_people_job(spark: SparkSession, files: DataFrame, output_root: str,
     sinks.write_parquet_counted(checked, f"{output_root}/taskflow-checked")
     checked = spark.read.parquet(f"{output_root}/taskflow-checked")
 
-    to_write = checked.where(F.col("outcome") == "written").select("file_id")
+    to_write = checked.where(F.col("outcome") == "written")
     counts = spark.createDataFrame([], "file_id bigint, cleaned_rows bigint")
     if to_write.limit(1).count() > 0:
-        rows = csv_text.parse_people_texts(files.join(to_write, "file_id", "left_semi"),
-                                           config.required_columns)
+        # Same reader for validation and load, so a file passing the row gate with the
+        # columns the cleaning needs is exactly a written one.
+        admit = quality.passes_gates(config.min_rows, LOAD_COLUMNS)
+        rows = csv_text.parse_people_texts(files, config.required_columns, admit=admit)
         sinks.write_parquet_counted(clean_people(rows, config), out.cleaned, partition_by=RUN)
         counts = (spark.read.parquet(out.cleaned).groupBy(*RUN)
                   .agg(F.count(F.lit(1)).alias("cleaned_rows")))

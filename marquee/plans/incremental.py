@@ -17,7 +17,8 @@ from marquee.config import PEOPLE, PeopleConfig
 from marquee.operators import quality
 from marquee.operators.cleaning import clean_people
 from marquee.operators.feed import RECORD_KEY
-from marquee.plans.snapshots import arrival_slice
+from marquee.operators.joins import broadcast_if_small
+from marquee.plans.snapshots import arrival_slice, in_arrival_window
 from marquee.sources import csv_text, sinks, tables
 from marquee.workspace import new_folder, path_exists
 
@@ -30,10 +31,10 @@ def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
     return spark.read.parquet(path) if path_exists(spark, path) else None
 
 
-def _pending_slices(frame: DataFrame, done: set[int]) -> list[int]:
+def _pending_slices(frame: DataFrame, days: int, done: set[int]) -> list[int]:
     # One value per arrival window: a few hundred per year whatever the data size.
-    return sorted(r._slice for r in frame.select("_slice").distinct().collect()
-                  if r._slice not in done)
+    windows = frame.select(arrival_slice(days).alias("_slice")).distinct()
+    return sorted(r._slice for r in windows.collect() if r._slice not in done)
 
 
 def _ledger(spark: SparkSession, path: str) -> DataFrame | None:
@@ -71,12 +72,11 @@ def cleaned_by_date_overwrite(spark: SparkSession, feed: DataFrame, state: str,
     table, ledger_path = f"{state}/table", f"{state}/ledger"
     ledger = _ledger(spark, ledger_path)
     done = {r.slice for r in ledger.collect()} if ledger is not None else set()
-    sliced = feed.withColumn("_slice", arrival_slice(window_days))
-    pending = _pending_slices(sliced, done)
+    pending = _pending_slices(feed, window_days, done)
     if stop_after is not None:
         pending = pending[:stop_after]
     for s in pending:
-        overwrite_touched_dates(spark, table, sliced.where(F.col("_slice") == s).drop("_slice"),
+        overwrite_touched_dates(spark, table, feed.where(in_arrival_window(s, window_days)),
                                 config)
         spark.createDataFrame([(s,)], "slice bigint").write.mode("append").parquet(ledger_path)
     out = _read_or_none(spark, table)
@@ -115,22 +115,25 @@ def incremental_file_ingest(spark: SparkSession, files: DataFrame, state: str,
     """
     cleaned_path, ledger_path = f"{state}/cleaned", f"{state}/ledger"
     ledger = _ledger(spark, ledger_path)
-    fresh = files if ledger is None else files.join(ledger.select("file_id"), "file_id",
-                                                   "left_anti")
-    sliced = fresh.withColumn("_slice", arrival_slice(window_days))
-    pending = _pending_slices(sliced, set())
+    # Which deliveries are new is decided on ids and arrival times only; file texts
+    # are read per arrival window and never shuffled.
+    meta = files.select("file_id", "received_at")
+    if ledger is not None:
+        meta = meta.join(ledger.select("file_id"), "file_id", "left_anti")
+    pending = _pending_slices(meta, window_days, set())
     if stop_after is not None:
         pending = pending[:stop_after]
+    admit = quality.passes_gates(config.min_rows, config.required_columns)
     for s in pending:
-        wave = sliced.where(F.col("_slice") == s).drop("_slice")
+        window = in_arrival_window(s, window_days)
+        fresh_ids = meta.where(window).select("file_id")
+        wave = files.where(window).join(broadcast_if_small(fresh_ids), "file_id", "left_semi")
         verdicts = file_verdicts(wave, config).withColumn("window", F.lit(s).cast("bigint"))
         staged = f"{state}/verdicts-{s}"
         sinks.write_parquet_counted(verdicts, staged)
         verdicts = spark.read.parquet(staged)
-        accepted = wave.join(verdicts.where(F.col("status") == "accepted").select("file_id"),
-                             "file_id", "left_semi")
-        if accepted.limit(1).count() > 0:
-            rows = csv_text.parse_people_texts(accepted, config.required_columns)
+        if verdicts.where(F.col("status") == "accepted").limit(1).count() > 0:
+            rows = csv_text.parse_people_texts(wave, config.required_columns, admit=admit)
             sinks.write_parquet_counted(clean_people(rows, config).select(*INGESTED_COLUMNS),
                                         cleaned_path, partition_by=("file_id",), dynamic=True)
         verdicts.write.mode("append").parquet(ledger_path)

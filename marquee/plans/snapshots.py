@@ -25,6 +25,17 @@ def arrival_slice(days: int) -> F.Column:
     return F.floor(F.unix_seconds(F.col("received_at")) / (days * 86_400)).cast("bigint")
 
 
+def in_arrival_window(index: int, days: int) -> F.Column:
+    """Rows of arrival window ``index`` as a range on ``received_at``.
+
+    A plain range predicate reaches the Parquet reader, which skips row groups whose
+    arrival times lie outside it (the feed is stored roughly in arrival order).
+    """
+    start = index * days * 86_400
+    return ((F.col("received_at") >= F.timestamp_seconds(F.lit(start)))
+            & (F.col("received_at") < F.timestamp_seconds(F.lit(start + days * 86_400))))
+
+
 def merge_in_arrival_order(spark: SparkSession, feed: DataFrame, state: str,
                            slice_days: int = 30, stop_after: int | None = None) -> DataFrame:
     """Upsert the feed into the current table one arrival window at a time.
@@ -34,7 +45,7 @@ def merge_in_arrival_order(spark: SparkSession, feed: DataFrame, state: str,
     at most that many windows (to stop a run part-way). Returns the current table.
     """
     ledger_path = f"{state}/ledger"
-    sliced = feed.withColumn("_slice", arrival_slice(slice_days))
+    windows = feed.select(arrival_slice(slice_days).alias("_slice"))
     done = set()
     current_version = None
     if path_exists(spark, ledger_path):
@@ -43,8 +54,7 @@ def merge_in_arrival_order(spark: SparkSession, feed: DataFrame, state: str,
         if ledger:
             current_version = max(r.version for r in ledger)
     # The slice list is one value per arrival window (a few hundred per year).
-    pending = sorted(r._slice for r in sliced.select("_slice").distinct().collect()
-                     if r._slice not in done)
+    pending = sorted(r._slice for r in windows.distinct().collect() if r._slice not in done)
     if stop_after is not None:
         pending = pending[:stop_after]
     for s in pending:
@@ -53,7 +63,7 @@ def merge_in_arrival_order(spark: SparkSession, feed: DataFrame, state: str,
         else:
             current = spark.read.parquet(f"{state}/v{current_version:06d}")
         version = 1 if current_version is None else current_version + 1
-        merged = upsert_latest(current, sliced.where(F.col("_slice") == s))
+        merged = upsert_latest(current, feed.where(in_arrival_window(s, slice_days)))
         merged.write.mode("overwrite").parquet(f"{state}/v{version:06d}")
         spark.createDataFrame([(s, version)], "slice bigint, version int") \
              .write.mode("append").parquet(ledger_path)

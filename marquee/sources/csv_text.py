@@ -54,16 +54,23 @@ def fields(record: Column) -> Column:
 
 
 def header_and_rows(files: DataFrame, text_col: str = "body",
-                    keep: tuple[str, ...] = ("file_id",)) -> DataFrame:
+                    keep: tuple[str, ...] = ("file_id",),
+                    admit=None) -> DataFrame:
     """One row per data record: ``keep`` columns, ``header`` (array), ``record_no``, ``values``.
 
-    ``record_no`` is the 1-based position among the file's counted records.
+    ``record_no`` is the 1-based position among the file's counted records. ``admit``,
+    a function of (header column, data-record count column) returning a condition,
+    keeps only files that pass it; it is evaluated on each file's own text, so gating
+    needs no join against a verdict table and file texts never leave their task.
     """
     with_records = files.select(*keep, records(F.col(text_col)).alias("_records"))
     split = with_records.select(
         *keep,
-        fields(F.try_element_at("_records", F.lit(1))).alias("header"),
+        F.coalesce(fields(F.try_element_at("_records", F.lit(1))),
+                   F.array().cast("array<string>")).alias("header"),
         F.slice("_records", 2, F.greatest(F.size("_records") - 1, F.lit(0))).alias("_data"))
+    if admit is not None:
+        split = split.where(admit(F.col("header"), F.size("_data")))
     return split.select(*keep, "header", F.posexplode("_data").alias("_pos", "_record")).select(
         *keep, "header", (F.col("_pos") + 1).cast("bigint").alias("record_no"),
         fields(F.col("_record")).alias("values"))
@@ -102,9 +109,9 @@ def bind(rows: DataFrame, columns: tuple[str, ...], types: dict[str, str] | None
 
 def parse_people_texts(files: DataFrame, columns: tuple[str, ...],
                        types: dict[str, str] | None = None, text_col: str = "body",
-                       keep: tuple[str, ...] = ("file_id",)) -> DataFrame:
-    """Typed people records of every file text, bound by header name."""
-    rows = header_and_rows(files, text_col, keep)
+                       keep: tuple[str, ...] = ("file_id",), admit=None) -> DataFrame:
+    """Typed people records of every file text (passing ``admit``), bound by header name."""
+    rows = header_and_rows(files, text_col, keep, admit)
     return bind(rows, columns, PEOPLE_TYPES if types is None else types,
                 keep=(*keep, "record_no"))
 
