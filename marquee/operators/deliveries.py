@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from marquee.operators.joins import broadcast_if_small
 from marquee.sources import tables
 
 
@@ -27,8 +28,14 @@ def duplicate_file_deliveries(files: DataFrame) -> DataFrame:
                   .select("file_id", F.col("_first.file_id").alias("first_file_id"),
                           "file_name", "received_at",
                           F.col("_first.received_at").alias("_first_received")))
-    later = files.select(F.col("file_id").alias("_l"), F.col("body").alias("_lb"))
-    earlier = files.select(F.col("file_id").alias("_e"), F.col("body").alias("_eb"))
+    # Only texts of candidate pairs are joined: the ids are few next to all deliveries
+    # and are broadcast after a size check, so other files' texts stay where they are.
+    ids = (candidates.select(F.col("file_id").alias("_id"))
+           .union(candidates.select(F.col("first_file_id").alias("_id"))).distinct())
+    texts = (files.join(broadcast_if_small(ids), F.col("file_id") == F.col("_id"), "left_semi")
+             .select("file_id", "body"))
+    later = texts.select(F.col("file_id").alias("_l"), F.col("body").alias("_lb"))
+    earlier = texts.select(F.col("file_id").alias("_e"), F.col("body").alias("_eb"))
     same = (candidates.join(later, F.col("file_id") == F.col("_l"))
             .join(earlier, F.col("first_file_id") == F.col("_e"))
             .where(F.col("_lb") == F.col("_eb")))

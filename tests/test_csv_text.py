@@ -71,3 +71,16 @@ def test_read_csv_files_from_storage(spark, tmp_path):
     texts = csv_text.read_csv_texts(spark, str(path)).withColumn("file_id", F.lit(1).cast("bigint"))
     got = [tuple(r) for r in csv_text.parse_people_texts(texts, REQUIRED).collect()]
     _check(got, py_people(1, ODD_TEXTS[0][1]))
+
+
+def test_splittable_reader_binds_by_name(spark, tmp_path):
+    # made-up export with reordered and extra columns, a quoted comma and a bad score
+    path = tmp_path / "big.csv"
+    path.write_text('id,popularity,name,gender,known_for_department\n'
+                    '1,2.5,"Doe, Jo",1,Acting\n2,n/a,Ann,x,Sound\n', encoding="utf-8")
+    df = csv_text.read_csv_splittable(spark, str(path), REQUIRED)
+    rows = sorted(tuple(r) for r in df.collect())
+    assert df.columns == list(REQUIRED)
+    assert rows == [("Ann", None, "Sound", None, None), ("Doe, Jo", 1, "Acting", None, 2.5)]
+    with pytest.raises(FileNotFoundError):
+        csv_text.read_csv_splittable(spark, str(tmp_path / "absent.csv"), REQUIRED)
