@@ -79,3 +79,35 @@ def test_snapshot_resumes_after_a_stop(spark):
     assert again.count() == resumed.count()
     ledger = spark.read.parquet(f"{state}/ledger")
     assert ledger.groupBy("slice").count().where(F.col("count") > 1).count() == 0
+
+
+TREND_CASES = [
+    ("run_dept_share_trend", "DEPT_SHARE_TREND_SQL"),
+    ("run_person_tier_history", "PERSON_TIER_HISTORY_SQL"),
+]
+
+
+@pytest.mark.parametrize("run,sql", TREND_CASES, ids=[c[0] for c in TREND_CASES])
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_trends_match_reference_sql(spark, run, sql, scale):
+    from marquee.operators import trends
+    root = scale_dir(scale)
+    assert_same_rows(getattr(trends, run)(spark, root), root, getattr(trends, sql))
+
+
+def test_file_outcomes_by_date(spark):
+    from marquee.config import PEOPLE
+    from marquee.operators import trends
+    from tests.csv_reference import py_records
+    root = scale_dir("sf0.1")
+    files = spark.read.parquet(f"{root}/export_files.parquet")
+    got = {r.export_date: (r.files, r.passed, r.failed_row_gate, r.missing_columns)
+           for r in trends.file_outcomes_by_date(files).collect()}
+    want = {}
+    for r in files.collect():
+        recs = py_records(r.body)
+        header, n = (recs[0] if recs else []), max(len(recs) - 1, 0)
+        ok_rows, ok_head = n > 9000, all(c in header for c in PEOPLE.required_columns)
+        f, p, g, m = want.get(r.export_date, (0, 0, 0, 0))
+        want[r.export_date] = (f + 1, p + (ok_rows and ok_head), g + (not ok_rows), m + (not ok_head))
+    assert got == want
