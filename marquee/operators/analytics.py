@@ -193,9 +193,6 @@ def global_top_people(df: DataFrame, n: int = 100, config: PeopleConfig = PEOPLE
     return top.select(F.row_number().over(window).alias("rank"), "person_id", "max_popularity")
 
 
-def daily_tier(avg: str = "avg_popularity", config: PeopleConfig = PEOPLE):
-    return popularity_tier(F.col(avg), config)
-
 
 # ---- runs over the feed tables -------------------------------------------------------
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marquee.operators.joins import broadcast_if_small
+from marquee.operators.joins import broadcast_if_small, materialize
 from marquee.sources import tables
 
 
@@ -23,11 +23,11 @@ def duplicate_file_deliveries(files: DataFrame) -> DataFrame:
     group = Window.partitionBy("file_name", "_digest", "_len")
     first = F.min_by(F.struct("file_id", "received_at"),
                      F.struct("received_at", "file_id")).over(group)
-    candidates = (meta.withColumn("_first", first)
-                  .where(F.col("file_id") != F.col("_first.file_id"))
-                  .select("file_id", F.col("_first.file_id").alias("first_file_id"),
-                          "file_name", "received_at",
-                          F.col("_first.received_at").alias("_first_received")))
+    candidates = materialize(
+        meta.withColumn("_first", first)
+        .where(F.col("file_id") != F.col("_first.file_id"))
+        .select("file_id", F.col("_first.file_id").alias("first_file_id"), "file_name",
+                "received_at", F.col("_first.received_at").alias("_first_received")))
     # Only texts of candidate pairs are joined: the ids are few next to all deliveries
     # and are broadcast after a size check, so other files' texts stay where they are.
     ids = (candidates.select(F.col("file_id").alias("_id"))

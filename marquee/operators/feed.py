@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from marquee.config import PEOPLE, PeopleConfig
 from marquee.functions.labels import popularity_tier, valid_score
-from marquee.operators.joins import broadcast_if_small
+from marquee.operators.joins import broadcast_if_small, materialize
 from marquee.sources import tables
 
 RECORD_KEY = ("batch_id", "line_no")
@@ -71,7 +71,7 @@ def hot_keys(df: DataFrame, key: str, min_rows: int) -> DataFrame:
     broadcast only after that bound is checked by a count.
     """
     counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    hot = counts.where(F.col("_n") > min_rows).select(key, F.lit(True).alias("_hot"))
+    hot = materialize(counts.where(F.col("_n") > min_rows).select(key, F.lit(True).alias("_hot")))
     return broadcast_if_small(hot)
 
 

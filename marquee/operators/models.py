@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from marquee.config import PEOPLE, PeopleConfig
 from marquee.operators.feed import daily_means
-from marquee.operators.joins import broadcast_if_small
+from marquee.operators.joins import broadcast_if_small, materialize
 from marquee.operators.profiling import normal_names
 from marquee.sources import tables
 
@@ -66,9 +66,9 @@ def impute_unknown_gender(df: DataFrame, seed: int = 42, holdout_share: int = 5,
     feats = name_features(df)
     train = feats.join(base.where(~F.col("held_out")).select("person_id", "known_label"),
                        "person_id")
-    model = (train.groupBy("feature")
-             .pivot("known_label", labels).agg(F.count(F.lit(1)))
-             .na.fill(0, subset=labels))
+    model = materialize(train.groupBy("feature")
+                        .pivot("known_label", labels).agg(F.count(F.lit(1)))
+                        .na.fill(0, subset=labels))
     # A handful of numbers: feature occurrences and training persons per label, and
     # the vocabulary size.
     per_label = {r.known_label: r.n for r in
