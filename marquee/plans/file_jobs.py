@@ -120,8 +120,10 @@ def ingest_people_job(spark: SparkSession, files: DataFrame, output_root: str,
                       config: PeopleConfig = PEOPLE) -> DataFrame:
     """Row gate, load, count reconciliation, clean and write under ``output_root``.
 
-    No header check is made beyond the columns the cleaning step needs. Returns one
-    row per file: ``file_id, validated_rows, loaded_rows, cleaned_rows, outcome``.
+    No header check is made beyond the columns the cleaning step needs. Every file's
+    records are counted by the loader; only files past the row gate, loadable and
+    with matching counts are cleaned and written. Returns one row per file:
+    ``file_id, validated_rows, loaded_rows, cleaned_rows, outcome``.
     """
     out = JobPaths(f"{output_root}/taskflow")
     outline = csv_text.file_outline(files)
@@ -131,10 +133,9 @@ def ingest_people_job(spark: SparkSession, files: DataFrame, output_root: str,
     sinks.write_parquet_counted(verdicts, f"{output_root}/taskflow-verdicts")
     verdicts = spark.read.parquet(f"{output_root}/taskflow-verdicts")
 
-    loaded = quality.loaded_counts(files, admit=quality.passes_row_gate(config.min_rows))
+    loaded = quality.loaded_counts(files)
     checked = verdicts.join(loaded, "file_id", "left").withColumn(
-        "loaded_rows", F.when(F.col("status") == quality.OK,
-                              F.coalesce("loaded_rows", F.lit(0)).cast("bigint")))
+        "loaded_rows", F.coalesce("loaded_rows", F.lit(0)).cast("bigint"))
     outcome = (F.when(F.col("status") != quality.OK, F.lit("failed_row_gate"))
                 .when(~F.col("loadable"), F.lit("failed_load"))
                 .when(F.col("loaded_rows") != F.col("row_count"), F.lit("count_mismatch"))
