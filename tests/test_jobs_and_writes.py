@@ -141,7 +141,8 @@ def test_ingest_job_on_made_up_files(spark):
            file_jobs.ingest_people_job(spark, files, new_folder(spark, "t-ingest"), config).collect()}
     assert got[1].outcome == "written" and got[1].cleaned_rows == 150
     assert got[1].validated_rows == got[1].loaded_rows == 150
-    assert got[2].outcome == "failed_row_gate"
+    assert got[2].outcome == "failed_row_gate" and got[2].loaded_rows == 20
+    assert got[2].cleaned_rows is None
     assert got[3].outcome == "failed_load"
 
 
