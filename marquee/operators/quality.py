@@ -135,6 +135,19 @@ def enforce_present(value, what: str):
     return value
 
 
+def quality_branch(total: int | None, config: PeopleConfig = PEOPLE) -> str:
+    """The branch for a report total already brought to the driver; a missing (or
+    boolean) total raises instead of defaulting."""
+    n = int(enforce_present(total, "report row count"))
+    return config.success_branch if n > config.quality_threshold else config.warning_branch
+
+
+def branch_message(branch: str, total: int, config: PeopleConfig = PEOPLE) -> str:
+    template = config.success_message if branch == config.success_branch \
+        else config.warning_message
+    return template % int(total)
+
+
 def enforce_schema(verdicts: DataFrame) -> None:
     """Raise listing the missing columns of the first failing files."""
     enforce(verdicts, "Schema check (missing columns)", detail="missing")
