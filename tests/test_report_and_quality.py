@@ -143,7 +143,7 @@ def test_reconcile_fails_on_mismatch(spark, sf001):
                                       (101, "notify_success")])
 def test_scalar_branch(n, branch):
     assert quality.quality_branch(n) == branch
-    assert quality.branch_message(branch, n).endswith(str(n))
+    assert f" {n}" in quality.branch_message(branch, n)
 
 
 def test_scalar_branch_needs_a_total():
