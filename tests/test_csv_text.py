@@ -84,3 +84,17 @@ def test_splittable_reader_binds_by_name(spark, tmp_path):
     assert rows == [("Ann", None, "Sound", None, None), ("Doe, Jo", 1, "Acting", None, 2.5)]
     with pytest.raises(FileNotFoundError):
         csv_text.read_csv_splittable(spark, str(tmp_path / "absent.csv"), REQUIRED)
+
+
+def test_pathological_texts(spark):
+    # made-up texts: thousands of doubled quotes in one field, a long quoted field full
+    # of line breaks, and a file of many records
+    quotes = '"' + '""'.join(["x"] * 2000) + '"'
+    breaks = '"' + ("ab\ncd," * 5000) + '"'
+    many = ("name,gender,known_for_department,original_name,popularity\n"
+            + "".join(f"N{i},1,Acting,O{i},{i}.5\n" for i in range(20000)))
+    texts = [(1, "name,popularity\n" + quotes + ",1.0\n"),
+             (2, "name,popularity\r\n" + breaks + ",2.0\r\n"), (3, many)]
+    df = spark.createDataFrame(texts, "file_id bigint, body string")
+    got = [tuple(r) for r in csv_text.parse_people_texts(df, REQUIRED).collect()]
+    _check(got, [row for fid, body in texts for row in py_people(fid, body)])
