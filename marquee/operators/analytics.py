@@ -257,7 +257,7 @@ def run_global_top_people(spark: SparkSession, root: str) -> DataFrame:
     return global_top_people(tables.person_updates(spark, root))
 
 
-# ---- reference SQL (DuckDB) of the same results -------------------------------------
+# ---- the same results in DuckDB SQL, checked by the tests -------------------------
 
 ROW_COUNT_SQL = f"""
 SELECT 'raw' AS stage, COUNT(*) AS row_count FROM person_updates

@@ -145,7 +145,7 @@ def run_unknown_gender_codes(spark: SparkSession, root: str) -> DataFrame:
                                 tables.gender_codes(spark, root))
 
 
-# ---- reference SQL (DuckDB) of the same results -------------------------------------
+# ---- the same results in DuckDB SQL, checked by the tests -------------------------
 
 GENDER_LABEL_SQL = ("CASE gender WHEN 1 THEN 'Female' WHEN 2 THEN 'Male' "
                     "WHEN 3 THEN 'Other' ELSE 'Unknown' END")

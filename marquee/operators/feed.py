@@ -261,7 +261,7 @@ def run_daily_quality_status(spark: SparkSession, root: str) -> DataFrame:
     return daily_quality_status(_feed(spark, root))
 
 
-# ---- reference SQL (DuckDB) of the same results -------------------------------------
+# ---- the same results in DuckDB SQL, checked by the tests -------------------------
 
 DEDUPED_SQL = """
 SELECT * FROM person_updates

@@ -199,7 +199,7 @@ def run_status_message(spark: SparkSession, root: str) -> DataFrame:
     return status_message(quality_gate(_report_total(spark, root)))
 
 
-# ---- reference SQL (DuckDB) of the same results -------------------------------------
+# ---- the same results in DuckDB SQL, checked by the tests -------------------------
 
 QUALITY_GATE_SQL = f"""
 SELECT COUNT(*) AS row_count,

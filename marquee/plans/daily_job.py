@@ -216,7 +216,7 @@ def run_quarantine_bad_rows(spark: SparkSession, root: str) -> DataFrame:
     return rejected_rows(spark, paths).select(*raw.columns, "reason")
 
 
-# ---- reference SQL (DuckDB) of the same results -------------------------------------
+# ---- the same results in DuckDB SQL, checked by the tests -------------------------
 
 _CLEANED_SQL = """
 SELECT *, CASE gender WHEN 1 THEN 'Female' WHEN 2 THEN 'Male' WHEN 3 THEN 'Other'

@@ -1,4 +1,4 @@
-"""Cleaning rules against reference SQL, and the hand-derived edge fixture."""
+"""Cleaning rules against DuckDB SQL, and the hand-derived edge fixture."""
 
 from __future__ import annotations
 
@@ -22,7 +22,7 @@ CASES = [
 
 @pytest.mark.parametrize("run,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_matches_reference_sql(spark, run, sql, scale):
+def test_matches_duckdb_sql(spark, run, sql, scale):
     from tests.conftest import scale_dir
     root = scale_dir(scale)
     assert_same_rows(run(spark, root), root, sql)

@@ -24,7 +24,7 @@ CASES = [
 
 @pytest.mark.parametrize("run,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("scale", ["sf0.01", "odd", "sf0.1"])
-def test_matches_reference_sql(spark, run, sql, scale):
+def test_matches_duckdb_sql(spark, run, sql, scale):
     root = scale_dir(scale)
     assert_same_rows(run(spark, root), root, sql)
 
