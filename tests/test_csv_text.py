@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from marquee.plans import file_jobs
 from marquee.sources import csv_text
 from tests.conftest import scale_dir
-from tests.csv_reference import REQUIRED, py_people, py_records
+from tests.python_csv import REQUIRED, py_people, py_records
 
 # Made-up file texts covering the dialect: BOM, CRLF, quoted commas, doubled quotes,
 # quoted line breaks, blank and white-space-only lines, short and long records, n/a.

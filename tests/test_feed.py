@@ -89,7 +89,7 @@ TREND_CASES = [
 
 @pytest.mark.parametrize("run,sql", TREND_CASES, ids=[c[0] for c in TREND_CASES])
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_trends_match_reference_sql(spark, run, sql, scale):
+def test_trends_match_duckdb_sql(spark, run, sql, scale):
     from marquee.operators import trends
     root = scale_dir(scale)
     assert_same_rows(getattr(trends, run)(spark, root), root, getattr(trends, sql))
@@ -98,7 +98,7 @@ def test_trends_match_reference_sql(spark, run, sql, scale):
 def test_file_outcomes_by_date(spark):
     from marquee.config import PEOPLE
     from marquee.operators import trends
-    from tests.csv_reference import py_records
+    from tests.python_csv import py_records
     root = scale_dir("sf0.1")
     files = spark.read.parquet(f"{root}/export_files.parquet")
     got = {r.export_date: (r.files, r.passed, r.failed_row_gate, r.missing_columns)

@@ -18,7 +18,7 @@ from marquee.plans import daily_job, file_jobs, incremental
 from marquee.sources import sinks
 from marquee.workspace import new_folder
 from tests.conftest import scale_dir
-from tests.csv_reference import py_people
+from tests.python_csv import py_people
 
 SCHEMA = ("name string, gender int, known_for_department string, original_name string, "
           "popularity double")
