@@ -29,15 +29,17 @@ RUN = ("file_id",)
 
 
 def _verdicts(spark: SparkSession, files: DataFrame, path: str,
-              config: PeopleConfig) -> DataFrame:
-    """Row gate and header check of every file, written once and read back."""
+              config: PeopleConfig) -> tuple[DataFrame, int]:
+    """Row gate and header check of every file, written once and read back, with the
+    number of files passing both (counted while writing)."""
     outline = csv_text.file_outline(files)
     gate = quality.source_row_gate(outline, config.min_rows)
     schema = quality.schema_check(outline, config).select(
         "file_id", "missing", F.col("status").alias("schema_status"), "columns")
     verdicts = gate.join(schema, "file_id")
-    sinks.write_parquet_counted(verdicts, path)
-    return spark.read.parquet(path)
+    passing = (F.col("status") == quality.OK) & (F.col("schema_status") == quality.OK)
+    counts = sinks.write_parquet_observed(verdicts, path, {"passing": F.count_if(passing)})
+    return spark.read.parquet(path), counts.get("passing", 0)
 
 
 def full_people_report_job(spark: SparkSession, files: DataFrame, output_root: str,
@@ -49,14 +51,11 @@ def full_people_report_job(spark: SparkSession, files: DataFrame, output_root: s
     avg_popularity, outcome, message``.
     """
     paths = JobPaths(output_root)
-    verdicts = _verdicts(spark, files, f"{output_root}/verdicts", config)
-    passing = verdicts.where((F.col("status") == quality.OK)
-                             & (F.col("schema_status") == quality.OK))
-    has_runs = passing.limit(1).count() > 0
+    verdicts, passing = _verdicts(spark, files, f"{output_root}/verdicts", config)
 
     per_file = spark.createDataFrame([], "file_id bigint, cleaned_rows bigint, "
                                          "avg_popularity double")
-    if has_runs:
+    if passing > 0:
         # The gates are re-evaluated on each file's own text while loading, which
         # selects exactly the passing files without joining texts to the verdicts.
         admit = quality.passes_gates(config.min_rows, config.required_columns)
@@ -77,16 +76,20 @@ def full_people_report_job(spark: SparkSession, files: DataFrame, output_root: s
             cleaned, paths.partitioned, config.department, extra_keys=RUN)
         sinks.write_concurrently(writes)
 
+        # Reconcile per file (cleaned rows written against the report's total) and in
+        # all (rows counted during the write against the reports' sum) in one action.
         stats = spark.read.parquet(paths.report("dept_stats"))
         counts = cleaned.groupBy(*RUN).agg(F.count(F.lit(1)).alias("cleaned_rows"))
         totals = report_head(stats, RUN)
-        check = counts.join(totals, list(RUN), "full").select(
-            *RUN, F.when(F.coalesce(F.col("cleaned_rows"), F.lit(-1))
-                         == F.coalesce(F.col("total_rows"), F.lit(-2)), quality.OK)
-            .otherwise(quality.FAILED).alias("status"))
-        quality.enforce(check, "Report reconciliation per file")
-        if totals.agg(F.sum("total_rows")).first()[0] != written:
-            raise quality.QualityError("Report total differs from the rows written")
+        both = counts.join(totals, list(RUN), "full")
+        summary = both.agg(
+            F.count_if(~F.coalesce(F.col("cleaned_rows") == F.col("total_rows"), F.lit(False)))
+            .alias("mismatched"),
+            F.coalesce(F.sum("total_rows"), F.lit(0)).alias("reported")).first()
+        if summary.mismatched or summary.reported != written:
+            raise quality.QualityError(
+                f"Report reconciliation failed: {summary.mismatched} file(s) differ; "
+                f"{summary.reported} reported against {written} written")
 
         lines = report_lines(stats, spark.read.parquet(paths.report("gender_distribution")),
                              spark.read.parquet(paths.report("top3_by_dept")), created_at,

@@ -10,7 +10,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -35,6 +35,18 @@ def write_parquet_counted(df: DataFrame, path: str, partition_by: tuple[str, ...
     return int(obs.get.get("rows", 0))
 
 
+def write_parquet_observed(df: DataFrame, path: str, metrics: dict[str, Column],
+                           partition_by: tuple[str, ...] = ()) -> dict[str, int]:
+    """Replace ``path`` with ``df`` and return aggregate ``metrics`` taken in the same pass."""
+    obs = Observation(f"metrics_{uuid.uuid4().hex[:8]}")
+    observed = df.observe(obs, *[agg.alias(name) for name, agg in metrics.items()])
+    writer = observed.write.mode("overwrite").option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+    return {k: int(v) for k, v in obs.get.items()}
+
+
 def write_partitioned_copy(df: DataFrame, path: str, column: str,
                            extra_keys: tuple[str, ...] = (), files: int | None = None) -> int:
     """Write one folder per value of ``column`` (under ``extra_keys`` folders).
