@@ -20,7 +20,7 @@ from marquee.operators.analytics import (
     top_k_by_group,
 )
 from marquee.operators.cleaning import clean_people
-from marquee.operators.report import REPORT_CREATED_AT, report_lines
+from marquee.operators.report import REPORT_CREATED_AT, now_text, report_lines
 from marquee.plans.daily_job import JobPaths
 from marquee.sources import csv_text, sinks, tables
 from marquee.workspace import new_folder
@@ -44,12 +44,14 @@ def _verdicts(spark: SparkSession, files: DataFrame, path: str,
 
 def full_people_report_job(spark: SparkSession, files: DataFrame, output_root: str,
                            config: PeopleConfig = PEOPLE,
-                           created_at: str = REPORT_CREATED_AT) -> DataFrame:
+                           created_at: str | None = None) -> DataFrame:
     """Gates, load, clean, three reports, partitioned copy, text report and status per file.
 
-    Returns one row per file: ``file_id, source_rows, missing_columns, cleaned_rows,
-    avg_popularity, outcome, message``.
+    ``created_at`` (yyyy-MM-ddTHH:mm:ss) is printed in the reports; by default the
+    current local time. Returns one row per file: ``file_id, source_rows,
+    missing_columns, cleaned_rows, avg_popularity, outcome, message``.
     """
+    created_at = created_at or now_text()
     paths = JobPaths(output_root)
     verdicts, passing = _verdicts(spark, files, f"{output_root}/verdicts", config)
 
@@ -168,7 +170,7 @@ def ingest_people_job(spark: SparkSession, files: DataFrame, output_root: str,
 
 def run_full_people_report_job(spark: SparkSession, root: str) -> DataFrame:
     return full_people_report_job(spark, tables.export_files(spark, root),
-                                  new_folder(spark, "full-job"))
+                                  new_folder(spark, "full-job"), created_at=REPORT_CREATED_AT)
 
 
 def run_ingest_people_job(spark: SparkSession, root: str) -> DataFrame:
@@ -194,7 +196,7 @@ def deliveries_from_path(spark: SparkSession, path: str) -> DataFrame:
 
 def full_people_report_job_for_path(spark: SparkSession, path: str, output_root: str,
                                     config: PeopleConfig = PEOPLE,
-                                    created_at: str = REPORT_CREATED_AT) -> DataFrame:
+                                    created_at: str | None = None) -> DataFrame:
     """The full job over CSV files in storage (a file or a folder of files)."""
     return full_people_report_job(spark, deliveries_from_path(spark, path), output_root,
                                   config, created_at)
