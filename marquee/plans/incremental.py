@@ -56,6 +56,8 @@ def overwrite_touched_dates(spark: SparkSession, table: str, arrivals: DataFrame
     fresh = clean_people(arrivals, config).select(*CLEANED_COLUMNS)
     current = _read_or_none(spark, table)
     if current is not None:
+        # Dates touched by one arrival window: bounded by the window length plus the
+        # feed's lateness, so broadcasting them is safe.
         touched = arrivals.select("export_date").distinct()
         kept = current.join(F.broadcast(touched), "export_date", "left_semi") \
                       .select(*CLEANED_COLUMNS)
