@@ -113,3 +113,27 @@ def test_forecast_quality(spark, scale):
     rows = models.run_forecast_next_day_popularity(spark, scale_dir(scale)).collect()
     errors = [abs(r.forecast - r.actual) / r.actual for r in rows if r.actual > 0]
     assert errors and statistics.median(errors) <= 0.25
+
+
+def test_name_form_does_not_change_the_prediction(spark):
+    import datetime as dt
+    import unicodedata
+    # made-up people: first names tied to a gender, then one unlabelled person per
+    # spelling variant of the same name (case, surrounding spaces, decomposed accents)
+    t = dt.datetime(2026, 1, 1)
+    rows = []
+    pid = 0
+    for first, code in [("Zoé", 1), ("Marek", 2), ("Ilse", 1), ("Tomás", 2)]:
+        for i in range(30):
+            pid += 1
+            rows.append((pid, f"{first} Family{i}", code))
+    variants = ["Zoé Novak", "  ZOÉ NOVAK ", unicodedata.normalize("NFD", "Zoé Novak"),
+                "zoé   novak"]
+    for name in variants:
+        pid += 1
+        rows.append((pid, name, None))
+    schema = ("person_id bigint, name string, gender int")
+    df = spark.createDataFrame(rows, schema).withColumn("updated_at", F.lit(t))
+    got = {r.person_id: r.predicted_label for r in models.impute_unknown_gender(df).collect()}
+    predicted = {got[p] for p in range(pid - len(variants) + 1, pid + 1)}
+    assert predicted == {"Female"}
