@@ -28,7 +28,7 @@ from marquee.operators.cleaning import (
 )
 from marquee.operators.report import REPORT_CREATED_AT, report_lines
 from marquee.sources import sinks, tables
-from marquee.workspace import new_folder
+from marquee.workspace import data_files, new_folder
 
 REPORT_NAMES = ("dept_stats", "gender_distribution", "top3_by_dept")
 
@@ -117,7 +117,7 @@ def write_text_report(spark: SparkSession, paths: JobPaths, cleaned_rows: int,
     lines = report_lines(stats, genders, ranked, created_at, config, cleaned_rows=cleaned_rows)
     sinks.write_text_lines(lines, paths.text_report)
     # The folder holds exactly one part file (written by a single task).
-    report_file = sinks.text_files(spark, paths.text_report).agg(F.min("file")).first()[0]
+    report_file = data_files(spark, paths.text_report)[0]
     return report_head(stats).select(F.col("total_rows").alias("row_count"), "avg_popularity",
                                      F.lit(report_file).alias("report_path"),
                                      F.lit(created_at).alias("created_at"))

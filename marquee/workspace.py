@@ -42,3 +42,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hpath))
+
+
+def data_files(spark: SparkSession, folder: str) -> list[str]:
+    """Paths of the data files a Spark write left in ``folder`` (no Spark job)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = [status.getPath().toString() for status in fs.listStatus(hpath)]
+    return sorted(n for n in names if n.rsplit("/", 1)[-1].startswith("part-"))
