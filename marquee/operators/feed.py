@@ -15,7 +15,10 @@ from pyspark.sql import functions as F
 
 from marquee.config import PEOPLE, PeopleConfig
 from marquee.functions.labels import popularity_tier, valid_score
+from marquee.operators.analytics import dept_stats, gender_distribution, top_k_by_group
+from marquee.operators.cleaning import CLEAN_PEOPLE_SQL, clean_people, kept_by_cleaning
 from marquee.operators.joins import broadcast_if_small, materialize
+from marquee.operators.quality import status_text
 from marquee.sources import tables
 
 RECORD_KEY = ("batch_id", "line_no")
@@ -199,8 +202,6 @@ def daily_quality_status(df: DataFrame, config: PeopleConfig = PEOPLE) -> DataFr
     One aggregate over the raw rows with the cleaning rule as a condition, so dates
     whose rows are all rejected still appear (with 0 rows).
     """
-    from marquee.operators.cleaning import kept_by_cleaning
-    from marquee.operators.quality import status_text
     kept = kept_by_cleaning(config)
     score = F.col(config.score)
     agg = (df.groupBy("export_date")
@@ -382,22 +383,16 @@ FROM k
 
 
 def run_daily_dept_stats(spark: SparkSession, root: str) -> DataFrame:
-    from marquee.operators.analytics import dept_stats
-    from marquee.operators.cleaning import clean_people
     stats = dept_stats(clean_people(_feed(spark, root)), by=("export_date",))
     return stats.select("export_date", "known_for_department", "person_count",
                         "avg_popularity", "popularity_count")
 
 
 def run_daily_gender_distribution(spark: SparkSession, root: str) -> DataFrame:
-    from marquee.operators.analytics import gender_distribution
-    from marquee.operators.cleaning import clean_people
     return gender_distribution(clean_people(_feed(spark, root)), by=("export_date",))
 
 
 def run_daily_top3_by_dept(spark: SparkSession, root: str) -> DataFrame:
-    from marquee.operators.analytics import top_k_by_group
-    from marquee.operators.cleaning import clean_people
     ranked = top_k_by_group(clean_people(_feed(spark, root)),
                             ["export_date", "known_for_department"], PEOPLE.top_k)
     return ranked.select("export_date", "known_for_department", "row_number", "person_id",
@@ -405,24 +400,18 @@ def run_daily_top3_by_dept(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_distinct_people_by_dept_day(spark: SparkSession, root: str) -> DataFrame:
-    from marquee.operators.cleaning import clean_people
     return distinct_people_by_dept_day(clean_people(_feed(spark, root)))
 
 
-def _cleaned_sql() -> str:
-    from marquee.operators.cleaning import CLEAN_PEOPLE_SQL
-    return CLEAN_PEOPLE_SQL
-
-
 DAILY_DEPT_STATS_SQL = f"""
 SELECT export_date, known_for_department, COUNT(*) AS person_count,
        AVG(popularity) AS avg_popularity, COUNT(popularity) AS popularity_count
-FROM ({_cleaned_sql()}) GROUP BY export_date, known_for_department
+FROM ({CLEAN_PEOPLE_SQL}) GROUP BY export_date, known_for_department
 """
 
 DAILY_GENDER_DISTRIBUTION_SQL = f"""
 SELECT export_date, gender_label, COUNT(*) AS person_count
-FROM ({_cleaned_sql()}) GROUP BY export_date, gender_label
+FROM ({CLEAN_PEOPLE_SQL}) GROUP BY export_date, gender_label
 """
 
 DAILY_TOP3_BY_DEPT_SQL = f"""
@@ -435,11 +424,11 @@ FROM (
                person_id NULLS FIRST, gender NULLS FIRST, updated_at NULLS FIRST,
                received_at NULLS FIRST, batch_id NULLS FIRST, line_no NULLS FIRST
   ) AS INTEGER) AS row_number
-  FROM ({_cleaned_sql()})
+  FROM ({CLEAN_PEOPLE_SQL})
 ) WHERE row_number <= 3
 """
 
 DISTINCT_PEOPLE_BY_DEPT_DAY_SQL = f"""
 SELECT export_date, known_for_department, COUNT(DISTINCT person_id) AS people
-FROM ({_cleaned_sql()}) GROUP BY export_date, known_for_department
+FROM ({CLEAN_PEOPLE_SQL}) GROUP BY export_date, known_for_department
 """
