@@ -18,7 +18,7 @@ from marquee.plans import daily_job, file_jobs, incremental
 from marquee.sources import sinks
 from marquee.workspace import new_folder
 from tests.conftest import scale_dir
-from tests.python_csv import py_people
+from tests.python_csv import py_people, py_records
 
 SCHEMA = ("name string, gender int, known_for_department string, original_name string, "
           "popularity double")
@@ -174,3 +174,29 @@ def test_cleaned_by_date_overwrite_resumes(spark):
     again = incremental.cleaned_by_date_overwrite(spark, feed, state, window_days=45)
     want = clean_people(feed.dropDuplicates(["batch_id", "line_no"]))
     assert _rows(table) == _rows(want.select(*table.columns)) == _rows(again)
+
+
+def test_jobs_on_delivered_files_match_python(spark):
+    root = scale_dir("sf0.1")
+    files = spark.read.parquet(f"{root}/export_files.parquet")
+    full = {r.file_id: r for r in
+            file_jobs.full_people_report_job(spark, files, new_folder(spark, "t-full-sf")).collect()}
+    ingest = {r.file_id: r for r in
+              file_jobs.ingest_people_job(spark, files, new_folder(spark, "t-ingest-sf")).collect()}
+    for r in files.collect():
+        parsed = py_people(r.file_id, r.body)
+        records = py_records(r.body)
+        header = records[0] if records else []
+        missing = sorted(set(PEOPLE.required_columns) - set(header))
+        kept = [p for p in parsed if p[2] is not None and p[4] not in (None, "")]
+        got = full[r.file_id]
+        assert got.source_rows == len(parsed) == ingest[r.file_id].validated_rows
+        assert got.missing_columns == ", ".join(missing)
+        if len(parsed) <= 9000:
+            assert got.outcome == "failed_row_gate" and got.cleaned_rows is None
+            assert ingest[r.file_id].outcome == "failed_row_gate"
+            continue
+        known = [p[6] for p in kept if p[6] is not None]
+        assert got.cleaned_rows == len(kept) == ingest[r.file_id].cleaned_rows
+        assert got.avg_popularity == pytest.approx(sum(known) / len(known))
+        assert got.outcome == "notify_success"
