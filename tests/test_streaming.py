@@ -91,3 +91,26 @@ def test_upserts_and_windows_match_batch_results(spark):
     fs.run_late_drop_counts(spark, cleaned, late, ckpt5)
     closed = spark.read.parquet(late)
     assert closed.where(F.col("rows") <= 0).count() == 0
+
+
+def test_late_drop_counts_drop_rows_after_their_window_closed(spark):
+    # made-up arrivals: events move to hour 10, then a row for hour 0 arrives late
+    files = [
+        [_row(1, "Ana", "Acting", 5.0, 0.2, 0.3, 1, 1), _row(2, "Bo", "Acting", 5.0, 0.4, 0.5, 1, 2)],
+        [_row(3, "Cy", "Acting", 5.0, 10.0, 10.1, 2, 1)],
+        [_row(4, "Di", "Acting", 5.0, 0.6, 10.5, 3, 1), _row(5, "Ed", "Acting", 5.0, 12.5, 12.6, 3, 2)],
+        [_row(6, "Fa", "Acting", 5.0, 14.0, 14.1, 4, 1)],
+    ]
+    landing = new_folder(spark, "t-landing-late")
+    cleaned, ckpt = new_folder(spark, "t-cleaned-late"), new_folder(spark, "t-ckpt")
+    sink, ckpt2 = new_folder(spark, "t-late-sink"), new_folder(spark, "t-ckpt")
+    # each arrival is ingested and then consumed downstream before the next one lands
+    for i, rows in enumerate(files):
+        spark.createDataFrame(rows, fs.FEED_SCHEMA).coalesce(1) \
+             .write.mode("overwrite").parquet(f"{landing}/arrivals-{i}")
+        fs.run_clean_ingest(spark, landing + "/*", cleaned, ckpt)
+        fs.run_late_drop_counts(spark, cleaned, sink, ckpt2)
+    closed = {r.window_start: r.rows for r in spark.read.parquet(sink).collect()}
+    # hour 0 closed before Di's row arrived, so only Ana and Bo count
+    assert closed[T0] == 2
+    assert closed[T0 + dt.timedelta(hours=10)] == 1
