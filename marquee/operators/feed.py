@@ -89,10 +89,11 @@ def person_dept_history(df: DataFrame, hot_rows: int = 200_000,
     the few bucket-level run starts per person.
     """
     dept = "known_for_department"
-    rows = (dedupe_redelivered_rows(df)
-            .where(F.col(dept).isNotNull() & (F.col(dept) != ""))
-            .select("person_id", dept, *EVENT_ORDER))
-    hot = hot_keys(rows, "person_id", hot_rows)
+    with_dept = df.where(F.col(dept).isNotNull() & (F.col(dept) != ""))
+    rows = dedupe_redelivered_rows(with_dept).select("person_id", dept, *EVENT_ORDER)
+    # Hot persons are found from raw rows: the split only balances work, so counting
+    # redelivered copies too is harmless, and it spares a second deduplication shuffle.
+    hot = hot_keys(with_dept.select("person_id"), "person_id", hot_rows)
     micros = F.unix_micros(F.col("updated_at"))
     bucket = F.when(F.col("_hot"), F.floor(micros / (bucket_seconds * 1_000_000))) \
               .otherwise(F.lit(0)).cast("bigint")
