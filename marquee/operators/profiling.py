@@ -67,10 +67,18 @@ def normal_name(name: str | None) -> str | None:
     return " ".join(unicodedata.normalize("NFC", name).split()).casefold()
 
 
-@F.pandas_udf(T.StringType())
-def normal_names(names: pd.Series) -> pd.Series:
-    """Vectorised ``normal_name`` over an Arrow batch."""
-    return names.map(normal_name)
+def _normal_names_udf():
+    # Built from a closure so the function travels to Python workers by value: the
+    # workers need not be able to import this package.
+    def normalise(names: pd.Series) -> pd.Series:
+        return names.map(lambda s: None if s is None else
+                         " ".join(unicodedata.normalize("NFC", s).split()).casefold())
+
+    return F.pandas_udf(normalise, T.StringType())
+
+
+# Vectorised ``normal_name`` over Arrow batches.
+normal_names = _normal_names_udf()
 
 
 def person_name_variants(df: DataFrame) -> DataFrame:
