@@ -26,7 +26,7 @@ from marquee.operators.cleaning import (
     decode_gender,
     quarantine_split,
 )
-from marquee.operators.report import REPORT_CREATED_AT, report_lines
+from marquee.operators.report import REPORT_CREATED_AT, now_text, report_for, report_lines
 from marquee.sources import sinks, tables
 from marquee.workspace import data_files, new_folder
 
@@ -239,3 +239,18 @@ SELECT * FROM ({_CLEANED_SQL}) WHERE known_for_department = 'Acting'
 REPORT_RECONCILE_SQL = f"""
 SELECT COUNT(*) AS cleaned_rows, COUNT(*) AS report_rows, 'OK' AS status FROM ({_CLEANED_SQL})
 """
+
+
+def backfill_daily_reports(spark: SparkSession, feed: DataFrame, output_root: str,
+                           created_at: str | None = None,
+                           config: PeopleConfig = PEOPLE) -> DataFrame:
+    """Render and write the text report of every export date in one job.
+
+    Lines of each date go to ``output_root/export_date=<date>/`` as one UTF-8 file in
+    line order (one task per date's report, which is a few dozen lines). Returns the
+    written lines ``(export_date, line_no, line)``.
+    """
+    lines = report_for(clean_people(feed, config), created_at or now_text(), config,
+                       by=("export_date",))
+    sinks.write_text_lines(lines, output_root, partition_by=("export_date",))
+    return lines

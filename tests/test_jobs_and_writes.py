@@ -200,3 +200,20 @@ def test_jobs_on_delivered_files_match_python(spark):
         assert got.cleaned_rows == len(kept) == ingest[r.file_id].cleaned_rows
         assert got.avg_popularity == pytest.approx(sum(known) / len(known))
         assert got.outcome == "notify_success"
+
+
+def test_daily_report_backfill_writes_one_file_per_date(spark):
+    root = scale_dir("odd")
+    feed = spark.read.parquet(f"{root}/person_updates.parquet")
+    out = new_folder(spark, "t-backfill")
+    lines = daily_job.backfill_daily_reports(spark, feed, out, created_at="2026-07-01T00:00:00")
+    dates = {r.export_date for r in feed.select("export_date").distinct().collect()}
+    folders = glob.glob(out + "/export_date=*")
+    assert len(folders) == len(dates)
+    first = sorted(folders)[0]
+    files = glob.glob(first + "/*.txt")
+    assert len(files) == 1
+    text = open(files[0], encoding="utf-8").read().split("\n")[:-1]
+    day = first.rsplit("=", 1)[1]
+    want = [r.line for r in lines.where(F.col("export_date") == day).orderBy("line_no").collect()]
+    assert text == want and text[0] == "People popularity report"
