@@ -217,3 +217,18 @@ def test_daily_report_backfill_writes_one_file_per_date(spark):
     day = first.rsplit("=", 1)[1]
     want = [r.line for r in lines.where(F.col("export_date") == day).orderBy("line_no").collect()]
     assert text == want and text[0] == "People popularity report"
+
+
+def test_full_job_rerun_replaces_outputs(spark):
+    files = _made_up_files(spark)
+    config = dataclasses.replace(PEOPLE, min_rows=100)
+    out_root = new_folder(spark, "t-full-rerun")
+    file_jobs.full_people_report_job(spark, files, out_root, config)
+    file_jobs.full_people_report_job(spark, files.where(F.col("file_id") != 4), out_root, config)
+    written = {int(os.path.basename(p).split("=")[1])
+               for p in glob.glob(out_root + "/cleaned/file_id=*")}
+    assert written == {1}
+    for name in ("dept_stats", "gender_distribution", "top3_by_dept"):
+        assert {r.file_id for r in spark.read.parquet(f"{out_root}/reports/{name}")
+                .select("file_id").distinct().collect()} == {1}
+    assert not glob.glob(out_root + "/final_report/file_id=4")

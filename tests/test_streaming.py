@@ -114,3 +114,14 @@ def test_late_drop_counts_drop_rows_after_their_window_closed(spark):
     # hour 0 closed before Di's row arrived, so only Ana and Bo count
     assert closed[T0] == 2
     assert closed[T0 + dt.timedelta(hours=10)] == 1
+
+
+def test_dept_stats_resume_from_checkpoint(spark):
+    landing = new_folder(spark, "t-landing-stats")
+    table, ckpt = new_folder(spark, "t-stats-resume"), new_folder(spark, "t-ckpt")
+    for i in range(3):
+        _land(spark, landing, i)
+        fs.run_dept_stats(spark, landing + "/*", table, ckpt)
+    got = {r.known_for_department: (r.person_count, r.popularity_count, r.avg_popularity)
+           for r in fs.dept_stats_result(spark, table).collect()}
+    assert got == {"Acting": (3, 3, (45.0 + 12.0 + 99.0) / 3), "Art": (2, 1, 30.0)}
