@@ -17,6 +17,8 @@ losing or repeating rows.
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -65,12 +67,34 @@ def _run(query: StreamingQuery) -> None:
     query.stop()
 
 
+@contextmanager
+def state_partitions(spark: SparkSession, n: int | None):
+    """Start a stateful query with ``n`` state partitions (``None``: the session's
+    ``spark.sql.shuffle.partitions``).
+
+    Spark fixes the number when a query first starts and keeps it in the checkpoint,
+    so the setting only matters for that first start; the session's own value is
+    restored right after.
+    """
+    if n is None:
+        yield
+        return
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(n))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def run_clean_ingest(spark: SparkSession, source: str, sink: str, checkpoint: str,
-                     until_done: bool = True) -> StreamingQuery:
+                     until_done: bool = True, partitions: int | None = None) -> StreamingQuery:
     """Append cleaned rows to a Parquet table (exactly once through the file sink log)."""
-    query = (clean_stream(feed_stream(spark, source)).writeStream
-             .format("parquet").option("path", sink)
-             .option("checkpointLocation", checkpoint).outputMode("append").start())
+    with state_partitions(spark, partitions):
+        query = (clean_stream(feed_stream(spark, source)).writeStream
+                 .format("parquet").option("path", sink)
+                 .option("checkpointLocation", checkpoint).outputMode("append").start())
     if until_done:
         _run(query)
     return query
@@ -114,20 +138,21 @@ class VersionedTable:
 
 
 def _upsert_stream(stream: DataFrame, table: VersionedTable, checkpoint: str, merge,
-                   until_done: bool) -> StreamingQuery:
+                   until_done: bool, partitions: int | None = None) -> StreamingQuery:
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         table.merge(spark, batch_id, lambda current: merge(current, batch))
 
-    query = (stream.writeStream.foreachBatch(each_batch)
-             .option("checkpointLocation", checkpoint).start())
+    with state_partitions(stream.sparkSession, partitions):
+        query = (stream.writeStream.foreachBatch(each_batch)
+                 .option("checkpointLocation", checkpoint).start())
     if until_done:
         _run(query)
     return query
 
 
 def run_latest_person(spark: SparkSession, source: str, table_root: str, checkpoint: str,
-                      until_done: bool = True) -> StreamingQuery:
+                      until_done: bool = True, partitions: int | None = None) -> StreamingQuery:
     """Upsert every micro-batch of raw rows into the current record of each person."""
     table = VersionedTable(table_root)
 
@@ -136,7 +161,8 @@ def run_latest_person(spark: SparkSession, source: str, table_root: str, checkpo
         base = current if current is not None else rows.limit(0)
         return upsert_latest(base, rows)
 
-    return _upsert_stream(feed_stream(spark, source), table, checkpoint, merge, until_done)
+    return _upsert_stream(feed_stream(spark, source), table, checkpoint, merge, until_done,
+                          partitions)
 
 
 DEPT_KEYS = ("known_for_department",)
@@ -161,7 +187,7 @@ def _sums(cleaned: DataFrame, keys) -> DataFrame:
 
 
 def run_dept_stats(spark: SparkSession, source: str, table_root: str, checkpoint: str,
-                   until_done: bool = True) -> StreamingQuery:
+                   until_done: bool = True, partitions: int | None = None) -> StreamingQuery:
     """Running department statistics: per micro-batch, partial sums are added to the
     stored sums (mean = sum / count of known scores, so NaN propagates)."""
     table = VersionedTable(table_root)
@@ -170,7 +196,7 @@ def run_dept_stats(spark: SparkSession, source: str, table_root: str, checkpoint
     def merge(current, batch):
         return _merge_sums(current, _sums(batch, DEPT_KEYS), DEPT_KEYS)
 
-    return _upsert_stream(cleaned, table, checkpoint, merge, until_done)
+    return _upsert_stream(cleaned, table, checkpoint, merge, until_done, partitions)
 
 
 def dept_stats_result(spark: SparkSession, table_root: str) -> DataFrame:
@@ -190,7 +216,8 @@ def hourly_window(ts: str = "updated_at"):
 
 def run_hourly_dept_counts(spark: SparkSession, cleaned_source: str, table_root: str,
                            checkpoint: str, lateness: str = "10 days",
-                           until_done: bool = True) -> StreamingQuery:
+                           until_done: bool = True,
+                           partitions: int | None = None) -> StreamingQuery:
     """Hourly event-time windows per department over the cleaned stream, kept open for
     rows up to ``lateness`` behind the newest event; each trigger's updated windows are
     upserted into the result table."""
@@ -215,8 +242,9 @@ def run_hourly_dept_counts(spark: SparkSession, cleaned_source: str, table_root:
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         table.merge(batch.sparkSession, batch_id, lambda current: merge(current, batch))
 
-    query = (windows.writeStream.outputMode("update").foreachBatch(each_batch)
-             .option("checkpointLocation", checkpoint).start())
+    with state_partitions(spark, partitions):
+        query = (windows.writeStream.outputMode("update").foreachBatch(each_batch)
+                 .option("checkpointLocation", checkpoint).start())
     if until_done:
         _run(query)
     return query
@@ -235,7 +263,8 @@ def hourly_dept_counts_result(spark: SparkSession, table_root: str) -> DataFrame
 
 def run_late_drop_counts(spark: SparkSession, cleaned_source: str, sink: str,
                          checkpoint: str, lateness: str = "1 hour",
-                         until_done: bool = True) -> StreamingQuery:
+                         until_done: bool = True,
+                         partitions: int | None = None) -> StreamingQuery:
     """Hourly department counts over the cleaned stream, emitted once per window when
     the watermark closes it; rows arriving after their window closed are dropped
     (append mode)."""
@@ -245,8 +274,9 @@ def run_late_drop_counts(spark: SparkSession, cleaned_source: str, sink: str,
               .agg(F.count(F.lit(1)).alias("rows"))
               .select(F.col("window.start").alias("window_start"),
                       F.col("window.end").alias("window_end"), "known_for_department", "rows"))
-    query = (counts.writeStream.format("parquet").option("path", sink)
-             .option("checkpointLocation", checkpoint).outputMode("append").start())
+    with state_partitions(spark, partitions):
+        query = (counts.writeStream.format("parquet").option("path", sink)
+                 .option("checkpointLocation", checkpoint).outputMode("append").start())
     if until_done:
         _run(query)
     return query
