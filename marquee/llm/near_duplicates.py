@@ -8,8 +8,8 @@ Jaccard similarity of their shingle sets.
 
 Copies cost nothing extra: texts with equal sets are one entry from the start. A bucket
 first compares its members with its smallest one only. Members that this leaves in
-different components are then compared in blocks, where signatures rule out most pairs,
-so a large bucket is neither gathered in one task nor written out as all its pairs.
+different components are then compared in blocks that give only links which join
+components, so a large bucket is neither gathered in one task nor written out as pairs.
 """
 
 from __future__ import annotations
@@ -27,7 +27,7 @@ from marquee.llm.storage import written
 from marquee.llm.word_hashes import mix, runs, slices, word_hashes
 
 COORDINATES = 125
-BLOCK = 256
+BLOCK = 128
 _TURNS = (np.arange(COORDINATES, dtype=np.uint64) * np.uint64(0x9E3779B1)).astype(np.uint32)[:, None]
 
 
@@ -93,53 +93,59 @@ def _sets(words: int):
     return sets
 
 
+def overlap(x: np.ndarray, y: np.ndarray, percent: int) -> bool:
+    """Whether two sets share ``percent`` or more of all their shingles."""
+    if 100 * min(len(x), len(y)) < percent * max(len(x), len(y)):
+        return False
+    both = np.concatenate([x, y])
+    both.sort(kind="stable")
+    shared = int(np.count_nonzero(both[1:] == both[:-1]))
+    return 100 * shared >= percent * (len(both) - shared)
+
+
 def _confirm(percent: int):
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keep = []
-            for x, y in zip(batch.column(2), batch.column(3)):
-                x, y = (np.frombuffer(s.as_buffer(), np.uint64) for s in (x, y))
-                if 100 * min(len(x), len(y)) < percent * max(len(x), len(y)):
-                    keep.append(False)
-                    continue
-                both = np.concatenate([x, y])
-                both.sort(kind="stable")
-                shared = int(np.count_nonzero(both[1:] == both[:-1]))
-                keep.append(100 * shared >= percent * (len(both) - shared))
+            keep = [overlap(*(np.frombuffer(s.as_buffer(), np.uint64) for s in pair), percent)
+                    for pair in zip(batch.column(2), batch.column(3))]
             yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
     return confirm
 
 
-def _likely(percent: int, rows: int):
-    """Pairs of one block whose signatures allow the wanted similarity.
+def _links_between(percent: int, rows: int):
+    """Links that join different components within one cell of a bucket.
 
-    The bound lies five standard deviations below it. A pair is given by the first band
-    that it shares, so that other buckets do not repeat it.
+    Pairs are compared in full if their signatures allow the wanted similarity, with the
+    bound five standard deviations below it. Once a link joins two components, further
+    pairs between them say nothing new, so a cell gives fewer links than it has members. A
+    pair is compared for the first band that it shares and not again for the others.
     """
     s = percent / 100
     least = COORDINATES * (s - 5 * math.sqrt(s * (1 - s) / COORDINATES))
     bands = COORDINATES // rows
 
-    def likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            found = []
             for band, low, high, members in zip(*(batch.column(k) for k in range(4))):
-                band, diagonal, members = band.as_py(), low.as_py() == high.as_py(), members.values
-                ids, labels, block = (members.field(k).to_numpy() for k in range(3))
+                band, members = band.as_py(), members.values
+                ids, labels, block = (members.field(k).to_numpy().copy() for k in range(3))
                 prints = np.stack([np.frombuffer(x.as_buffer(), np.uint16) for x in members.field(3)])
-                left = np.flatnonzero(block == low.as_py())
-                right = left if diagonal else np.flatnonzero(block == high.as_py())
-                a, b = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-                for k in left:
-                    others = right[(labels[right] != labels[k]) & ((ids[right] > ids[k]) | (not diagonal))]
+                sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in members.field(4)]
+                right = np.flatnonzero(block == high.as_py())
+                for k in np.flatnonzero(block == low.as_py()):
+                    others = right[(labels[right] != labels[k]) & ((low != high) | (ids[right] > ids[k]))]
                     same = prints[others] == prints[k]
                     passed = same.sum(axis=1) >= least
                     others, same = others[passed], same[passed]
                     shared = same[:, :bands * rows].reshape(-1, bands, rows).all(axis=2)
-                    others = others[shared.argmax(axis=1) == band] if len(others) else others
-                    a.append(np.full(len(others), ids[k]))
-                    b.append(ids[others])
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in (a, b)], ["a", "b"])
-    return likely
+                    for other in others[shared.argmax(axis=1) == band] if len(others) else ():
+                        if labels[other] != labels[k] and overlap(sets[k], sets[other], percent):
+                            found.append((ids[k], ids[other]))
+                            labels[labels == labels[other]] = labels[k]
+            pairs = np.array(found, dtype=np.int64).reshape(-1, 2)
+            yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
+    return links
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -173,14 +179,11 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     candidates = written(texts.join(wanted, "id", "left_semi").dropDuplicates(["id"])
                          .mapInArrow(_sets(words), "id long, shingles binary"), "shingle-sets")
 
-    def confirmed(pairs: DataFrame) -> DataFrame:
-        one = candidates.select(F.col("id").alias("a"), F.col("shingles").alias("x"))
-        two = candidates.select(F.col("id").alias("b"), F.col("shingles").alias("y"))
-        return written(pairs.join(one, "a").join(two, "b").select("a", "b", "x", "y")
-                       .mapInArrow(_confirm(percent), "a long, b long"), "links")
-
-    links = confirmed(members.where("id <> hub")
-                      .select(F.col("hub").alias("a"), F.col("id").alias("b")).distinct())
+    pairs = members.where("id <> hub").select(F.col("hub").alias("a"), F.col("id").alias("b")).distinct()
+    links = written(
+        pairs.join(candidates.select(F.col("id").alias("a"), F.col("shingles").alias("x")), "a")
+        .join(candidates.select(F.col("id").alias("b"), F.col("shingles").alias("y")), "b")
+        .select("a", "b", "x", "y").mapInArrow(_confirm(percent), "a long, b long"), "links")
     labels = components(links)
 
     # What the hubs left apart: buckets whose members lie in several components.
@@ -191,14 +194,14 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
              .where("l <> m").select("bucket"))
     blocks = F.ceil(F.col("size") / BLOCK).cast("int")
     cells = (labelled.join(apart, "bucket", "left_semi")
-             .join(entries.select("id", "signature"), "id")
+             .join(entries.select("id", "signature"), "id").join(candidates, "id")
              .withColumn("block", F.pmod(F.xxhash64("id"), blocks).cast("int"))
              .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
              .groupBy("bucket", "band", F.least("block", "other").alias("low"),
                       F.greatest("block", "other").alias("high"))
-             .agg(F.collect_list(F.struct("id", "label", "block", "signature")).alias("members"))
+             .agg(F.collect_list(F.struct("id", "label", "block", "signature", "shingles")).alias("members"))
              .select("band", "low", "high", "members"))
-    more = confirmed(cells.mapInArrow(_likely(percent, rows), "a long, b long"))
+    more = written(cells.mapInArrow(_links_between(percent, rows), "a long, b long"), "more-links")
     groups = components(links.unionByName(more))
 
     named = (entries.select("set_key", "id")
