@@ -9,9 +9,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marquee.llm.decontamination import benchmark_matches
+from marquee.llm.language_model import log_probabilities
+from marquee.llm.licenses import licenses
+from marquee.llm.line_runs import without_repeated_runs
 from marquee.llm.mixing import mix_sources
 from marquee.llm.near_duplicates import near_duplicates
 from marquee.llm.nearest_neighbours import nearest_neighbours
+from marquee.llm.quality_rules import quality_scores
 from marquee.llm.token_counts import token_counts
 from marquee.llm.warc import archive_round_trip
 
@@ -37,6 +42,14 @@ def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
     return nearest_neighbours(_table(spark, sf_dir, "embeddings"), F.col("vec_id") % 20 == 0)
 
 
+def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Quality of every document, learnt from three quarters of the labelled ones."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    scores = quality_scores(_table(spark, sf_dir, "documents"), _table(spark, sf_dir, "labels"), ~held_out)
+    return scores.select("doc_id", held_out.alias("held_out"), "score",
+                         (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
 def page_archives(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Pages written to WARC archives and listed from them."""
     return archive_round_trip(spark, _table(spark, sf_dir, "pages"))
@@ -45,3 +58,25 @@ def page_archives(spark: SparkSession, sf_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Copies of each document in a mix of all sources by weight."""
     return mix_sources(_table(spark, sf_dir, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Benchmark questions that documents hold, also with other values filled in."""
+    return benchmark_matches(_table(spark, sf_dir, "documents"), _table(spark, sf_dir, "benchmark"))
+
+
+def document_log_probabilities(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Log probability of every document under a model of six sevenths of them."""
+    is_training = F.crc32(F.col("doc_id").cast("string")) % 7 != 2
+    return log_probabilities(_table(spark, sf_dir, "documents"), is_training)
+
+
+def documents_without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Documents without line runs of 50 words or more that an earlier one holds."""
+    docs = _table(spark, sf_dir, "documents").select("doc_id", "text")
+    return without_repeated_runs(docs).select("doc_id", "removed_runs", "text")
+
+
+def page_licenses(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The licence of every page, stated or inherited from a directory."""
+    return licenses(_table(spark, sf_dir, "pages"))

@@ -36,8 +36,8 @@ def _letter_codes() -> np.ndarray:
 
 
 _CODES = _letter_codes()
-_IS_SPACE = np.zeros(256, dtype=bool)
-_IS_SPACE[[0x20, *range(0x09, 0x0E)]] = True
+SPACES = np.zeros(256, dtype=bool)
+SPACES[[0x20, *range(0x09, 0x0E)]] = True
 
 
 def _powers(base: np.uint64, n: int) -> np.ndarray:
@@ -60,17 +60,17 @@ def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
-def _spans(data: np.ndarray, breaks: np.ndarray) -> Iterator[tuple[int, int]]:
-    """Cut ``data`` into spans that end after a space, at a row's start or at the end."""
+def _spans(data: np.ndarray, breaks: np.ndarray, gaps: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Cut ``data`` into spans that end after a gap, at a row's start or at the end."""
     start, n = 0, len(data)
     while start < n:
         end = min(start + SPAN_BYTES, n)
         if end < n:
-            spaces = np.flatnonzero(_IS_SPACE[data[start:end]])
+            spaces = np.flatnonzero(gaps[data[start:end]])
             row = breaks[np.searchsorted(breaks, end, "right") - 1]
             cut = max(int(spaces[-1]) + start + 1 if len(spaces) else 0, int(row))
             while cut <= start:  # one word longer than a span: look ahead for its end
-                ahead = np.flatnonzero(_IS_SPACE[data[end:end + SPAN_BYTES]])
+                ahead = np.flatnonzero(gaps[data[end:end + SPAN_BYTES]])
                 row = int(breaks[np.searchsorted(breaks, end, "left")])
                 found = min(end + int(ahead[0]) + 1 if len(ahead) else n, row)
                 end = min(end + SPAN_BYTES, n)
@@ -81,11 +81,12 @@ def _spans(data: np.ndarray, breaks: np.ndarray) -> Iterator[tuple[int, int]]:
         start = end
 
 
-def word_spans(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
+def word_spans(data: np.ndarray, offsets: np.ndarray,
+               gaps: np.ndarray = SPACES) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
     """For each span of the bytes: where its words begin and end, and the span's start."""
-    for start, end in _spans(data, offsets):
+    for start, end in _spans(data, offsets, gaps):
         gap = np.ones(end - start + 2, dtype=bool)
-        gap[1:-1] = _IS_SPACE[data[start:end]]
+        gap[1:-1] = gaps[data[start:end]]
         inner = offsets[np.searchsorted(offsets, start, "right"):np.searchsorted(offsets, end, "left")]
         cut = np.zeros(end - start + 1, dtype=bool)  # a row's start parts words without a space
         cut[inner - start] = True
@@ -99,7 +100,15 @@ def word_hashes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
     Returns ``(hashes, rows)``: the words of row ``i`` are ``hashes[rows[i]:rows[i + 1]]``.
     """
-    data, offsets = utf8(column)
+    return hash_words(*utf8(column))[:2]
+
+
+def hash_words(data: np.ndarray, offsets: np.ndarray,
+               gaps: np.ndarray = SPACES) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Like ``word_hashes`` for raw bytes, with each word's first byte as a third result.
+
+    ``gaps`` says for each of the 256 byte values whether it parts words.
+    """
     hashes, starts = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
     for begins, ends, at in word_spans(data, offsets):
         width = int(ends[-1]) if len(ends) else 0
@@ -109,7 +118,8 @@ def word_hashes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         np.cumsum(_CODES[data[at:at + width]] * power[:width], out=sums[1:])
         hashes.append(mix((sums[ends] - sums[begins]) * inverse[begins]))
         starts.append(begins + at)
-    return np.concatenate(hashes), np.searchsorted(np.concatenate(starts), offsets)
+    begins = np.concatenate(starts)
+    return np.concatenate(hashes), np.searchsorted(begins, offsets), begins
 
 
 def runs(words: np.ndarray, n: int) -> np.ndarray:
