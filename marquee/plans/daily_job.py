@@ -11,6 +11,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from marquee.config import PEOPLE, PeopleConfig
 from marquee.operators import quality
@@ -197,15 +198,23 @@ def write_quarantine_split(raw: DataFrame, paths: JobPaths,
     return counts
 
 
-def accepted_rows(spark: SparkSession, paths: JobPaths, config: PeopleConfig = PEOPLE):
+def _split_table(spark: SparkSession, paths: JobPaths, raw: T.StructType) -> DataFrame:
+    """Both halves of the split, also if one of them or both are empty."""
+    empty = quarantine_split(spark.createDataFrame([], raw))
+    schema = add_popularity_tier(decode_gender(empty)).withColumn("verdict", F.lit("")).schema
+    return spark.read.schema(schema).parquet(paths.quarantine)
+
+
+def accepted_rows(spark: SparkSession, paths: JobPaths, schema: T.StructType):
     """The cleaned table half of the split."""
-    return (spark.read.parquet(f"{paths.quarantine}/verdict=accepted").drop("reason"))
+    return _split_table(spark, paths, schema).where("verdict = 'accepted'").drop("reason", "verdict")
 
 
-def rejected_rows(spark: SparkSession, paths: JobPaths, config: PeopleConfig = PEOPLE):
+def rejected_rows(spark: SparkSession, paths: JobPaths, schema: T.StructType,
+                  config: PeopleConfig = PEOPLE):
     """The quarantine half: raw columns (department as delivered) and the reason."""
-    back = spark.read.parquet(f"{paths.quarantine}/verdict=rejected")
-    return back.drop(config.gender_label, config.tier)
+    back = _split_table(spark, paths, schema).where("verdict = 'rejected'")
+    return back.drop(config.gender_label, config.tier, "verdict")
 
 
 def run_quarantine_bad_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -213,7 +222,7 @@ def run_quarantine_bad_rows(spark: SparkSession, root: str) -> DataFrame:
     paths = _fresh(spark)
     raw = tables.person_updates(spark, root)
     write_quarantine_split(raw, paths)
-    return rejected_rows(spark, paths).select(*raw.columns, "reason")
+    return rejected_rows(spark, paths, raw.schema).select(*raw.columns, "reason")
 
 
 # ---- the same results in DuckDB SQL, checked by the tests -------------------------

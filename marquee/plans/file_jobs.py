@@ -23,7 +23,7 @@ from marquee.operators.cleaning import clean_people
 from marquee.operators.report import REPORT_CREATED_AT, now_text, report_lines
 from marquee.plans.daily_job import JobPaths
 from marquee.sources import csv_text, sinks, tables
-from marquee.workspace import new_folder
+from marquee.workspace import new_folder, path_exists
 
 RUN = ("file_id",)
 
@@ -53,18 +53,20 @@ def full_people_report_job(spark: SparkSession, files: DataFrame, output_root: s
     """
     created_at = created_at or now_text()
     paths = JobPaths(output_root)
-    verdicts, passing = _verdicts(spark, files, f"{output_root}/verdicts", config)
+    verdicts, passing = _verdicts(spark, files, new_folder(spark, "file-verdicts"), config)
 
     per_file = spark.createDataFrame([], "file_id bigint, cleaned_rows bigint, "
                                          "avg_popularity double")
-    if passing > 0:
+    # With no passing file nothing is written, unless an earlier run's outputs must give way.
+    if passing > 0 or path_exists(spark, paths.cleaned):
         # The gates are re-evaluated on each file's own text while loading, which
         # selects exactly the passing files without joining texts to the verdicts.
         admit = quality.passes_gates(config.min_rows, config.required_columns)
         rows = csv_text.parse_people_texts(files, config.required_columns, admit=admit)
-        written = sinks.write_parquet_counted(clean_people(rows, config), paths.cleaned,
-                                              partition_by=RUN)
-        cleaned = spark.read.parquet(paths.cleaned)
+        people = clean_people(rows, config)
+        written = sinks.write_parquet_counted(people, paths.cleaned, partition_by=RUN)
+        # Tables are read with their schema, as a table without rows has no files to infer it from.
+        cleaned = spark.read.schema(people.schema).parquet(paths.cleaned)
         reports = {
             "dept_stats": dept_stats(cleaned, config, RUN),
             "gender_distribution": gender_distribution(cleaned, config, RUN),
@@ -80,7 +82,8 @@ def full_people_report_job(spark: SparkSession, files: DataFrame, output_root: s
 
         # Reconcile per file (cleaned rows written against the report's total) and in
         # all (rows counted during the write against the reports' sum) in one action.
-        stats = spark.read.parquet(paths.report("dept_stats"))
+        back = {name: spark.read.schema(df.schema).parquet(paths.report(name)) for name, df in reports.items()}
+        stats = back["dept_stats"]
         counts = cleaned.groupBy(*RUN).agg(F.count(F.lit(1)).alias("cleaned_rows"))
         totals = report_head(stats, RUN)
         both = counts.join(totals, list(RUN), "full")
@@ -93,8 +96,7 @@ def full_people_report_job(spark: SparkSession, files: DataFrame, output_root: s
                 f"Report reconciliation failed: {summary.mismatched} file(s) differ; "
                 f"{summary.reported} reported against {written} written")
 
-        lines = report_lines(stats, spark.read.parquet(paths.report("gender_distribution")),
-                             spark.read.parquet(paths.report("top3_by_dept")), created_at,
+        lines = report_lines(stats, back["gender_distribution"], back["top3_by_dept"], created_at,
                              config, by=RUN, cleaned=counts)
         sinks.write_text_lines(lines, paths.text_report, partition_by=RUN)
         per_file = counts.join(totals.select(*RUN, "avg_popularity"), list(RUN), "left")
@@ -131,35 +133,34 @@ def ingest_people_job(spark: SparkSession, files: DataFrame, output_root: str,
     ``file_id, validated_rows, loaded_rows, cleaned_rows, outcome``.
     """
     out = JobPaths(f"{output_root}/taskflow")
-    # One pass over the texts gives both counts: the validator's record count and the
-    # loader's row count come from the same record split, so a mismatch would mean a
-    # reader fault; the comparison is kept as the job's guard.
     outline = csv_text.file_outline(files)
     gate = quality.source_row_gate(outline, config.min_rows)
     loadable = quality.missing_columns(F.col("header"), LOAD_COLUMNS) == ""
-    verdicts = gate.join(outline.select("file_id", loadable.alias("loadable"),
-                                        F.col("data_records").alias("loaded_rows")),
-                         "file_id")
-    sinks.write_parquet_counted(verdicts, f"{output_root}/taskflow-verdicts")
-    checked = spark.read.parquet(f"{output_root}/taskflow-verdicts")
+    # The loader's count is taken from the rows that it parses, not from the validator.
+    loaded = (csv_text.parse_people_texts(files, config.required_columns).groupBy("file_id")
+              .agg(F.count("*").alias("loaded_rows")))
+    checked = (gate.join(outline.select("file_id", loadable.alias("loadable")), "file_id")
+               .join(loaded, "file_id", "left").fillna(0, ["loaded_rows"]))
     outcome = (F.when(F.col("status") != quality.OK, F.lit("failed_row_gate"))
                 .when(~F.col("loadable"), F.lit("failed_load"))
                 .when(F.col("loaded_rows") != F.col("row_count"), F.lit("count_mismatch"))
                 .otherwise(F.lit("written")))
     checked = checked.select("file_id", F.col("row_count").alias("validated_rows"),
                              "loaded_rows", outcome.alias("outcome"))
-    sinks.write_parquet_counted(checked, f"{output_root}/taskflow-checked")
-    checked = spark.read.parquet(f"{output_root}/taskflow-checked")
+    verdicts = new_folder(spark, "ingest-verdicts")
+    sinks.write_parquet_counted(checked, verdicts)
+    checked = spark.read.schema(checked.schema).parquet(verdicts)
 
     to_write = checked.where(F.col("outcome") == "written")
     counts = spark.createDataFrame([], "file_id bigint, cleaned_rows bigint")
-    if to_write.limit(1).count() > 0:
+    if to_write.limit(1).count() > 0 or path_exists(spark, out.cleaned):
         # Same reader for validation and load, so a file passing the row gate with the
         # columns the cleaning needs is exactly a written one.
         admit = quality.passes_gates(config.min_rows, LOAD_COLUMNS)
         rows = csv_text.parse_people_texts(files, config.required_columns, admit=admit)
-        sinks.write_parquet_counted(clean_people(rows, config), out.cleaned, partition_by=RUN)
-        counts = (spark.read.parquet(out.cleaned).groupBy(*RUN)
+        people = clean_people(rows, config)
+        sinks.write_parquet_counted(people, out.cleaned, partition_by=RUN)
+        counts = (spark.read.schema(people.schema).parquet(out.cleaned).groupBy(*RUN)
                   .agg(F.count(F.lit(1)).alias("cleaned_rows")))
     result = checked.join(counts, "file_id", "left")
     written = F.col("outcome") == "written"

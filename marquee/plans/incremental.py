@@ -18,7 +18,7 @@ from marquee.operators import quality
 from marquee.operators.cleaning import clean_people
 from marquee.operators.feed import RECORD_KEY
 from marquee.operators.joins import broadcast_if_small
-from marquee.plans.snapshots import arrival_slice, in_arrival_window
+from marquee.plans.snapshots import arrival_slice, in_arrival_window, merged_rows, pending_windows
 from marquee.sources import csv_text, sinks, tables
 from marquee.workspace import new_folder, path_exists
 
@@ -70,17 +70,18 @@ def cleaned_by_date_overwrite(spark: SparkSession, feed: DataFrame, state: str,
                               window_days: int = 30, stop_after: int | None = None,
                               config: PeopleConfig = PEOPLE) -> DataFrame:
     """Keep ``state/table`` (cleaned rows partitioned by export date) up to date with the
-    feed, one arrival window at a time, in arrival order. Returns the table."""
+    feed, one arrival window at a time, in arrival order. A window that has received rows
+    since it was merged is merged again. Returns the table."""
     table, ledger_path = f"{state}/table", f"{state}/ledger"
     ledger = _ledger(spark, ledger_path)
-    done = {r.slice for r in ledger.collect()} if ledger is not None else set()
-    pending = _pending_slices(feed, window_days, done)
+    done = merged_rows(ledger.collect()) if ledger is not None else {}
+    pending = pending_windows(feed, window_days, done)
     if stop_after is not None:
         pending = pending[:stop_after]
-    for s in pending:
+    for s, rows in pending:
         overwrite_touched_dates(spark, table, feed.where(in_arrival_window(s, window_days)),
                                 config)
-        spark.createDataFrame([(s,)], "slice bigint").write.mode("append").parquet(ledger_path)
+        spark.createDataFrame([(s, rows)], "slice bigint, rows bigint").write.mode("append").parquet(ledger_path)
     out = _read_or_none(spark, table)
     if out is None:
         return clean_people(feed.limit(0), config).select(*CLEANED_COLUMNS)
@@ -139,11 +140,11 @@ def incremental_file_ingest(spark: SparkSession, files: DataFrame, state: str,
             sinks.write_parquet_counted(clean_people(rows, config).select(*INGESTED_COLUMNS),
                                         cleaned_path, partition_by=("file_id",), dynamic=True)
         verdicts.write.mode("append").parquet(ledger_path)
-    out = _read_or_none(spark, cleaned_path)
-    if out is None:
-        empty = csv_text.parse_people_texts(files.limit(0), config.required_columns)
-        return clean_people(empty, config).select(*INGESTED_COLUMNS)
-    return out.select(*INGESTED_COLUMNS)
+    empty = clean_people(csv_text.parse_people_texts(files.limit(0), config.required_columns), config).select(
+        *INGESTED_COLUMNS)
+    if not path_exists(spark, cleaned_path):
+        return empty
+    return spark.read.schema(empty.schema).parquet(cleaned_path).select(*INGESTED_COLUMNS)
 
 
 def rejected_files(spark: SparkSession, state: str) -> DataFrame:

@@ -8,7 +8,7 @@ so a long run never rebuilds earlier merges after a lost executor.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.operators.feed import SNAPSHOT_COLUMNS, upsert_latest
@@ -36,28 +36,43 @@ def in_arrival_window(index: int, days: int) -> F.Column:
             & (F.col("received_at") < F.timestamp_seconds(F.lit(start + days * 86_400))))
 
 
+def merged_rows(ledger: list[Row]) -> dict[int, int]:
+    """Rows of each arrival window when it was last merged."""
+    done: dict[int, int] = {}
+    for entry in ledger:
+        done[entry.slice] = max(entry.rows, done.get(entry.slice, 0))
+    return done
+
+
+def pending_windows(feed: DataFrame, days: int, done: dict[int, int]) -> list[tuple[int, int]]:
+    """Arrival windows, in order, with more rows than were merged, and their rows now."""
+    # One row per arrival window: a few hundred per year whatever the data size.
+    counts = feed.groupBy(arrival_slice(days).alias("slice")).agg(F.count("*").alias("rows")).collect()
+    return sorted((r.slice, r.rows) for r in counts if r.rows > done.get(r.slice, 0))
+
+
 def merge_in_arrival_order(spark: SparkSession, feed: DataFrame, state: str,
                            slice_days: int = 30, stop_after: int | None = None) -> DataFrame:
     """Upsert the feed into the current table one arrival window at a time.
 
-    Windows already merged (listed in the state's ledger) are skipped, so a stopped
-    run resumes where it left off and a rerun changes nothing. ``stop_after`` merges
+    The state's ledger holds how many rows of each window were merged. A window with as
+    many rows as then is skipped, so a stopped run resumes where it left off and a rerun
+    changes nothing; one that has received more since is merged again, which leaves
+    records merged before as they are. ``stop_after`` merges
     at most that many windows (to stop a run part-way). Returns the current table.
     """
     ledger_path = f"{state}/ledger"
-    windows = feed.select(arrival_slice(slice_days).alias("_slice"))
-    done = set()
+    done = {}
     current_version = None
     if path_exists(spark, ledger_path):
         ledger = spark.read.parquet(ledger_path).collect()
-        done = {r.slice for r in ledger}
+        done = merged_rows(ledger)
         if ledger:
             current_version = max(r.version for r in ledger)
-    # The slice list is one value per arrival window (a few hundred per year).
-    pending = sorted(r._slice for r in windows.distinct().collect() if r._slice not in done)
+    pending = pending_windows(feed, slice_days, done)
     if stop_after is not None:
         pending = pending[:stop_after]
-    for s in pending:
+    for s, rows in pending:
         if current_version is None:
             current = spark.createDataFrame([], SNAPSHOT_SCHEMA)
         else:
@@ -65,7 +80,7 @@ def merge_in_arrival_order(spark: SparkSession, feed: DataFrame, state: str,
         version = 1 if current_version is None else current_version + 1
         merged = upsert_latest(current, feed.where(in_arrival_window(s, slice_days)))
         merged.write.mode("overwrite").parquet(f"{state}/v{version:06d}")
-        spark.createDataFrame([(s, version)], "slice bigint, version int") \
+        spark.createDataFrame([(s, rows, version)], "slice bigint, rows bigint, version int") \
              .write.mode("append").parquet(ledger_path)
         current_version = version
     if current_version is None:

@@ -23,11 +23,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# One record: unquoted characters, each quoted section followed by more unquoted
-# characters. Possessive quantifiers keep the match linear and free of deep recursion.
-RECORD_PATTERN = r'[^"\r\n]*+(?:"[^"]*+"[^"\r\n]*+)*+'
+# A quote opens a quoted section only at the start of a field; further on it is an ordinary
+# character. Possessive quantifiers keep the match linear and free of deep recursion.
+QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
+# One record: fields parted by commas.
+RECORD_PATTERN = rf'(?:{QUOTED})?+[^,\r\n]*+(?:,(?:{QUOTED})?+[^,\r\n]*+)*+'
 # One field followed by its comma (a comma is appended to every record first).
-FIELD_PATTERN = r'((?:"[^"]*+")++|[^,"]*+),'
+FIELD_PATTERN = rf'((?:{QUOTED})?+[^,]*+),'
+# Text that is a number as a whole, so that ``12d`` is not read as one.
+NUMBER_PATTERN = r"(?i)^\s*[+-]?(?:(?:\d+\.?\d*|\.\d+)(?:e[+-]?\d+)?|nan|inf|infinity)\s*$"
 BLANK_PATTERN = r"^\s*$"
 BYTE_ORDER_MARK = "﻿"
 
@@ -42,9 +46,19 @@ def records(text: Column) -> Column:
 
 
 def unquote(field: Column) -> Column:
-    """Strip the surrounding quotes of a quoted field and undouble inner quotes."""
-    inner = F.substring(field, F.lit(2), F.length(field) - 2)
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+    """Strip the quotes around a field's quoted start and undouble the quotes inside it."""
+    quoted = rf'(?s)^({QUOTED})(.*)$'
+    section = F.regexp_extract(field, quoted, 1)
+    inner = F.substring(section, F.lit(2), F.length(section) - 2)
+    return F.when(field.startswith('"') & (section != ""), F.concat(
+        F.replace(inner, F.lit('""'), F.lit('"')), F.regexp_extract(field, quoted, 2))).otherwise(field)
+
+
+def typed(value: Column, kind: str) -> Column:
+    """``value`` as ``kind``; text that is not such a value as a whole is NULL."""
+    if kind == "double":
+        value = F.when(value.rlike(NUMBER_PATTERN), value)
+    return value.try_cast(kind)
 
 
 def fields(record: Column) -> Column:
@@ -102,7 +116,7 @@ def bind(rows: DataFrame, columns: tuple[str, ...], types: dict[str, str] | None
         raw = F.when(pos > 0, F.try_element_at(F.col("values"), pos))
         value = F.nullif(raw, F.lit(""))
         if name in types:
-            value = value.try_cast(types[name])
+            value = typed(value, types[name])
         out.append(value.alias(name))
     return rows.select(*out)
 
@@ -153,6 +167,6 @@ def read_csv_splittable(spark: SparkSession, path: str, columns: tuple[str, ...]
     for name in columns:
         value = F.col(f"`{name}`") if name in present else F.lit(None).cast(T.StringType())
         if name in types:
-            value = value.try_cast(types[name])
+            value = typed(value, types[name])
         out.append(value.alias(name))
     return raw.select(*out)

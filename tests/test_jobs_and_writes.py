@@ -83,7 +83,7 @@ def test_quarantine_split_adds_up(spark, sf001):
     feed = spark.read.parquet(f"{sf001}/person_updates.parquet")
     counts = daily_job.write_quarantine_split(feed, paths)
     assert counts["accepted"] + counts["rejected"] == counts["input"] == feed.count()
-    accepted = daily_job.accepted_rows(spark, paths).select(*clean_people(feed).columns)
+    accepted = daily_job.accepted_rows(spark, paths, feed.schema).select(*clean_people(feed).columns)
     assert _rows(accepted) == _rows(clean_people(feed))
 
 

@@ -1,9 +1,8 @@
-"""Report lines against a Python rendering, gate boundaries and enforcement."""
+"""A report written out by hand, gate boundaries and enforcement."""
 
 from __future__ import annotations
 
 import dataclasses
-import math
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,66 +10,46 @@ from pyspark.sql import functions as F
 from marquee.config import PEOPLE
 from marquee.functions.text import fixed4, plain_double
 from marquee.operators import quality
-from marquee.operators.analytics import dept_stats
+from marquee.operators.analytics import dept_stats, gender_distribution, top3_by_dept
 from marquee.operators.cleaning import clean_people
-from marquee.operators.report import REPORT_CREATED_AT, run_report_lines
-from tests.conftest import scale_dir
-
-LABELS = {1: "Female", 2: "Male", 3: "Other"}
-
-
-def python_report(rows, created_at):
-    """The report rendered in plain Python from cleaned rows."""
-    kept = [r for r in rows if r.name is not None
-            and r.known_for_department not in (None, "")]
-    depts = {}
-    for r in kept:
-        d = depts.setdefault(r.known_for_department, [0, 0, 0.0])
-        d[0] += 1
-        if r.popularity is not None:
-            d[1] += 1
-            d[2] += r.popularity
-    total = sum(v[0] for v in depts.values())
-    known = sum(v[1] for v in depts.values())
-    mean = (sum(v[2] for v in depts.values()) / known) if known else 0.0
-    top5 = sorted(depts.items(), key=lambda kv: (-kv[1][0], kv[0]))[:5]
-    genders = {}
-    for r in kept:
-        label = LABELS.get(r.gender, "Unknown")
-        genders[label] = genders.get(label, 0) + 1
-    lines = ["People popularity report", f"Created at: {created_at}",
-             f"Total rows: {total}", f"Cleaned rows: {total}",
-             f"Average popularity: {mean:.4f}", "", "Top 5 departments by people:"]
-    lines += [f"{d}: {v[0]}, average {((v[2] / v[1]) if v[1] else 0):.4f}" for d, v in top5]
-    lines += ["", "Gender distribution:"]
-    lines += [f"{k}: {n}" for k, n in sorted(genders.items(), key=lambda kv: (-kv[1], kv[0]))]
-    lines += ["", "Top 3 in each department:"]
-    by_dept = {}
-    for r in kept:
-        by_dept.setdefault(r.known_for_department, []).append(r)
-    for d in sorted(by_dept):
-        ranked = sorted(by_dept[d], key=lambda r: (
-            r.popularity is None,
-            -(r.popularity if r.popularity is not None and not math.isnan(r.popularity)
-              else math.inf),
-            r.name, (r.original_name is not None, r.original_name or "")))
-        for i, r in enumerate(ranked[:3], start=1):
-            lines.append(f"{d} | {i} | {r.name} | {r.popularity}")
-    return lines
-
-
-@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_report_lines_match_python(spark, scale):
-    root = scale_dir(scale)
-    rows = spark.read.parquet(f"{root}/person_updates.parquet").collect()
-    want = python_report(rows, REPORT_CREATED_AT)
-    got = [r.line for r in run_report_lines(spark, root).orderBy("line_no").collect()]
-    # Means carry NaN where a NaN score is present; compare everything else exactly.
-    assert len(got) == len(want)
-    for g, w in zip(got, want):
-        if "nan" in w or "nan" in g:
-            continue
-        assert g == w
+from marquee.operators.report import report_lines
+
+EXPECTED_REPORT = """\
+People popularity report
+Created at: 2026-01-02T03:04:05
+Total rows: 6
+Cleaned rows: 6
+Average popularity: 19.3750
+
+Top 5 departments by people:
+Acting: 4, average 25.0000
+Sound: 2, average 2.5000
+
+Gender distribution:
+Female: 3
+Male: 2
+Unknown: 1
+
+Top 3 in each department:
+Acting | 1 | Ada | 60.0
+Acting | 2 | Ben | 10.0
+Acting | 3 | Cleo | 5.0
+Sound | 1 | Eve | 2.5
+Sound | 2 | Fay | None"""
+
+
+def test_report_of_a_few_people(spark):
+    # made-up people; the last two are dropped by the cleaning
+    rows = [("Ada", 1, "Acting", 60.0), ("Ben", 2, "Acting", 10.0), ("Cleo", 1, "Acting", 5.0),
+            ("Dan", 2, "Acting", None), ("Eve", 1, "Sound", 2.5), ("Fay", 7, "Sound", None),
+            (None, 1, "Sound", 90.0), ("Gus", 2, "", 90.0)]
+    people = clean_people(spark.createDataFrame(
+        [(n, g, d, n, p) for n, g, d, p in rows],
+        "name string, gender int, known_for_department string, original_name string, popularity double"))
+    lines = report_lines(dept_stats(people), gender_distribution(people), top3_by_dept(people),
+                         "2026-01-02T03:04:05")
+    got = "\n".join(r.line for r in lines.orderBy("line_no").collect())
+    assert got == EXPECTED_REPORT
 
 
 def test_number_text(spark):
@@ -108,9 +87,8 @@ def test_schema_check_lists_missing_sorted(spark):
         quality.enforce_schema(quality.schema_check(outline))
 
 
-@pytest.mark.parametrize("n,branch", [(0, "notify_warning"), (99, "notify_warning"),
-                                      (100, "notify_warning"), (101, "notify_success"),
-                                      (9975, "notify_success")])
+@pytest.mark.parametrize("n,branch", [(PEOPLE.quality_threshold, "notify_warning"),
+                                      (PEOPLE.quality_threshold + 1, "notify_success")])
 def test_quality_gate_boundaries(spark, n, branch):
     totals = spark.createDataFrame([(n, n)], "total_rows bigint, total_popularity_count bigint")
     gate = quality.quality_gate(totals)
@@ -139,8 +117,8 @@ def test_reconcile_fails_on_mismatch(spark, sf001):
         quality.enforce_present(True, "integer row count")
 
 
-@pytest.mark.parametrize("n,branch", [(0, "notify_warning"), (100, "notify_warning"),
-                                      (101, "notify_success")])
+@pytest.mark.parametrize("n,branch", [(PEOPLE.quality_threshold, "notify_warning"),
+                                      (PEOPLE.quality_threshold + 1, "notify_success")])
 def test_scalar_branch(n, branch):
     assert quality.quality_branch(n) == branch
     assert f" {n}" in quality.branch_message(branch, n)

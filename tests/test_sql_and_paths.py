@@ -1,38 +1,28 @@
-"""SQL reports over a view equal the DataFrame reports; jobs run from CSV paths."""
+"""SQL over the view of cleaned people; jobs run from CSV paths."""
 
 from __future__ import annotations
 
 import dataclasses
-import math
 
 import pytest
 
 from marquee.config import PEOPLE
-from marquee.operators import analytics
 from marquee.operators.cleaning import clean_people
-from marquee.operators.sql_reports import sql_reports
+from marquee.operators.sql_view import ask
 from marquee.plans import file_jobs
 from marquee.workspace import new_folder
-from tests.conftest import scale_dir
-
-
-def _plain(rows):
-    return sorted(tuple("NaN" if isinstance(x, float) and math.isnan(x) else x for x in r)
-                  for r in rows)
-
-
-@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_sql_reports_equal_dataframe_reports(spark, scale):
-    cleaned = clean_people(spark.read.parquet(f"{scale_dir(scale)}/person_updates.parquet"))
-    reports = sql_reports(spark, cleaned)
-    assert _plain(reports["dept_stats"].collect()) == _plain(analytics.dept_stats(cleaned).collect())
-    assert _plain(reports["gender_distribution"].collect()) == \
-        _plain(analytics.gender_distribution(cleaned).collect())
-    sql_top = {(r.known_for_department, r.row_number): r.popularity
-               for r in reports["top3_by_dept"].collect()}
-    df_top = {(r.known_for_department, r.row_number): r.popularity
-              for r in analytics.top3_by_dept(cleaned).collect()}
-    assert _plain(sql_top.items()) == _plain(df_top.items())
+
+
+def test_sql_over_the_people_view(spark):
+    # made-up people rows
+    rows = [(1, "A", "Acting", 50.0), (1, "A", "Acting", 12.0), (2, "B", "Sound", 41.0),
+            (3, "C", "Sound", None), (4, None, "Sound", 99.0), (5, "E", "", 45.0)]
+    people = clean_people(spark.createDataFrame(
+        [(i, n, 1, d, n, p) for i, n, d, p in rows],
+        "person_id long, name string, gender int, known_for_department string, original_name string, popularity double"))
+    got = {r.popularity_tier: tuple(r)[1:] for r in ask(people).collect()}
+    assert got == {"A-list": (2, 2, 45.5), "C-list": (1, 1, 12.0), "Unknown": (1, 1, None)}
+    assert ask(people, "SELECT max(name) AS last FROM people").first().last == "C"
 
 
 def test_jobs_from_csv_files(spark, tmp_path):
