@@ -40,6 +40,17 @@ def column_profile(df: DataFrame) -> DataFrame:
     return df.agg(*aggs).select(F.inline(F.array(*entries)))
 
 
+def _case_folded_udf():
+    def fold(values: pd.Series) -> pd.Series:
+        return values.map(lambda s: None if s is None else s.casefold())
+
+    return F.pandas_udf(fold, T.StringType())
+
+
+# Full Unicode case folding, which Spark's ``lower`` does not do (``ß`` equals ``SS``).
+case_folded = _case_folded_udf()
+
+
 def department_variants(df: DataFrame, column: str = "known_for_department") -> DataFrame:
     """Spellings of one department that differ only in case or surrounding white space.
 
@@ -49,7 +60,7 @@ def department_variants(df: DataFrame, column: str = "known_for_department") ->
     counts = (df.where(F.col(column).isNotNull())
               .groupBy(F.col(column).alias("raw_value"))
               .agg(F.count(F.lit(1)).alias("rows")))
-    normal = F.lower(F.regexp_replace(F.col("raw_value"), EDGE_SPACE, ""))
+    normal = case_folded(F.regexp_replace(F.col("raw_value"), EDGE_SPACE, ""))
     spelled = counts.withColumn("_norm", normal).where(F.col("_norm") != "")
     group = Window.partitionBy("_norm")
     rank = Window.partitionBy("_norm").orderBy(F.desc("rows"), F.asc("raw_value"))

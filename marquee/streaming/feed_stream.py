@@ -5,11 +5,12 @@ file source picks new files up by modification time). Every query keeps its prog
 and state in a checkpoint folder, so a stopped query resumes where it stopped without
 losing or repeating rows.
 
-* ``clean_stream`` drops redelivered copies with streaming deduplication keyed by
-  ``(batch_id, line_no, received_at)`` under a watermark on ``received_at``. A copy
-  is byte-identical, arrival time included: while the original is in state the copy
-  is a duplicate, and once the watermark has passed, the copy is older than the
-  watermark and dropped as late. State therefore stays bounded by the watermark.
+* ``run_clean_ingest`` compares each micro-batch with the rows already taken, so a copy is
+  dropped however late it comes, and a first delivery is kept in whatever order and in
+  however many files it lands. Each micro-batch has its own folder in the cleaned table.
+* Department statistics and hourly windows read that cleaned table as their stream. A
+  trigger takes all files that have arrived: a cap would move the watermark between the
+  files of one arrival.
 * Results that are upserted (department statistics, hourly windows, current records)
   are merged per micro-batch with ``foreachBatch`` into versioned Parquet tables; a
   micro-batch already merged (same batch id, replayed after a restart) is skipped.
@@ -25,41 +26,48 @@ from pyspark.sql.streaming import StreamingQuery
 
 from marquee.config import PEOPLE, PeopleConfig
 from marquee.operators.cleaning import clean_people
-from marquee.operators.feed import SNAPSHOT_COLUMNS, upsert_latest
+from marquee.operators.feed import RECORD_KEY, SNAPSHOT_COLUMNS, upsert_latest
 from marquee.workspace import path_exists
 
 FEED_SCHEMA = ("person_id bigint, name string, gender int, known_for_department string, "
                "original_name string, popularity double, export_date date, "
                "updated_at timestamp, received_at timestamp, batch_id bigint, line_no int")
 
-# Arrival-time slack for deduplication state; copies carry the original arrival time.
-DEDUP_WATERMARK = "1 hour"
+CLEANED_SCHEMA = FEED_SCHEMA + ", gender_label string, popularity_tier string"
 
 
-def feed_stream(spark: SparkSession, source: str, files_per_trigger: int = 1) -> DataFrame:
-    """Rows of the landing folder as a stream, a bounded number of files per trigger."""
-    return (spark.readStream.schema(FEED_SCHEMA)
-            .option("maxFilesPerTrigger", files_per_trigger).parquet(source))
+def feed_stream(spark: SparkSession, source: str) -> DataFrame:
+    """Rows of the landing folder as a stream."""
+    return spark.readStream.schema(FEED_SCHEMA).parquet(source)
 
 
-CLEANED_SCHEMA = FEED_SCHEMA + ", gender_label string, popularity_tier string"
+def cleaned_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """The cleaned table written by ``run_clean_ingest``, read back as a stream."""
+    return spark.readStream.schema(CLEANED_SCHEMA).parquet(f"{folder}/batch-*")
 
 
-def cleaned_stream(spark: SparkSession, folder: str, files_per_trigger: int = 16) -> DataFrame:
-    """The cleaned table written by ``run_clean_ingest``, read back as a stream.
+def cleaned_table(spark: SparkSession, folder: str) -> DataFrame:
+    """All rows that ``run_clean_ingest`` has kept so far."""
+    if not path_exists(spark, folder):
+        return spark.createDataFrame([], CLEANED_SCHEMA)
+    return spark.read.schema(CLEANED_SCHEMA).option("recursiveFileLookup", "true").parquet(folder)
 
-    Downstream windowed queries consume this instead of deduplicating again, so each
-    query holds a single event-time watermark.
-    """
-    return (spark.readStream.schema(CLEANED_SCHEMA)
-            .option("maxFilesPerTrigger", files_per_trigger).parquet(folder))
 
+def _without_taken(rows: DataFrame, sink: str, folder: str) -> DataFrame:
+    """Drop records that earlier micro-batches took.
 
-def clean_stream(stream: DataFrame, config: PeopleConfig = PEOPLE) -> DataFrame:
-    """Each delivered record once, cleaned and labelled."""
-    unique = (stream.withWatermark("received_at", DEDUP_WATERMARK)
-              .dropDuplicates(["batch_id", "line_no", "received_at"]))
-    return clean_people(unique, config)
+    Copies carry the original arrival time, so only taken rows from the arrival range of
+    ``rows`` are read. ``folder`` is left out: it may hold part of an interrupted write.
+    """
+    arrived = F.col("received_at")
+    first, last = rows.agg(F.unix_micros(F.min(arrived)), F.unix_micros(F.max(arrived))).first()
+    first, last = (F.timestamp_micros(F.lit(x).cast("long")) for x in (first, last))
+    taken = (cleaned_table(rows.sparkSession, sink)
+             .where(~F.col("_metadata.file_path").contains(folder.rsplit("/", 1)[-1]))
+             .where(arrived.between(first, last) | arrived.isNull())
+             .select(*(F.col(c).alias(f"taken_{c}") for c in RECORD_KEY)))
+    same = [F.col(c).eqNullSafe(F.col(f"taken_{c}")) for c in RECORD_KEY]
+    return rows.join(taken, same, "left_anti")
 
 
 def _run(query: StreamingQuery) -> None:
@@ -89,12 +97,23 @@ def state_partitions(spark: SparkSession, n: int | None):
 
 
 def run_clean_ingest(spark: SparkSession, source: str, sink: str, checkpoint: str,
-                     until_done: bool = True, partitions: int | None = None) -> StreamingQuery:
-    """Append cleaned rows to a Parquet table (exactly once through the file sink log)."""
-    with state_partitions(spark, partitions):
-        query = (clean_stream(feed_stream(spark, source)).writeStream
-                 .format("parquet").option("path", sink)
-                 .option("checkpointLocation", checkpoint).outputMode("append").start())
+                     until_done: bool = True, config: PeopleConfig = PEOPLE) -> StreamingQuery:
+    """Append each delivered record once, cleaned and labelled, to the table in ``sink``.
+
+    A micro-batch that is repeated after a stop finds its folder complete and is skipped,
+    or replaces what an interrupted write left there.
+    """
+    def each_batch(batch: DataFrame, batch_id: int) -> None:
+        folder = f"{sink}/batch-{batch_id:09d}"
+        if path_exists(batch.sparkSession, f"{folder}/_SUCCESS"):
+            return
+        rows = clean_people(batch.dropDuplicates(list(RECORD_KEY)), config)
+        if path_exists(batch.sparkSession, sink):
+            rows = _without_taken(rows, sink, folder)
+        rows.write.mode("overwrite").parquet(folder)
+
+    query = (feed_stream(spark, source).writeStream.foreachBatch(each_batch)
+             .option("checkpointLocation", checkpoint).start())
     if until_done:
         _run(query)
     return query
@@ -186,17 +205,16 @@ def _sums(cleaned: DataFrame, keys) -> DataFrame:
                  F.sum(score).alias("popularity_sum")))
 
 
-def run_dept_stats(spark: SparkSession, source: str, table_root: str, checkpoint: str,
-                   until_done: bool = True, partitions: int | None = None) -> StreamingQuery:
-    """Running department statistics: per micro-batch, partial sums are added to the
+def run_dept_stats(spark: SparkSession, cleaned_source: str, table_root: str, checkpoint: str,
+                   until_done: bool = True) -> StreamingQuery:
+    """Running department statistics over the cleaned stream: per micro-batch, partial sums are added to the
     stored sums (mean = sum / count of known scores, so NaN propagates)."""
     table = VersionedTable(table_root)
-    cleaned = clean_stream(feed_stream(spark, source))
 
     def merge(current, batch):
         return _merge_sums(current, _sums(batch, DEPT_KEYS), DEPT_KEYS)
 
-    return _upsert_stream(cleaned, table, checkpoint, merge, until_done, partitions)
+    return _upsert_stream(cleaned_stream(spark, cleaned_source), table, checkpoint, merge, until_done)
 
 
 def dept_stats_result(spark: SparkSession, table_root: str) -> DataFrame:
@@ -240,7 +258,11 @@ def run_hourly_dept_counts(spark: SparkSession, cleaned_source: str, table_root:
         return current.join(batch.select(*keys), keys, "left_anti").unionByName(batch)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        table.merge(batch.sparkSession, batch_id, lambda current: merge(current, batch))
+        batch.persist()  # the merge reads it twice; the windows' state is updated once
+        try:
+            table.merge(batch.sparkSession, batch_id, lambda current: merge(current, batch))
+        finally:
+            batch.unpersist()
 
     with state_partitions(spark, partitions):
         query = (windows.writeStream.outputMode("update").foreachBatch(each_batch)

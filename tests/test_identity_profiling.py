@@ -29,6 +29,14 @@ def test_matches_duckdb_sql(spark, run, sql, scale):
     assert_same_rows(run(spark, root), root, sql)
 
 
+def test_department_variants_fold_case_fully(spark):
+    # made-up departments
+    df = spark.createDataFrame([("STRASSE",), ("stra\u00dfe ",), ("stra\u00dfe ",), ("Art",)],
+                               "known_for_department string")
+    got = {r.raw_value: (r.canonical, r.spellings) for r in profiling.department_variants(df).collect()}
+    assert got == {"STRASSE": ("stra\u00dfe ", 2), "stra\u00dfe ": ("stra\u00dfe ", 2), "Art": ("Art", 1)}
+
+
 def test_long_chains_and_loops(spark):
     # made-up merge log: a 40-step chain, a 5-id loop with a 3-id tail, a self-redirect
     rows = [(i, i + 1, "2026-01-01 00:00:00") for i in range(1, 41)]

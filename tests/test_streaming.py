@@ -50,7 +50,7 @@ def test_clean_ingest_restarts_without_loss_or_duplicates(spark):
     _land(spark, landing, 2)
     fs.run_clean_ingest(spark, landing + "/*", sink, ckpt)
     fs.run_clean_ingest(spark, landing + "/*", sink, ckpt)
-    got = spark.read.parquet(sink)
+    got = fs.cleaned_table(spark, sink)
     everything = spark.createDataFrame([r for f in FILES for r in f], fs.FEED_SCHEMA)
     want = clean_people(everything.dropDuplicates(["batch_id", "line_no"]))
     assert _plain(got.select(*want.columns).collect()) == _plain(want.collect())
@@ -71,14 +71,15 @@ def test_upserts_and_windows_match_batch_results(spark):
     # the late row (event hour 0, arrived last) never replaced Ana's newer record
     assert {r.person_id: r.popularity for r in got.collect()}[1] == 12.0
 
+    cleaned, ckpt3 = new_folder(spark, "t-cleaned"), new_folder(spark, "t-ckpt")
+    fs.run_clean_ingest(spark, source, cleaned, ckpt3)
+
     stats_root, ckpt2 = new_folder(spark, "t-stats"), new_folder(spark, "t-ckpt")
-    fs.run_dept_stats(spark, source, stats_root, ckpt2)
+    fs.run_dept_stats(spark, cleaned, stats_root, ckpt2)
     stats = {r.known_for_department: (r.person_count, r.popularity_count)
              for r in fs.dept_stats_result(spark, stats_root).collect()}
     assert stats == {"Acting": (3, 3), "Art": (2, 1)}
 
-    cleaned, ckpt3 = new_folder(spark, "t-cleaned"), new_folder(spark, "t-ckpt")
-    fs.run_clean_ingest(spark, source, cleaned, ckpt3)
     hourly, ckpt4 = new_folder(spark, "t-hourly"), new_folder(spark, "t-ckpt")
     fs.run_hourly_dept_counts(spark, cleaned, hourly, ckpt4)
     windows = {(r.window_start, r.known_for_department): r.person_count
@@ -119,9 +120,41 @@ def test_late_drop_counts_drop_rows_after_their_window_closed(spark):
 def test_dept_stats_resume_from_checkpoint(spark):
     landing = new_folder(spark, "t-landing-stats")
     table, ckpt = new_folder(spark, "t-stats-resume"), new_folder(spark, "t-ckpt")
+    cleaned, ckpt2 = new_folder(spark, "t-cleaned-stats"), new_folder(spark, "t-ckpt")
     for i in range(3):
         _land(spark, landing, i)
-        fs.run_dept_stats(spark, landing + "/*", table, ckpt)
+        fs.run_clean_ingest(spark, landing + "/*", cleaned, ckpt2)
+        fs.run_dept_stats(spark, cleaned, table, ckpt)
     got = {r.known_for_department: (r.person_count, r.popularity_count, r.avg_popularity)
            for r in fs.dept_stats_result(spark, table).collect()}
     assert got == {"Acting": (3, 3, (45.0 + 12.0 + 99.0) / 3), "Art": (2, 1, 30.0)}
+
+
+def test_results_do_not_depend_on_the_number_of_files(spark):
+    # made-up feed: 120 hourly rows; the second arrival lands out of order and repeats old rows
+    rows = [_row(k, "Ana", "Art" if k % 3 else "Sound", float(k), k, k + 0.5, k // 10, k % 10)
+            for k in range(120)]
+    second = rows[:20] + rows[60:][::-1]
+    results = []
+    for files in (1, 3, 60):
+        landing, cleaned = new_folder(spark, "t-landing"), new_folder(spark, "t-cleaned")
+        hourly, ckpt, ckpt2 = (new_folder(spark, "t-files") for _ in range(3))
+        for name, part in (("first", rows[:60]), ("second", second)):
+            (spark.createDataFrame(part, fs.FEED_SCHEMA).repartition(files)
+             .write.parquet(f"{landing}/{name}"))
+            fs.run_clean_ingest(spark, landing + "/*", cleaned, ckpt)
+            fs.run_hourly_dept_counts(spark, cleaned, hourly, ckpt2, partitions=2)
+        kept = fs.cleaned_table(spark, cleaned).select("person_id").collect()
+        assert sorted(r.person_id for r in kept) == list(range(120))
+        results.append(_plain(fs.hourly_dept_counts_result(spark, hourly).collect()))
+    assert len(results[0]) == 120 and results[0] == results[1] == results[2]
+
+
+def test_an_interrupted_write_is_replaced(spark):
+    landing, cleaned, ckpt = (new_folder(spark, "t-interrupted") for _ in range(3))
+    _land(spark, landing, 0)
+    part = clean_people(spark.createDataFrame(FILES[0], fs.FEED_SCHEMA))
+    (part.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+     .parquet(f"{cleaned}/batch-000000000"))
+    fs.run_clean_ingest(spark, landing + "/*", cleaned, ckpt)
+    assert _plain(fs.cleaned_table(spark, cleaned).select(*part.columns).collect()) == _plain(part.collect())
