@@ -71,8 +71,17 @@ def stated_licenses(pages: DataFrame, templates: tuple[tuple[str, str], ...] = T
     anchor = F.array(*(F.lit(w) for w in sorted(_anchors(vectors, least))))
 
     lines = pages.select("id", F.posexplode(F.array_distinct(F.split("text", r"\s*(?:<[^>]*+>|\n)\s*"))).alias("line", "text"))
-    tokens = (lines.select("id", "line", terms(F.col("text")).alias("terms"))
-              .where(F.arrays_overlap("terms", anchor))
+    vocabulary = F.array(*(F.lit(w) for w in idf))
+    idf_of = F.create_map(*(F.lit(x) for pair in idf.items() for x in pair))
+
+    def may_match(ws: Column) -> Column:
+        # Terms that no template has lengthen a line's vector and so bound its cosine.
+        shared = F.aggregate(F.array_intersect(ws, vocabulary), F.lit(0.0), lambda total, w: total + F.pow(
+            F.size(F.filter(ws, lambda x: x == w)) * idf_of[w], F.lit(2.0)))
+        others = F.size(F.array_except(ws, vocabulary)) * unknown ** 2
+        return F.arrays_overlap(ws, anchor) & (shared >= (least ** 2 - 1e-9) * (shared + others))
+
+    tokens = (lines.select("id", "line", F.explode(F.filter(F.array(terms(F.col("text"))), may_match)).alias("terms"))
               .select("id", "line", F.explode("terms").alias("term"))
               .groupBy("id", "line", "term").agg(F.count("*").alias("n")))
     weights = known.select("term", "idf").distinct()
