@@ -166,21 +166,29 @@ def gender_by_department(cleaned: DataFrame, config: PeopleConfig = PEOPLE) -> D
 def dept_popularity_quantiles(cleaned: DataFrame, config: PeopleConfig = PEOPLE) -> DataFrame:
     """Exact nearest-rank median, 90th and 99th percentile of valid scores per department.
 
-    ``percentile_disc`` keeps a value -> count map per group and merges maps across
-    tasks, so memory follows the number of distinct scores, not the number of rows.
+    Rows are counted per distinct score first. Scores then fall into narrow ranges, whose
+    totals say how many rows lie below each range, so running totals are needed only
+    within a range and no task orders all scores of a large department.
     """
+    dept = config.department
     score = F.col(config.score)
-    scored = cleaned.select(config.department,
-                            F.when(valid_score(score), score).alias("_valid"))
-
-    def nearest_rank(q: float):
-        return F.expr(f"percentile_disc({q}) WITHIN GROUP (ORDER BY _valid)")
-
-    return (scored.groupBy(config.department)
-            .agg(F.count("_valid").alias("n"),
-                 nearest_rank(0.5).alias("p50"),
-                 nearest_rank(0.9).alias("p90"),
-                 nearest_rank(0.99).alias("p99")))
+    step = F.floor(F.signum("_valid") * F.log2(1 + F.abs("_valid")) * 64)
+    counts = (cleaned.select(dept, F.when(valid_score(score), score).alias("_valid"))
+              .groupBy(dept, "_valid").agg(F.count("_valid").alias("_rows"))
+              .withColumn("_range", F.coalesce(step, F.lit(0))))
+    whole = Window.partitionBy(dept)
+    ranges = (counts.groupBy(dept, "_range").agg(F.sum("_rows").alias("_in_range"))
+              .withColumn("n", F.sum("_in_range").over(whole))
+              .withColumn("_below", F.sum("_in_range").over(whole.orderBy("_range")) - F.col("_in_range")))
+    within = Window.partitionBy(dept, "_range").orderBy("_valid")
+    ranked = (counts.join(ranges, [dept, "_range"])
+              .withColumn("_rank", F.col("_below") + F.sum("_rows").over(within)))
+
+    def nearest_rank(percent: int):
+        return F.min(F.when(F.col("_rank") * 100 >= F.col("n") * percent, F.col("_valid")))
+
+    return ranked.groupBy(dept).agg(F.first("n").alias("n"), nearest_rank(50).alias("p50"),
+                                    nearest_rank(90).alias("p90"), nearest_rank(99).alias("p99"))
 
 
 def global_top_people(df: DataFrame, n: int = 100, config: PeopleConfig = PEOPLE) -> DataFrame:

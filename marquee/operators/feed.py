@@ -21,7 +21,6 @@ from marquee.operators.joins import broadcast_if_small, materialize
 from marquee.operators.quality import status_text
 from marquee.sources import tables
 
-RECORD_KEY = ("batch_id", "line_no")
 # Order of records of one person: event time, then arrival, then delivery position.
 EVENT_ORDER = ("updated_at", "received_at", "batch_id", "line_no")
 SNAPSHOT_COLUMNS = ("person_id", "name", "gender", "known_for_department", "original_name",
@@ -29,8 +28,11 @@ SNAPSHOT_COLUMNS = ("person_id", "name", "gender", "known_for_department", "orig
 
 
 def dedupe_redelivered_rows(df: DataFrame) -> DataFrame:
-    """One row per delivered record ``(batch_id, line_no)``; copies are identical."""
-    return df.dropDuplicates(list(RECORD_KEY))
+    """One row per delivered record; ``df`` holds its key ``(batch_id, line_no)``.
+
+    Copies are equal in every column, so distinct rows are distinct records.
+    """
+    return df.distinct()
 
 
 def _order_key(df_cols=EVENT_ORDER) -> Column:
@@ -90,7 +92,7 @@ def person_dept_history(df: DataFrame, hot_rows: int = 200_000,
     """
     dept = "known_for_department"
     with_dept = df.where(F.col(dept).isNotNull() & (F.col(dept) != ""))
-    rows = dedupe_redelivered_rows(with_dept).select("person_id", dept, *EVENT_ORDER)
+    rows = dedupe_redelivered_rows(with_dept.select("person_id", dept, *EVENT_ORDER))
     # Hot persons are found from raw rows: the split only balances work, so counting
     # redelivered copies too is harmless, and it spares a second deduplication shuffle.
     hot = hot_keys(with_dept.select("person_id"), "person_id", hot_rows)
@@ -123,7 +125,7 @@ def person_daily_popularity(df: DataFrame, config: PeopleConfig = PEOPLE) -> Dat
     """Per person and export date: distinct updates, mean, max and last valid score."""
     score = F.col(config.score)
     valid = valid_score(score)
-    rows = dedupe_redelivered_rows(df)
+    rows = dedupe_redelivered_rows(df.select("person_id", "export_date", config.score, *EVENT_ORDER))
     return (rows.groupBy("person_id", "export_date")
             .agg(F.count(F.lit(1)).alias("updates"),
                  F.avg(F.when(valid, score)).alias("avg_popularity"),

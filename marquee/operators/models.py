@@ -61,9 +61,9 @@ def impute_unknown_gender(df: DataFrame, seed: int = 42, holdout_share: int = 5,
     persons = df.where(F.col("name").isNotNull()).select("person_id").distinct()
     base = persons.join(known_labels(df, config), "person_id", "left")
     draw = F.pmod(F.xxhash64(F.col("person_id"), F.lit(seed)), F.lit(holdout_share)) == 0
-    base = base.withColumn("held_out", F.col("known_label").isNull() | draw)
+    base = materialize(base.withColumn("held_out", F.col("known_label").isNull() | draw))
 
-    feats = name_features(df)
+    feats = materialize(name_features(df))
     train = feats.join(base.where(~F.col("held_out")).select("person_id", "known_label"),
                        "person_id")
     model = materialize(train.groupBy("feature")

@@ -4,6 +4,7 @@ of person names."""
 from __future__ import annotations
 
 import unicodedata
+from functools import reduce
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -19,25 +20,18 @@ EDGE_SPACE = r"(?U)^\s+|\s+$"
 def column_profile(df: DataFrame) -> DataFrame:
     """Rows, NULLs, exact empty strings (string columns only) and distinct values per column.
 
-    All columns are profiled in one aggregate; distinct counts compare values exactly
+    Each column is profiled by an aggregate of its own that reads only that column, so no
+    row is copied once per column to count distinct values. These compare values exactly
     and count every NaN as one value.
     """
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    entries = []
-    for i, field in enumerate(df.schema.fields):
+    def profile(field: T.StructField) -> DataFrame:
         c = F.col(f"`{field.name}`")
-        is_text = isinstance(field.dataType, T.StringType)
-        aggs.append(F.count_if(c.isNull()).alias(f"_n{i}"))
-        aggs.append(F.count_distinct(c).alias(f"_d{i}"))
-        if is_text:
-            aggs.append(F.count_if(c == "").alias(f"_e{i}"))
-        empty = F.col(f"_e{i}") if is_text else F.lit(None).cast("bigint")
-        entries.append(F.struct(F.lit(field.name).alias("column_name"),
-                                F.col("_rows").alias("row_count"),
-                                F.col(f"_n{i}").alias("null_count"),
-                                empty.alias("empty_count"),
-                                F.col(f"_d{i}").alias("distinct_count")))
-    return df.agg(*aggs).select(F.inline(F.array(*entries)))
+        empty = F.count_if(c == "") if isinstance(field.dataType, T.StringType) else F.lit(None)
+        return df.agg(F.lit(field.name).alias("column_name"), F.count(F.lit(1)).alias("row_count"),
+                      F.count_if(c.isNull()).alias("null_count"), empty.cast("bigint").alias("empty_count"),
+                      F.count_distinct(c).alias("distinct_count"))
+
+    return reduce(DataFrame.unionByName, map(profile, df.schema.fields))
 
 
 def _case_folded_udf():

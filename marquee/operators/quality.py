@@ -117,7 +117,7 @@ def enforce(verdicts: DataFrame, what: str, status_col: str = "status",
             detail: str | None = None, sample: int = 10) -> None:
     """Raise ``QualityError`` when any verdict row is not ``OK``.
 
-    Only up to ``sample`` failing rows are collected, to name them in the message.
+    The message names up to ``sample`` failing rows and says how many more there are.
     """
     failing = verdicts.where(F.col(status_col) != OK)
     rows = failing.limit(sample).collect()
@@ -125,7 +125,8 @@ def enforce(verdicts: DataFrame, what: str, status_col: str = "status",
         shown = "; ".join(
             str(r[detail]) if detail else ", ".join(f"{k}={v}" for k, v in r.asDict().items())
             for r in rows)
-        raise QualityError(f"{what} failed: {shown}")
+        more = failing.count() - len(rows)
+        raise QualityError(f"{what} failed: {shown}" + (f"; and {more} more" if more else ""))
 
 
 def enforce_present(value, what: str):

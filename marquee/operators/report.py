@@ -23,6 +23,7 @@ from marquee.operators.analytics import (
     top_k_by_group,
 )
 from marquee.operators.cleaning import clean_people
+from marquee.operators.joins import materialize
 from marquee.sources import tables
 
 TIMESTAMP_FORMAT = "%Y-%m-%dT%H:%M:%S"
@@ -110,10 +111,13 @@ def report_lines(stats: DataFrame, genders: DataFrame, ranked: DataFrame,
 
 def report_for(cleaned: DataFrame, created_at: str, config: PeopleConfig = PEOPLE,
                by: tuple[str, ...] = ()) -> DataFrame:
-    """Report lines straight from cleaned rows (reports computed on the fly)."""
-    stats = dept_stats(cleaned, config, by)
-    genders = gender_distribution(cleaned, config, by)
-    ranked = top_k_by_group(cleaned, [*by, config.department], config.top_k, config)
+    """Report lines straight from cleaned rows.
+
+    The three reports are computed once each; the lines are rendered from those small tables.
+    """
+    stats = materialize(dept_stats(cleaned, config, by))
+    genders = materialize(gender_distribution(cleaned, config, by))
+    ranked = materialize(top_k_by_group(cleaned, [*by, config.department], config.top_k, config))
     return report_lines(stats, genders, ranked, created_at, config, by)
 
 
