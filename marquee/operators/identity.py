@@ -97,6 +97,29 @@ def resolved_person_rows(feed: DataFrame, resolved: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("source_ids"), F.sum("_rows").alias("rows")))
 
 
+def person_merge_audit(redirects: DataFrame, resolved: DataFrame, feed: DataFrame) -> DataFrame:
+    """Each logged merge with what is odd about it: ``superseded`` by a later one of the same
+    id, ``loops`` (following the current merges never ends), or ``target_active`` (its
+    target got updates after the merge).
+
+    ``resolved`` is the result of ``resolve_person_ids``. The feed is reduced to the last
+    update of each person before the join.
+    """
+    merges = redirects.groupBy("from_person_id", "to_person_id", "merged_at").agg(
+        F.count(F.lit(1)).alias("times_logged"))
+    latest = redirects.groupBy("from_person_id").agg(F.max("merged_at").alias("_latest"))
+    walks = resolved.select(F.col("person_id").alias("from_person_id"), "in_cycle")
+    last_update = feed.groupBy(F.col("person_id").alias("to_person_id")).agg(
+        F.max("updated_at").alias("_last"))
+    superseded = F.col("_latest") > F.col("merged_at")
+    return (merges.join(latest, "from_person_id").join(walks, "from_person_id", "left")
+            .join(last_update, "to_person_id", "left")
+            .select("from_person_id", "to_person_id", "merged_at", "times_logged",
+                    superseded.alias("superseded"),
+                    (~superseded & F.coalesce("in_cycle", F.lit(False))).alias("loops"),
+                    F.coalesce(F.col("_last") > F.col("merged_at"), F.lit(False)).alias("target_active")))
+
+
 def run_resolve_person_ids(spark: SparkSession, root: str) -> DataFrame:
     return resolve_person_ids(spark, tables.id_redirects(spark, root))
 
@@ -106,6 +129,12 @@ def run_resolved_person_rows(spark: SparkSession, root: str) -> DataFrame:
     return resolved_person_rows(tables.person_updates(spark, root), resolved)
 
 
+def run_person_merge_audit(spark: SparkSession, root: str) -> DataFrame:
+    redirects = tables.id_redirects(spark, root)
+    return person_merge_audit(redirects, resolve_person_ids(spark, redirects),
+                              tables.person_updates(spark, root))
+
+
 RESOLVE_PERSON_IDS_SQL = """
 WITH RECURSIVE e AS (
   SELECT from_person_id AS id, arg_max(to_person_id, merged_at) AS nxt
@@ -137,3 +166,17 @@ SELECT COALESCE(r.terminal_person_id, ids.person_id) AS person_id,
 FROM ids LEFT JOIN r ON r.person_id = ids.person_id
 GROUP BY 1
 """
+
+PERSON_MERGE_AUDIT_SQL = f"""
+WITH r AS ({RESOLVE_PERSON_IDS_SQL}),
+m AS (
+  SELECT from_person_id, to_person_id, merged_at, COUNT(*) AS times_logged,
+         merged_at < MAX(merged_at) OVER (PARTITION BY from_person_id) AS superseded
+  FROM id_redirects GROUP BY from_person_id, to_person_id, merged_at
+)
+SELECT from_person_id, to_person_id, merged_at, times_logged, superseded,
+       NOT superseded AND r.in_cycle AS loops,
+       EXISTS (SELECT 1 FROM person_updates u
+               WHERE u.person_id = m.to_person_id AND u.updated_at > m.merged_at) AS target_active
+FROM m JOIN r ON r.person_id = m.from_person_id
+"""

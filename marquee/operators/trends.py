@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marquee.config import PEOPLE, PeopleConfig
-from marquee.functions.labels import popularity_tier
-from marquee.operators.cleaning import CLEAN_PEOPLE_SQL, clean_people
+from marquee.functions.labels import popularity_tier, valid_score
+from marquee.operators.cleaning import CLEAN_PEOPLE_SQL, clean_people, kept_by_cleaning
 from marquee.operators.feed import DAILY_MEANS_SQL, daily_means
 from marquee.operators.quality import missing_columns
 from marquee.sources import csv_text, tables
@@ -51,6 +51,60 @@ def file_outcomes_by_date(files: DataFrame, config: PeopleConfig = PEOPLE) -> Da
                  F.count_if(~header_ok).alias("missing_columns")))
 
 
+def report_drift(df: DataFrame, max_share: float = 0.25, config: PeopleConfig = PEOPLE) -> DataFrame:
+    """Each export date's totals beside those of the date before it, with the departments
+    whose mean score moved by more than ``max_share`` of its earlier value.
+
+    The feed is reduced to sums per date and department in one aggregate. From there on
+    there is one row per calendar date, so the comparison over all dates stays small.
+    Departments without a finite mean on both dates are never listed.
+    """
+    kept, score = kept_by_cleaning(config), F.col(config.score)
+    sums = (df.groupBy("export_date", F.when(kept, F.col(config.department)).alias("_dept"))
+            .agg(F.count_if(kept).alias("_rows"), F.sum(F.when(kept, score)).alias("_sum"),
+                 F.count(F.when(kept, score)).alias("_known")))
+    mean = F.struct("_dept", F.try_divide("_sum", "_known").alias("mean"))
+    days = sums.groupBy("export_date").agg(
+        F.sum("_rows").alias("cleaned_rows"),
+        F.coalesce(F.try_divide(F.sum("_sum"), F.sum("_known")), F.lit(0.0)).alias("avg_popularity"),
+        F.map_from_entries(F.collect_list(F.when(F.col("_dept").isNotNull(), mean))).alias("_means"))
+    before = F.lag(F.struct("export_date", "cleaned_rows", "avg_popularity", "_means")).over(
+        Window.orderBy("export_date"))
+
+    def finite(x: Column) -> Column:
+        return valid_score(x) & (F.abs(x) < float("inf"))
+
+    def moved(dept: Column) -> Column:
+        now, then = F.try_element_at("_means", dept), F.try_element_at("_prev._means", dept)
+        return finite(now) & finite(then) & (F.abs(now - then) > max_share * F.abs(then))
+
+    return days.withColumn("_prev", before).select(
+        "export_date", F.col("_prev.export_date").alias("prev_export_date"),
+        "cleaned_rows", F.col("_prev.cleaned_rows").alias("prev_cleaned_rows"),
+        "avg_popularity", F.col("_prev.avg_popularity").alias("prev_avg_popularity"),
+        F.array_sort(F.filter(F.map_keys("_means"), moved)).alias("drifted_departments"))
+
+
+def report_restatement(cleaned: DataFrame, config: PeopleConfig = PEOPLE) -> DataFrame:
+    """Department report of each export date as a run at the end of that day (UTC) saw it,
+    beside the report over all rows that have arrived since."""
+    day_end = (F.unix_date("export_date").cast("bigint") + 1) * 86_400_000_000
+    published = F.unix_micros("received_at") < day_end
+    score = F.col(config.score)
+    return cleaned.groupBy("export_date", config.department).agg(
+        F.count_if(published).alias("published_count"), F.count(F.lit(1)).alias("person_count"),
+        F.avg(F.when(published, score)).alias("published_avg_popularity"),
+        F.avg(score).alias("avg_popularity"))
+
+
+def run_report_drift(spark: SparkSession, root: str) -> DataFrame:
+    return report_drift(tables.person_updates(spark, root))
+
+
+def run_report_restatement(spark: SparkSession, root: str) -> DataFrame:
+    return report_restatement(clean_people(tables.person_updates(spark, root)))
+
+
 def run_dept_share_trend(spark: SparkSession, root: str) -> DataFrame:
     return dept_share_trend(clean_people(tables.person_updates(spark, root)))
 
@@ -89,3 +143,38 @@ SELECT person_id, CAST(ROW_NUMBER() OVER w AS INTEGER) AS version, tier,
        LEAD(export_date) OVER w IS NULL AS is_current
 FROM s WINDOW w AS (PARTITION BY person_id ORDER BY export_date)
 """
+
+REPORT_RESTATEMENT_SQL = f"""
+SELECT export_date, known_for_department,
+       COUNT(*) FILTER (WHERE received_at < export_date + INTERVAL 1 DAY) AS published_count,
+       COUNT(*) AS person_count,
+       AVG(popularity) FILTER (WHERE received_at < export_date + INTERVAL 1 DAY)
+         AS published_avg_popularity,
+       AVG(popularity) AS avg_popularity
+FROM ({CLEAN_PEOPLE_SQL}) GROUP BY ALL
+"""
+
+REPORT_DRIFT_SQL = f"""
+WITH c AS ({CLEAN_PEOPLE_SQL}),
+dates AS (
+  SELECT d.export_date, COUNT(c.export_date) AS cleaned_rows,
+         COALESCE(AVG(c.popularity), 0.0) AS avg_popularity
+  FROM (SELECT DISTINCT export_date FROM person_updates) d LEFT JOIN c USING (export_date)
+  GROUP BY d.export_date
+), seq AS (
+  SELECT *, LAG(export_date) OVER w AS prev_export_date, LAG(cleaned_rows) OVER w AS prev_cleaned_rows,
+         LAG(avg_popularity) OVER w AS prev_avg_popularity
+  FROM dates WINDOW w AS (ORDER BY export_date)
+), m AS (
+  SELECT export_date, known_for_department AS dept, AVG(popularity) AS mean
+  FROM c GROUP BY ALL HAVING isfinite(AVG(popularity))
+), moved AS (
+  SELECT seq.export_date, list(a.dept ORDER BY a.dept) AS depts
+  FROM seq JOIN m a ON a.export_date = seq.export_date
+  JOIN m b ON b.export_date = seq.prev_export_date AND b.dept = a.dept
+  WHERE abs(a.mean - b.mean) > 0.25 * abs(b.mean) GROUP BY seq.export_date
+)
+SELECT seq.export_date, prev_export_date, cleaned_rows, prev_cleaned_rows, avg_popularity,
+       prev_avg_popularity, COALESCE(depts, []) AS drifted_departments
+FROM seq LEFT JOIN moved ON moved.export_date = seq.export_date
+"""
