@@ -55,6 +55,10 @@ class JobPaths:
     def text_report(self) -> str:
         return f"{self.root}/final_report"
 
+    @property
+    def status(self) -> str:
+        return f"{self.root}/status"
+
     @property
     def quarantine(self) -> str:
         return f"{self.root}/quarantine"

@@ -145,13 +145,14 @@ def read_csv_texts(spark: SparkSession, path: str) -> DataFrame:
     return df.select(F.input_file_name().alias("file_path"), F.col("value").alias("body"))
 
 
-def read_csv_splittable(spark: SparkSession, path: str, columns: tuple[str, ...],
+def read_csv_splittable(spark: SparkSession, path: str, columns: tuple[str, ...] | None = None,
                         types: dict[str, str] | None = None,
                         multi_line: bool = False) -> DataFrame:
     """Spark's CSV reader for large files sharing one header, bound by name.
 
-    Every column is read as text, then typed with ``try_cast``; a required column
-    absent from the header is NULL. ``multi_line`` enables quoted line breaks at the
+    Without ``columns``, all columns of the header are read in its order. Every column is
+    read as text, then typed with ``try_cast``; empty fields are NULL, and so is a wanted
+    column absent from the header. ``multi_line`` enables quoted line breaks at the
     cost of reading each file in one task.
     """
     types = PEOPLE_TYPES if types is None else types
@@ -164,8 +165,8 @@ def read_csv_splittable(spark: SparkSession, path: str, columns: tuple[str, ...]
             raise FileNotFoundError(path) from err
         raise
     out = []
-    for name in columns:
-        value = F.col(f"`{name}`") if name in present else F.lit(None).cast(T.StringType())
+    for name in raw.columns if columns is None else columns:
+        value = F.nullif(F.col(f"`{name}`"), F.lit("")) if name in present else F.lit(None).cast(T.StringType())
         if name in types:
             value = typed(value, types[name])
         out.append(value.alias(name))
