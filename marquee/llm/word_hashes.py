@@ -110,7 +110,7 @@ def hash_words(data: np.ndarray, offsets: np.ndarray,
     ``gaps`` says for each of the 256 byte values whether it parts words.
     """
     hashes, starts = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
-    for begins, ends, at in word_spans(data, offsets):
+    for begins, ends, at in word_spans(data, offsets, gaps):
         width = int(ends[-1]) if len(ends) else 0
         power, inverse = (_POWERS, _INVERSES) if width <= SPAN_BYTES else (
             _powers(_BASE, width), _powers(_BASE_INVERSE, width))

@@ -119,6 +119,21 @@ def test_benchmark_questions_with_other_values(spark):
     assert benchmark_matches(docs(spark, texts), items.limit(0)).count() == 0
 
 
+def test_benchmark_questions_with_punctuation_at_their_values(spark):
+    # made-up questions
+    shirts = ("A shirt costs $15 and a hat costs $9. Tom buys 3 shirts and pays with a $100 bill. "
+              "How much change does he get?")
+    ride = 'A rider called "Anna" covers 40 km. Then the rider "Anna" rests (for 2 hours), and turns back home.'
+    items = spark.createDataFrame([(1, shirts), (2, ride)], "item_id long, text string")
+    texts = {
+        1: shirts.replace("$15", "$22").replace("$9", "$7").replace("3", "4").replace("$100", "$200"),
+        2: ride.replace("Anna", "Berta").replace("40 km", "7 miles"),
+        3: ride.replace('"', "").replace(",", " -").replace("(", "").replace(")", ""),
+    }
+    got = {(r.doc_id, r.item_id): r.share for r in benchmark_matches(docs(spark, texts), items).collect()}
+    assert set(got) == {(1, 1), (2, 2), (3, 2)} and got[3, 2] == 1
+
+
 def test_token_counts_equal_whole_encodings(spark):
     tokenizers = pytest.importorskip("tokenizers")
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
