@@ -1,10 +1,11 @@
 """Find benchmark questions in documents, also with other numbers, names and units.
 
-Texts become templates: a number, a unit after a number and a capitalised word inside a
-sentence each turn into a placeholder of their type. Windows of template words are joined
-by hash. A match counts only if its slots are filled consistently: where the question
-repeats a value, the document repeats one too, and nowhere else. Windows in which half of
-the words or more are placeholders say little and are compared by their actual words.
+Texts become templates: a number, a unit after a number and a capitalised word that is not
+a common one each turn into a placeholder of their type. Windows of words are joined by
+hash, as they stand and as templates. A template matches only if its slots are filled
+consistently: where the question repeats a value, the document repeats one too, and
+nowhere else. Windows in which half of the words or more are placeholders say little alone:
+their templates count only where a document holds every window of the question, and then half.
 """
 
 from __future__ import annotations
@@ -29,89 +30,141 @@ FILTER_BITS = 24
 #: Items of fewer words say too little to be looked for.
 LEAST_WORDS = 4
 
+#: Words that are no names where they are capitalised, as at the start of a sentence.
+COMMON_WORDS = """
+a about above according across add after again against all almost along already also although always am among an
+and another any anyone anything are around as assume at away back be because been before being below beside between
+both but by calculate can choose compare complete compute consider consists convert could count decide define
+describe determine did discuss divide do does done down draw during each either enough estimate even
+eventually every everyone everything explain express factor few finally find first five following for four
+from furthermore give given gives half has have having he hence her here hers him his how however i identify if in
+initially instead integrate into is it its itself just largest last later least less let list long look many match may
+maximize me meanwhile minimize more moreover most much multiply my name near neither never next no nobody none nor
+not nothing now of off often on once one only or order other otherwise our out over own per perhaps please prove put
+rather read round same second select several shall she should show similarly simplify since six sketch smallest so solve
+some someone something sometimes soon state still subtract such suppose take ten than that the their them then there
+therefore these they thing third this those though three through throughout thus to today together tomorrow too total
+toward true false two under unless until up upon us use using usually verify very was we well were what whatever when
+whenever where whereas whether which while who whom whose why will with within without work would write yes yesterday
+yet you your""".split()
+
 _GAPS = SPACES.copy()
 _GAPS[[b for b in range(33, 127) if not chr(b).isalnum()]] = True
-_ENDS_SENTENCE = np.zeros(256, dtype=np.int64)
-_ENDS_SENTENCE[[ord(c) for c in ".!?:\n"]] = 1
-_UNIT_WORDS = np.sort(np.concatenate([hash_words(*utf8(pa.array([u])), _GAPS)[0] for u in UNITS]))
-_NUMBER, _UNIT, _NAME = np.uint64(1), np.uint64(2), np.uint64(3)
+_DIGITS = np.zeros(256, dtype=bool)
+_DIGITS[ord("0"):ord("9") + 1] = True
+_OPERATORS = np.zeros(256, dtype=np.uint64)
+_OPERATORS[[ord(c) for c in "+-*/^=<>%"]] = np.arange(1, 10)
+
+
+def _known(words: list[str]) -> np.ndarray:
+    return np.unique(hash_words(*utf8(pa.array([" ".join(words)])), _GAPS)[0])
+
+
+_UNIT_WORDS, _COMMON_WORDS = _known(UNITS), _known(COMMON_WORDS)
+_NUMBER, _UNIT, _NAME = np.uint64(16), np.uint64(2), np.uint64(3)
+
+
+def _whole_numbers(data: np.ndarray, offsets: np.ndarray, words: np.ndarray, rows: np.ndarray,
+                   begins: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The words with the parts of numbers such as 1,250 and 3.5 joined to one word each."""
+    after = np.concatenate([data, np.full(4, 0x20, np.uint8)])
+    digits = _DIGITS[data[begins]]
+    joined = np.zeros(len(words), dtype=bool)
+    joined[1:] = digits[1:] & digits[:-1] & ~_GAPS[data[begins[1:] - 2]]
+    joined[rows[:-1][rows[:-1] < len(words)]] = False
+    ends = np.repeat(offsets[1:], np.diff(rows))
+    thousands = (_DIGITS[after[begins + 1]] & _DIGITS[after[begins + 2]] & (begins + 3 <= ends)
+                 & (_GAPS[after[begins + 3]] | (begins + 3 == ends)))
+    before = data[begins - 1]
+    joined &= (before == ord(".")) | ((before == ord(",")) & thousands)
+    if not joined.any():
+        return words, rows, begins
+    first = np.flatnonzero(~joined)
+    place = np.arange(len(words)) - np.repeat(first, np.diff(np.append(first, len(words))))
+    return (np.add.reduceat(words * (2 * place.astype(np.uint64) + np.uint64(1)), first),
+            np.searchsorted(first, rows), begins[first])
 
 
 def templates(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes of all words, the same with placeholders, and where each row's words begin."""
+    """Hashes of all words, the same with placeholders, and where each row's words begin.
+
+    The placeholder of a number that follows another one tells the operator between them.
+    """
     data, offsets = utf8(column)
     words, rows, begins = hash_words(data, offsets, _GAPS)
     if not len(words):
         return words, words, rows
+    words, rows, begins = _whole_numbers(data, offsets, words, rows, begins)
     first, second = data[begins], data[np.minimum(begins + 1, len(data) - 1)]
-    number = (first >= ord("0")) & (first <= ord("9"))
+    number = _DIGITS[first]
     capital = ((first >= ord("A")) & (first <= ord("Z"))) | ((first == 0xC3) & (second >= 0x80) & (second <= 0x9E))
-    ends = np.concatenate([[0], np.cumsum(_ENDS_SENTENCE[data])])
-    opens = np.ones(len(words), dtype=bool)  # the first word of a sentence, line or text
-    opens[1:] = ends[begins[1:]] > ends[begins[:-1]]
-    opens[rows[:-1][rows[:-1] < len(words)]] = True
     after_number = np.zeros(len(words), dtype=bool)
     after_number[1:] = number[:-1]
+    after_number[rows[:-1][rows[:-1] < len(words)]] = False
     unit = after_number & np.isin(words, _UNIT_WORDS)
-    slots = np.select([number, unit, capital & ~opens], [_NUMBER, _UNIT, _NAME], words)
+    near, far = data[begins - 1], data[begins - 2]
+    operator = np.where(after_number, _OPERATORS[np.where(SPACES[near], far, near)], np.uint64(0))
+    name = capital & ~np.isin(words, _COMMON_WORDS)
+    slots = np.select([number, unit, name], [_NUMBER + operator, np.full(len(words), _UNIT), np.full(len(words), _NAME)], words)
     return words, slots, rows
 
 
-def windows(words: np.ndarray, slots: np.ndarray, n: int) -> np.ndarray:
-    """A number for each window of ``n`` words of one text (all words of a shorter one).
-
-    A window's first word is never taken for a name, as a quoted question may start anywhere.
-    """
-    if len(words) == 0:
-        return words
+def windows(words: np.ndarray, slots: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each window of ``n`` words of one text (all words of a shorter one): a number for its
+    words, one for its template, and whether half of its words or more are placeholders."""
     n = min(n, len(words))
-    literal = runs(words, n)
-    lead = np.where(slots == _NAME, words, slots)[:len(literal)]
-    typed = runs(slots[1:], n - 1)[:len(literal)] * np.uint64(3) + lead if n > 1 else literal
     placeholders = np.concatenate([[0], np.cumsum(slots != words)])
-    return np.where(2 * (placeholders[n:] - placeholders[:-n]) >= n, literal, typed)
+    return runs(words, n), runs(slots, n), 2 * (placeholders[n:] - placeholders[:len(words) - n + 1]) >= max(n, 1)
 
 
 def slot_pattern(words: np.ndarray, slots: np.ndarray) -> int:
     """Which slots of a window hold equal values, as a number."""
     seen: dict[int, int] = {}
     pattern = 0
-    for value in words[1:][slots[1:] != words[1:]].tolist():
+    for value in words[slots != words].tolist():
         pattern = (pattern * 31 + seen.setdefault(value, len(seen)) + 1) % (1 << 61)
     return pattern
 
 
 def _windows_of(n: int, wanted=None):
-    """Rows of id, window, slot pattern and words in the window.
+    """Rows of id, window, slot pattern, words in the window, place and whether it counts alone.
 
-    Without ``wanted``, each text gives all its windows of ``n`` words. Else ``wanted`` holds
-    the filter that windows must pass and the window lengths to look for.
+    Each window is told by its words (without a pattern) and, if it has placeholders, by its
+    template; both have the same place. Without ``wanted``, each text gives all its windows of
+    ``n`` words, and a text of placeholders only gives no templates. Else ``wanted`` holds the
+    filter that windows must pass and the window lengths to look for.
     """
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         passes, sizes = (None, [n]) if wanted is None else wanted.value
         for batch in batches:
             for start, end in slices(batch.column(1), 1 << 21):
                 words, slots, rows = templates(batch.column(1).slice(start, end - start))
-                found = [(np.zeros(0, np.int64), np.zeros(0, np.uint64), [], [])]
+                found = [(np.zeros(0, np.int64), np.zeros(0, np.uint64), [], [], np.zeros(0, np.uint64), np.zeros(0, bool))]
                 for row in range(end - start):
                     w, s = words[rows[row]:rows[row + 1]], slots[rows[row]:rows[row + 1]]
                     for size in sizes:
-                        if len(w) < size and passes is not None:
+                        if len(w) == 0 or (len(w) < size and passes is not None):
                             continue
-                        keys = windows(w, s, size)
-                        at = np.arange(len(keys))
-                        if passes is not None:
-                            at = np.flatnonzero(passes[keys >> np.uint64(64 - FILTER_BITS)])
-                        if len(at):
-                            found.append((np.full(len(at), row), keys[at],
-                                          [slot_pattern(w[p:p + size], s[p:p + size]) for p in at],
-                                          [min(size, len(w))] * len(at)))
-                at, keys, patterns, lengths = zip(*found)
+                        literal, typed, heavy = windows(w, s, size)
+                        for keys, is_template in ((literal, False), (typed, True)):
+                            use = typed != literal if is_template else np.ones(len(keys), dtype=bool)
+                            if passes is not None:
+                                use &= passes[keys >> np.uint64(64 - FILTER_BITS)]
+                            elif is_template and (s != w).all():
+                                continue
+                            at = np.flatnonzero(use)
+                            if len(at):
+                                found.append((np.full(len(at), row), keys[at],
+                                              [slot_pattern(w[p:p + size], s[p:p + size]) if is_template else 0 for p in at],
+                                              [min(size, len(w))] * len(at), literal[at],
+                                              ~heavy[at] if is_template else np.ones(len(at), dtype=bool)))
+                at, keys, patterns, lengths, places, alone = zip(*found)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(start, end - start).take(pa.array(np.concatenate(at))),
                      pa.array(np.concatenate(keys).view(np.int64)),
-                     pa.array(sum(patterns, []), pa.int64()), pa.array(sum(lengths, []), pa.int32())],
-                    ["id", "window", "pattern", "size"])
+                     pa.array(sum(patterns, []), pa.int64()), pa.array(sum(lengths, []), pa.int32()),
+                     pa.array(np.concatenate(places).view(np.int64)), pa.array(np.concatenate(alone))],
+                    ["id", "window", "pattern", "size", "place", "alone"])
     return find
 
 
@@ -128,12 +181,12 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, words: int = 8, lea
     """Benchmark items found in each document.
 
     Returns ``id_col, item_col, matched`` (different windows of the item that the document
-    holds), ``windows`` (those it has) and ``share``, for pairs that share ``least_share`` or
-    more. An item of fewer than ``words`` words is one window, and under ``LEAST_WORDS``
+    holds; of those that count only with the whole question, half), ``windows`` (those it has)
+    and ``share``, for pairs that share ``least_share`` or more. An item of fewer than ``words`` words is one window, and under ``LEAST_WORDS``
     words it never matches. NULL and empty texts match nothing; repeated rows
     count once.
     """
-    columns = "id long, window long, pattern long, size int"
+    columns = "id long, window long, pattern long, size int, place long, alone boolean"
     asked = written(
         benchmark.select(F.col(item_col).cast("long").alias("id"), F.col(question_col).alias("text"))
         .mapInArrow(_windows_of(words), columns).where(F.col("size") >= min(words, LEAST_WORDS))
@@ -145,10 +198,14 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, words: int = 8, lea
     sizes = sorted(r["size"] for r in asked.select("size").distinct().collect())
     wanted = docs.sparkSession.sparkContext.broadcast((np.unpackbits(bits).astype(bool), sizes))
     seen = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).mapInArrow(
-        _windows_of(words, wanted), columns)
-    sizes = asked.groupBy("item").agg(F.countDistinct("window").alias("windows"))
+        _windows_of(words, wanted), columns).select("id", "window", "pattern", "size")
+    sizes = asked.groupBy("item").agg(F.countDistinct("place").alias("windows"))
     return (seen.distinct().join(asked, ["window", "pattern", "size"])
-            .groupBy("id", "item").agg(F.countDistinct("window").alias("matched"))
-            .join(sizes, "item").withColumn("share", F.col("matched") / F.col("windows"))
-            .where(F.col("share") >= least_share)
+            .groupBy("id", "item", "place").agg(F.max("alone").alias("alone"))
+            .groupBy("id", "item").agg(F.count("*").alias("held"), F.count_if("alone").alias("matched"))
+            .join(sizes, "item")
+            .withColumn("matched", F.when(F.col("held") == F.col("windows"), F.expr("held - (held - matched) div 2"))
+                        .otherwise(F.col("matched")))
+            .withColumn("share", F.col("matched") / F.col("windows"))
+            .where((F.col("matched") > 0) & (F.col("share") >= least_share))
             .select(F.col("id").alias(id_col), F.col("item").alias(item_col), "matched", "windows", "share"))

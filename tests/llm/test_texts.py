@@ -134,6 +134,21 @@ def test_benchmark_questions_with_punctuation_at_their_values(spark):
     assert set(got) == {(1, 1), (2, 2), (3, 2)} and got[3, 2] == 1
 
 
+def test_benchmark_questions_with_names_first_or_mostly_numbers(spark):
+    # made-up questions
+    marbles = ("Anna has 5 red marbles. Anna buys 7 more marbles. Anna gives 3 marbles to Ben. "
+               "How many marbles remain?")
+    items = spark.createDataFrame([(1, marbles), (2, "Compute 48 * 7 + 96 - 12"), (3, "10 20 30 40 50")],
+                                  "item_id long, text string")
+    texts = {
+        1: marbles.replace("Anna", "Tom"), 2: "Now compute 1,250*3.5 + 8 - 31 by hand",
+        3: "Compute 41 / 9 - 90 + 17", 4: "Compute 5 * 5 + 5 - 5", 5: "a row of 11 21 31 41 51 and so on",
+        6: "a row of 10 20 30 40 50 and so on",
+    }
+    got = {(r.doc_id, r.item_id) for r in benchmark_matches(docs(spark, texts), items).collect()}
+    assert got == {(1, 1), (2, 2), (6, 3)}
+
+
 def test_token_counts_equal_whole_encodings(spark):
     tokenizers = pytest.importorskip("tokenizers")
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
