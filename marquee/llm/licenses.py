@@ -1,34 +1,66 @@
 """Find the licence that covers each page or file.
 
-Lines that resemble a licence statement are compared with templates by the cosine of
-their TF-IDF vectors. A page without a statement of its own inherits the licence of the
-nearest directory above it that has one: from a licence file or the directory's own page.
+A text states a licence if it holds most of the licence's own text, or names the licence in
+a notice ("released under the ...") or in its title. A page without a statement of its own
+inherits the licence of the nearest directory above it that has one: from a licence file or
+the directory's own page.
 """
 
 from __future__ import annotations
 
-import math
-from collections import Counter
+from importlib.resources import files
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Usual one-line notices of common licences.
-TEMPLATES = (
-    ("MIT", "Released under the MIT License."),
-    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-2.0", "This program is licensed under the GNU General Public License, version 2."),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC0-1.0", "Dedicated to the public domain under CC0 1.0."),
+_VERSION = r"([1-9](?:\.[0-9])?)(?![^ ])"
+#: From a name to its version, without passing another licence's name.
+_TO_VERSION = (r"(?:(?: (?!l?gpl|agpl|gnu|apache|mozilla|mpl|mit|bsd|creative|cc|or |and )[^ ]+){0,10}? (?:version |[a-z]?v)"
+               r"| ?v| )" + _VERSION)
+_SHORT = r"(?<=(?:licen[cs]ed|released|distributed|available|published) under (?:the )?|licen[cs]e |identifier | or )"
+_CC = r"(?:cc|creative commons) (?:by|attribution)"
+_NC, _SA, _ND = " (?:nc|non ?commercial)", " share ?alike| sa", " (?:nd|no ?deriv[a-z]*)"
+#: Licences by the words that name them in a notice; of several, the first counts. The version
+#: named is added where there is ``True``.
+NAMES = (
+    ("AGPL", r"(?:gnu )?affero general public licen[cs]e|(?:gnu )?agpl", True),
+    ("LGPL", r"(?:gnu )?(?:lesser|library) general public licen[cs]e|(?:gnu )?lgpl", True),
+    ("GPL", r"gnu general public licen[cs]e|(?:gnu )?gpl", True),
+    ("GFDL", r"gnu free documentation licen[cs]e|gfdl", True),
+    ("MPL", r"mozilla public licen[cs]e|mpl(?= ?v?[12])", True),
+    ("BSL", r"boost software licen[cs]e", True),
+    ("MIT", rf"(?:mit|expat) licen[cs]e|{_SHORT}mit(?![^ ])", False),
+    ("Apache", r"apache (?:software |public )?licen[cs]e|apache(?= v?[12](?:\.[0-9])?(?![^ ]))", True),
+    ("BSD-2-Clause", r"(?:2|two) clause bsd|bsd (?:2|two) clause|simplified bsd|freebsd licen[cs]e", False),
+    ("BSD-3-Clause", r"(?:3|three) clause bsd|bsd (?:3|three) clause|(?:new|modified|revised) bsd", False),
+    ("BSD", rf"bsd (?:style )?licen[cs]e|{_SHORT}bsd(?![^ ])", False),
+    ("ISC", rf"isc licen[cs]e|{_SHORT}isc(?![^ ])", False),
+    ("Zlib", r"zlib licen[cs]e", False),
+    ("Unlicense", r"(?:the|identifier) unlicense", False),
+    ("CC-BY-NC-SA", rf"{_CC}{_NC}(?:{_SA})", True),
+    ("CC-BY-NC-ND", rf"{_CC}{_NC}{_ND}", True),
+    ("CC-BY-NC", rf"{_CC}{_NC}", True),
+    ("CC-BY-SA", rf"{_CC}(?:{_SA})", True),
+    ("CC-BY-ND", rf"{_CC}{_ND}", True),
+    ("CC-BY", _CC, True),
+    ("CC0-1.0", r"cc0|creative commons zero", False),
 )
-_BETWEEN = r"[^a-z0-9.]+|\.(?![0-9])|(?<![0-9])\."
+#: Opening words that stand for a licence where its text is cut short.
+OPENINGS = (
+    ("MIT", "permission is hereby granted free of charge to any person obtaining a copy of this software"),
+    ("BSD-3-Clause", "redistribution and use in source and binary forms with or without modification are permitted"),
+)
+#: A notice's words before the name, or the start of the text for a title.
+_LEAD = (r"(?:^|(?: under| licen[cs]ed?| licensing| terms| identifier| subject to| dedicated| covered by)(?: [^ ]+){0,8}?)"
+         r" (?:the )?")
+#: What every licence text holds, and what every notice holds; other pages are not taken apart.
+_TEXT_HAS = r"(?i)licen[cs]|permission|redistribut|public domain"
+_NOTICE_HAS = (r"(?i)licen[cs]|permission|redistribut|gpl|gnu|gfdl|mpl|bsd|apache|cc0|\bcc\W+by|creative\W+commons|"
+               r"\b(?:mit|isc)\b")
+_ANY_NAME = " (?:" + "|".join([pattern for _, pattern, _ in NAMES] + [words for _, words in OPENINGS]) + ")"
 #: Files whose notice holds for their directory: licence files and directory pages.
 _DIRECTORY_FILE = r"(?i)/((un)?licen[cs]e|copying|notice|index)?(\.[a-z]+)?$"
+_BETWEEN = r"[^a-z0-9.]+|\.(?![0-9])|(?<![0-9])\."
 
 
 def terms(text: Column) -> Column:
@@ -36,62 +68,61 @@ def terms(text: Column) -> Column:
     return F.filter(F.split(F.lower(text), _BETWEEN), lambda x: x != "")
 
 
-def _anchors(weights: list[dict[str, float]], least: float) -> set[str]:
-    """Terms of which a line needs one to reach a cosine of ``least`` with any template.
+def license_texts() -> dict[str, str]:
+    """The texts of common licences. The AGPL is the GPL with one more section."""
+    folder = files("marquee.llm") / "license_texts"
+    texts = {x.name.removesuffix(".txt"): x.read_text("utf-8") for x in folder.iterdir() if x.name.endswith(".txt")}
+    texts["AGPL-3.0"] = texts["GPL-3.0"] + texts["AGPL-3.0"]
+    return dict(sorted(texts.items()))
 
-    A template's lightest terms whose joint length stays under ``least`` of the whole can't
-    reach it alone.
-    """
-    found = set()
-    for vector in weights:
-        room = least ** 2 * sum(w * w for w in vector.values())
-        for term, weight in sorted(vector.items(), key=lambda x: (x[1], x[0])):
-            room -= weight * weight
-            if room <= 0:
-                found.add(term)
-    return found
+
+def _triples(rows: DataFrame, key: str) -> DataFrame:
+    """Different runs of three words of each row's ``words``, as numbers."""
+    size = F.size("words")
+    runs = F.transform(F.slice(F.arrays_zip("words", F.slice("words", F.lit(2), size), F.slice("words", F.lit(3), size)),
+                               F.lit(1), F.greatest(size - 2, F.lit(0))), lambda run: F.xxhash64(run))
+    return rows.select(key, F.explode(F.array_distinct(runs)).alias("run"))
+
+
+def _named(said: Column) -> Column:
+    """The first licence of ``NAMES`` that a notice in the words ``said`` names."""
+    found = []
+    for name, pattern, versioned in NAMES:
+        if not versioned:
+            found.append(F.when(said.rlike(f"{_LEAD}(?:{pattern})"), F.lit(name)))
+            continue
+        notice = rf"{_LEAD}(?:version {_VERSION} (?:[^ ]+ ){{0,6}}?of the )?(?:{pattern})(?:{_TO_VERSION})?"
+        version = F.concat(F.regexp_extract(said, notice, 1), F.regexp_extract(said, notice, 2))
+        full = F.when(version == "", "").when(F.length(version) == 1, F.concat(F.lit("-"), version, F.lit(".0"))).otherwise(
+            F.concat(F.lit("-"), F.substring(version, 1, 3)))
+        found.append(F.when(said.rlike(notice), F.concat(F.lit(name), full)))
+    return F.coalesce(*found, *(F.when(F.contains(said, F.lit(words)), F.lit(name)) for name, words in OPENINGS))
 
 
-def stated_licenses(pages: DataFrame, templates: tuple[tuple[str, str], ...] = TEMPLATES,
-                    least: float = 0.6) -> DataFrame:
-    """The best-matching licence of each row of ``id, text`` that states one.
+def stated_licenses(pages: DataFrame, least: float = 0.6) -> DataFrame:
+    """The licence of each row of ``id, text`` that states one.
 
-    Returns ``id, license, similarity``. Markup in angle brackets parts lines.
+    Returns ``id, license, similarity``: the share of the licence's text that the row holds, if
+    ``least`` or more, else 1 for a notice. Markup in angle brackets parts words. A licence
+    named without its version comes without one.
     """
     spark = pages.sparkSession
-    words = [r["t"] for r in spark.createDataFrame(list(templates), "license string, text string")
-             .coalesce(1).select(terms(F.col("text")).alias("t")).collect()]
-    counts = Counter(w for ws in words for w in set(ws))
-    idf = {w: 1 + math.log((1 + len(words)) / (1 + n)) for w, n in counts.items()}
-    unknown = 1 + math.log(1 + len(words))
-    vectors = [{w: n * idf[w] for w, n in Counter(ws).items()} for ws in words]
-    rows = [(k, name, w, x / math.sqrt(sum(y * y for y in v.values())), idf[w])
-            for k, ((name, _), v) in enumerate(zip(templates, vectors)) for w, x in v.items()]
-    known = spark.createDataFrame(rows, "template int, license string, term string, weight double, idf double")
-    anchor = F.array(*(F.lit(w) for w in sorted(_anchors(vectors, least))))
-
-    lines = pages.select("id", F.posexplode(F.array_distinct(F.split("text", r"\s*(?:<[^>]*+>|\n)\s*"))).alias("line", "text"))
-    vocabulary = F.array(*(F.lit(w) for w in idf))
-    idf_of = F.create_map(*(F.lit(x) for pair in idf.items() for x in pair))
-
-    def may_match(ws: Column) -> Column:
-        # Terms that no template has lengthen a line's vector and so bound its cosine.
-        shared = F.aggregate(F.array_intersect(ws, vocabulary), F.lit(0.0), lambda total, w: total + F.pow(
-            F.size(F.filter(ws, lambda x: x == w)) * idf_of[w], F.lit(2.0)))
-        others = F.size(F.array_except(ws, vocabulary)) * unknown ** 2
-        return F.arrays_overlap(ws, anchor) & (shared >= (least ** 2 - 1e-9) * (shared + others))
-
-    tokens = (lines.select("id", "line", F.explode(F.filter(F.array(terms(F.col("text"))), may_match)).alias("terms"))
-              .select("id", "line", F.explode("terms").alias("term"))
-              .groupBy("id", "line", "term").agg(F.count("*").alias("n")))
-    weights = known.select("term", "idf").distinct()
-    weighed = tokens.join(weights, "term", "left").withColumn("w", F.col("n") * F.coalesce("idf", F.lit(unknown)))
-    length = F.sqrt(F.sum(F.col("w") * F.col("w")).over(Window.partitionBy("id", "line")))
-    scored = (weighed.withColumn("length", length).drop("idf").join(known.drop("idf"), "term")
-              .groupBy("id", "line", "template", "license")
-              .agg((F.sum(F.col("w") * F.col("weight")) / F.first("length")).alias("similarity")))
-    return (scored.where(F.col("similarity") >= least).groupBy("id")
-            .agg(F.max(F.struct("similarity", F.negate("template").alias("order"), "license")).alias("best"))
+    words = terms(F.regexp_replace("text", r"<[^>]*+>", " ")).alias("words")
+    known = _triples(spark.createDataFrame(list(license_texts().items()), "license string, text string")
+                     .select("license", terms(F.col("text")).alias("words")), "license")
+    sizes = known.groupBy("license").agg(F.count("*").alias("size"))
+    # The licence texts are a fixed set of a few ten thousand runs.
+    held = (_triples(pages.where(F.col("text").rlike(_TEXT_HAS)).select("id", words), "id").join(F.broadcast(known), "run").distinct()
+            .groupBy("id", "license").agg(F.count("*").alias("held")).join(F.broadcast(sizes), "license")
+            .withColumn("similarity", F.col("held") / F.col("size")).where(F.col("similarity") >= least)
+            .select("id", "license", "similarity", "held"))
+    said = (pages.where(F.col("text").rlike(_NOTICE_HAS)).select("id", words)
+            .select("id", F.explode(F.array(F.concat(F.lit(" "), F.array_join("words", " ")))).alias("said"))
+            .where(F.col("said").rlike(_ANY_NAME)))
+    notices = (said.select("id", _named(F.col("said")).alias("license"))
+               .where("license is not null").select("id", "license", F.lit(1.0).alias("similarity"), F.lit(0).alias("held")))
+    return (held.unionByName(notices).groupBy("id")
+            .agg(F.max(F.struct("held", "similarity", "license")).alias("best"))
             .select("id", "best.license", "best.similarity"))
 
 
@@ -104,10 +135,10 @@ def licenses(pages: DataFrame, least: float = 0.6, id_col: str = "page_id", path
              text_col: str = "html") -> DataFrame:
     """The licence that covers each row of ``pages``.
 
-    Returns the id, ``license``, ``similarity`` to its template, ``basis`` (``stated`` or
+    Returns the id, ``license``, ``similarity`` to its text, ``basis`` (``stated`` or
     ``inherited``) and ``license_path`` (the directory it comes from, if inherited); all
-    but the id are NULL where no licence is found. Of several notices, the most similar one counts, then the
-    earlier template. Rows that share an id share their notices. NULL texts state nothing
+    but the id are NULL where no licence is found. Of several licences, the one with most text on the page
+    counts, then the first of ``NAMES``. Rows that share an id share their notices. NULL texts state nothing
     and NULL paths inherit nothing.
     """
     rows = pages.select(F.col(id_col).alias("id"), page_path(F.col(path_col)).alias("path"),

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from marquee.llm import nearest_neighbours as near
 from marquee.llm import warc
-from marquee.llm.licenses import licenses
+from marquee.llm.licenses import license_texts, licenses
 from marquee.llm.mixing import mix_sources, source_targets
 from marquee.llm.quality_rules import quality_scores
 from marquee.workspace import new_folder
@@ -112,3 +112,26 @@ def test_licenses_stated_and_inherited(spark):
                    4: ("GPL-3.0", "inherited", "h/a/b"), 5: (None, None, None), 6: ("GPL-3.0", "stated", None),
                    7: (None, None, None), 8: ("MIT", "inherited", "h/a")}
     assert licenses(rows.limit(0)).count() == 0
+
+
+def test_licenses_in_other_wordings(spark):
+    # made-up notices around the names of real licences
+    gpl = ("This program is free software: you can redistribute it and/or modify\nit under the terms of the GNU {}General "
+           "Public License as published by\nthe Free Software Foundation, either version {} of the License, or\nany later version.")
+    texts = license_texts()
+    want = [
+        ("All content on this page is licensed under CC BY 4.0 unless otherwise noted.", "CC-BY-4.0"),
+        ("Copyright (c) 2020 Jane Doe. Released under the MIT License.", "MIT"),
+        ("GNU GENERAL PUBLIC LICENSE", "GPL"), ("GNU GENERAL PUBLIC LICENSE\n  Version 2, June 1991", "GPL-2.0"),
+        (gpl.format("", 3), "GPL-3.0"), (gpl.format("Affero ", 3), "AGPL-3.0"), (gpl.format("Lesser ", 2.1), "LGPL-2.1"),
+        ("You may use it under version 2 of the GNU General Public License.", "GPL-2.0"),
+        ("# SPDX-License-Identifier: LGPL-3.0-or-later", "LGPL-3.0"), ("SPDX-License-Identifier: BSD-2-Clause", "BSD-2-Clause"),
+        ("<p>Text is available under the <a href='x'>Creative Commons Attribution-ShareAlike 4.0</a> licence", "CC-BY-SA-4.0"),
+        ('Licensed under the Apache License, Version 2.0 (the "License");\nyou may not use this file', "Apache-2.0"),
+        ("This book compares the GNU project with others, and MIT with Stanford.", None),
+        ("She worked under the terms of a fishing license.", None),
+        *((f"Copyright (c) 2021 Jane Doe\n\n{text}", name) for name, text in texts.items()),
+    ]
+    rows = spark.createDataFrame([(i, f"h/{i}/x", text) for i, (text, _) in enumerate(want)], "page_id long, url string, html string")
+    got = {r.page_id: r.license for r in licenses(rows).collect()}
+    assert [(text[:90], got[i]) for i, (text, _) in enumerate(want)] == [(text[:90], name) for text, name in want]
