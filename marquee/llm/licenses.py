@@ -58,8 +58,9 @@ _TEXT_HAS = r"(?i)licen[cs]|permission|redistribut|public domain"
 _NOTICE_HAS = (r"(?i)licen[cs]|permission|redistribut|gpl|gnu|gfdl|mpl|bsd|apache|cc0|\bcc\W+by|creative\W+commons|"
                r"\b(?:mit|isc)\b")
 _ANY_NAME = " (?:" + "|".join([pattern for _, pattern, _ in NAMES] + [words for _, words in OPENINGS]) + ")"
-#: Files whose notice holds for their directory: licence files and directory pages.
-_DIRECTORY_FILE = r"(?i)/((un)?licen[cs]e|copying|notice|index)?(\.[a-z]+)?$"
+#: Files whose notice holds for their directory: licence files, directory pages, and the files of a
+#: LICENSES directory for the one above it.
+_DIRECTORY_FILE = r"(?i)/((un)?licen[cs]e[^/]*|copying[^/]*|notice[^/]*|licen[cs]es/[^/]+|(index)?(\.[a-z]+)?)$"
 _BETWEEN = r"[^a-z0-9.]+|\.(?![0-9])|(?<![0-9])\."
 
 
@@ -151,7 +152,7 @@ def licenses(pages: DataFrame, least: float = 0.6, id_col: str = "page_id", path
         "id", "path", F.explode(depths).alias("depth"), steps.alias("steps")).select(
         "id", "path", "depth", F.array_join(F.slice("steps", F.lit(1), F.col("depth")), "/").alias("directory"))
     holders = (known.where(F.col("license").isNotNull() & F.col("path").rlike(_DIRECTORY_FILE))
-               .groupBy(F.regexp_replace("path", r"/[^/]*$", "").alias("directory"))
+               .groupBy(F.regexp_replace("path", r"(/(?i:licen[cs]es))?/[^/]*$", "").alias("directory"))
                .agg(F.max(F.struct("similarity", "license")).alias("best")))
     inherited = (above.join(holders, "directory").groupBy("id", "path")
                  .agg(F.max(F.struct("depth", "directory", "best")).alias("near"))

@@ -135,3 +135,14 @@ def test_licenses_in_other_wordings(spark):
     rows = spark.createDataFrame([(i, f"h/{i}/x", text) for i, (text, _) in enumerate(want)], "page_id long, url string, html string")
     got = {r.page_id: r.license for r in licenses(rows).collect()}
     assert [(text[:90], got[i]) for i, (text, _) in enumerate(want)] == [(text[:90], name) for text, name in want]
+
+
+def test_licenses_inherited_from_files_of_any_usual_name(spark):
+    names = ["LICENSE-MIT", "LICENSE-2.0.txt", "licence.en.html", "COPYING.LESSER", "NOTICE_1", "LICENSES/MIT.txt", "UNLICENSE", "index.html"]
+    mit = "Released under the MIT License."
+    pages = [(10 * i, f"h/{i}/{name}", mit) for i, name in enumerate(names)]
+    pages += [(10 * i + 1, f"h/{i}/src/x.py", "") for i in range(len(names))]
+    pages += [(1001, "h/other/about.html", mit), (1002, "h/other/x.py", "")]
+    rows = spark.createDataFrame(pages, "page_id long, url string, html string")
+    got = {r.page_id: (r.license, r.license_path) for r in licenses(rows).collect() if r.basis != "stated"}
+    assert got == {10 * i + 1: ("MIT", f"h/{i}") for i in range(len(names))} | {1002: (None, None)}
