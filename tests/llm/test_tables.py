@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import time
 
 import numpy as np
 import pytest
@@ -130,6 +131,10 @@ def test_licenses_in_other_wordings(spark):
         ('Licensed under the Apache License, Version 2.0 (the "License");\nyou may not use this file', "Apache-2.0"),
         ("This book compares the GNU project with others, and MIT with Stanford.", None),
         ("She worked under the terms of a fishing license.", None),
+        ("This library is not licensed under the GPL.", None), ("We never release code under the MIT License.", None),
+        ("Made available under the Eclipse Public License v2.0", "EPL-2.0"), ("Licensed under the EUPL-1.2-or-later", "EUPL-1.2"),
+        ("subject to the Common Development and Distribution License (CDDL), Version 1.0", "CDDL-1.0"), ("License: WTFPL", "WTFPL"),
+        ("Das Programm läuft mit jeder Version. Driver's license required.", None), ("You may not copy it. Licensed under the MIT license.", "MIT"),
         *((f"Copyright (c) 2021 Jane Doe\n\n{text}", name) for name, text in texts.items()),
     ]
     rows = spark.createDataFrame([(i, f"h/{i}/x", text) for i, (text, _) in enumerate(want)], "page_id long, url string, html string")
@@ -137,6 +142,23 @@ def test_licenses_in_other_wordings(spark):
     assert [(text[:90], got[i]) for i, (text, _) in enumerate(want)] == [(text[:90], name) for text, name in want]
 
 
+def test_several_licenses_at_once(spark):
+    texts = ["SPDX-License-Identifier: MIT OR Apache-2.0", "Dual licensed under the BSD license and the GPLv2.",
+             "<p>Code: MIT License</p><p>Text: CC BY-SA 4.0</p>", "GNU General Public License. You may use version 3 of the GNU General Public License."]
+    rows = spark.createDataFrame([(i, f"h/{i}/x", text) for i, text in enumerate(texts)], "page_id long, url string, html string")
+    got = [{r.license, *r.others} for r in licenses(rows).orderBy("page_id").collect()]
+    assert got == [{"MIT", "Apache-2.0"}, {"BSD", "GPL-2.0"}, {"MIT", "CC-BY-SA-4.0"}, {"GPL-3.0"}]
+
+
+def test_license_scan_takes_linear_time(spark):
+    # made-up comparisons that look like tags never closed
+    rows = spark.createDataFrame([(1, "h/x", "a < b " * 60_000 + "MIT License"), (2, "h/y", "license " * 50_000), (3, "h/z", "<p" * 100_000 + " license")],
+                                 "page_id long, url string, html string")
+    start = time.time()
+    assert {r.page_id: r.license for r in licenses(rows).collect()} == {1: "MIT", 2: None, 3: None}
+    assert time.time() - start < 60
+
+
 def test_licenses_inherited_from_files_of_any_usual_name(spark):
     names = ["LICENSE-MIT", "LICENSE-2.0.txt", "licence.en.html", "COPYING.LESSER", "NOTICE_1", "LICENSES/MIT.txt", "UNLICENSE", "index.html"]
     mit = "Released under the MIT License."
