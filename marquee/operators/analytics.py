@@ -77,12 +77,12 @@ def gender_distribution(cleaned: DataFrame, config: PeopleConfig = PEOPLE,
 
 def ranking_order(df: DataFrame, config: PeopleConfig = PEOPLE, exclude: tuple[str, ...] = ()):
     """Score descending (NULL last, NaN first), name, original name (NULL first), then
-    the remaining columns as tie-breakers so the cut is deterministic."""
+    the remaining columns as tie-breakers so the cut is deterministic (maps have no order)."""
     head = [F.col(config.score).desc_nulls_last(),
             F.col(config.name).asc_nulls_first(),
             F.col(config.original_name).asc_nulls_first()]
     used = {config.score, config.name, config.original_name, *exclude}
-    tail = [F.col(c).asc_nulls_first() for c in df.columns if c not in used]
+    tail = [F.col(c).asc_nulls_first() for c, kind in df.dtypes if c not in used and not kind.startswith("map")]
     return head + tail
 
 

@@ -42,20 +42,19 @@ def schema_check(outline: DataFrame, config: PeopleConfig = PEOPLE) -> DataFrame
                           missing.alias("missing"), _status(missing == "").alias("status"))
 
 
-def load_profile(outline: DataFrame, engine_version: str) -> DataFrame:
-    """Loaded records per file, the header's column names in order, and the engine release."""
-    return outline.select("file_id", F.col("data_records").alias("row_count"),
-                          F.col("header").alias("columns"),
-                          F.lit(engine_version).alias("engine_version"))
+def load_counts(loaded: DataFrame) -> DataFrame:
+    """Per file of a load (``csv_text.load_texts``): ``header``, the validated ``data_records``
+    and ``loaded_rows``, counted over the loaded records."""
+    return loaded.groupBy("file_id").agg(
+        F.max("header").alias("header"), F.max("data_records").alias("data_records"),
+        F.count_if(F.col("record_no") > 0).alias("loaded_rows"))
 
 
-def loaded_counts(files: DataFrame, admit=None) -> DataFrame:
-    """Records loaded per file (files passing ``admit``), counted over the parsed rows.
-
-    Files with no record get no row here.
-    """
-    rows = csv_text.header_and_rows(files, admit=admit)
-    return rows.groupBy("file_id").agg(F.count(F.lit(1)).cast("bigint").alias("loaded_rows"))
+def load_profile(counts: DataFrame, engine_version: str) -> DataFrame:
+    """Loaded records per file, the header's column names in order, and the engine release."""
+    return counts.select("file_id", F.col("loaded_rows").alias("row_count"),
+                         F.col("header").alias("columns"),
+                         F.lit(engine_version).alias("engine_version"))
 
 
 def passes_row_gate(min_rows: int):
@@ -68,14 +67,12 @@ def passes_gates(min_rows: int, required: tuple[str, ...]):
     return lambda header, n: (n > min_rows) & (missing_columns(header, required) == "")
 
 
-def load_reconcile(gate: DataFrame, loaded: DataFrame) -> DataFrame:
+def load_reconcile(counts: DataFrame, min_rows: int = PEOPLE.min_rows) -> DataFrame:
     """Validation passed and the loaded count equals the validated count."""
-    joined = (gate.join(loaded, "file_id", "left")
-              .withColumn("loaded_rows", F.coalesce("loaded_rows", F.lit(0)).cast("bigint")))
-    ok = (F.col("status") == OK) & (F.col("loaded_rows") == F.col("row_count"))
-    return joined.select("file_id", F.col("row_count").alias("validated_rows"),
-                         F.col("status").alias("validation"), "loaded_rows",
-                         _status(F.coalesce(ok, F.lit(False))).alias("status"))
+    validated = F.col("data_records")
+    passed = validated > min_rows
+    return counts.select("file_id", validated.alias("validated_rows"), _status(passed).alias("validation"),
+                         "loaded_rows", _status(passed & (F.col("loaded_rows") == validated)).alias("status"))
 
 
 def report_reconcile(cleaned_rows: int | None, stats: DataFrame) -> DataFrame:
@@ -172,20 +169,16 @@ def run_schema_check(spark: SparkSession, root: str) -> DataFrame:
     return schema_check(_outline(spark, root))
 
 
+def _load_counts(spark: SparkSession, root: str) -> DataFrame:
+    return load_counts(csv_text.load_texts(tables.export_files(spark, root), PEOPLE.required_columns))
+
+
 def run_load_profile(spark: SparkSession, root: str) -> DataFrame:
-    files = tables.export_files(spark, root)
-    outline = csv_text.file_outline(files).drop("data_records")
-    counted = loaded_counts(files)
-    return (outline.join(counted, "file_id", "left")
-            .select("file_id", F.coalesce("loaded_rows", F.lit(0)).cast("bigint")
-                    .alias("row_count"),
-                    F.col("header").alias("columns"),
-                    F.lit(spark.version).alias("engine_version")))
+    return load_profile(_load_counts(spark, root), spark.version)
 
 
 def run_load_reconcile(spark: SparkSession, root: str) -> DataFrame:
-    files = tables.export_files(spark, root)
-    return load_reconcile(source_row_gate(csv_text.file_outline(files)), loaded_counts(files))
+    return load_reconcile(_load_counts(spark, root))
 
 
 def _report_total(spark: SparkSession, root: str) -> DataFrame:

@@ -23,6 +23,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from marquee.operators.joins import broadcast_if_small, materialize
+
 # A quote opens a quoted section only at the start of a field; further on it is an ordinary
 # character. Possessive quantifiers keep the match linear and free of deep recursion.
 QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
@@ -67,6 +69,16 @@ def fields(record: Column) -> Column:
     return F.transform(found, unquote)
 
 
+def _split(files: DataFrame, text_col: str, keep: tuple[str, ...]) -> DataFrame:
+    """``keep`` columns, ``header`` (array) and ``_data`` (array of record texts) of each file."""
+    with_records = files.select(*keep, records(F.col(text_col)).alias("_records"))
+    return with_records.select(
+        *keep,
+        F.coalesce(fields(F.try_element_at("_records", F.lit(1))),
+                   F.array().cast("array<string>")).alias("header"),
+        F.slice("_records", 2, F.greatest(F.size("_records") - 1, F.lit(0))).alias("_data"))
+
+
 def header_and_rows(files: DataFrame, text_col: str = "body",
                     keep: tuple[str, ...] = ("file_id",),
                     admit=None) -> DataFrame:
@@ -77,15 +89,12 @@ def header_and_rows(files: DataFrame, text_col: str = "body",
     keeps only files that pass it; it is evaluated on each file's own text, so gating
     needs no join against a verdict table and file texts never leave their task.
     """
-    with_records = files.select(*keep, records(F.col(text_col)).alias("_records"))
-    split = with_records.select(
-        *keep,
-        F.coalesce(fields(F.try_element_at("_records", F.lit(1))),
-                   F.array().cast("array<string>")).alias("header"),
-        F.slice("_records", 2, F.greatest(F.size("_records") - 1, F.lit(0))).alias("_data"))
-    if admit is not None:
-        split = split.where(admit(F.col("header"), F.size("_data")))
-    return split.select(*keep, "header", F.posexplode("_data").alias("_pos", "_record")).select(
+    split = _split(files, text_col, keep)
+    # The outer form, and no condition before it: Spark would test either ahead of the parse, and so parse
+    # every text again for the test.
+    data = F.col("_data") if admit is None else F.when(admit(F.col("header"), F.size("_data")), F.col("_data"))
+    split = split.select(*keep, "header", data.alias("_data"))
+    return split.select(*keep, "header", F.posexplode_outer("_data").alias("_pos", "_record")).where("_record is not null").select(
         *keep, "header", (F.col("_pos") + 1).cast("bigint").alias("record_no"),
         fields(F.col("_record")).alias("values"))
 
@@ -121,6 +130,39 @@ def bind(rows: DataFrame, columns: tuple[str, ...], types: dict[str, str] | None
     return rows.select(*out)
 
 
+def extra_fields(header: Column, values: Column, known: tuple[str, ...]) -> Column:
+    """Map of the non-empty fields in columns other than ``known``, whatever their names."""
+    names = F.filter(F.array_except(header, F.array(*map(F.lit, known)).cast("array<string>")), lambda name: name != "")
+    texts = F.transform(names, lambda name: F.nullif(
+        F.try_element_at(values, F.array_position(header, name).cast("int")), F.lit("")))
+    return F.map_filter(F.map_from_arrays(names, texts), lambda _, text: text.isNotNull())
+
+
+def load_texts(files: DataFrame, columns: tuple[str, ...], admit=None, types: dict[str, str] | None = None,
+               text_col: str = "body", keep: tuple[str, ...] = ("file_id",)) -> DataFrame:
+    """Validate and load file texts in one pass over each.
+
+    Each file gives a row with ``record_no`` 0 that holds its ``header`` and ``data_records``,
+    the number of records after it. A file that ``admit`` lets through (as in ``header_and_rows``) is
+    loaded: each record gives a row with its typed ``columns``, bound as in ``bind``, and the map
+    ``extra`` of its other fields.
+    """
+    types = PEOPLE_TYPES if types is None else types
+    data, n = F.col("_data"), F.size("_data").cast("bigint")
+    loaded = data if admit is None else F.when(admit(F.col("header"), n), data).otherwise(F.array().cast("array<string>"))
+    # The count is taken before records become rows, which would else carry the whole array along.
+    counted = _split(files, text_col, keep).select(
+        *keep, "header", n.alias("data_records"), F.concat(F.array(F.lit(None).cast("string")), loaded).alias("_loaded"))
+    rows = counted.select(*keep, "header", "data_records", F.posexplode_outer("_loaded").alias("_pos", "_record"))
+    rows = rows.select(*keep, "header", "data_records", F.col("_pos").cast("bigint").alias("record_no"),
+                       fields(F.col("_record")).alias("values"))
+    is_file = F.col("record_no") == 0
+    extra = extra_fields(F.col("header"), F.col("values"), columns)
+    return bind(rows.withColumns({"extra": F.when(~is_file, extra), "_header": F.when(is_file, F.col("header")),
+                                  "data_records": F.when(is_file, F.col("data_records"))}), columns, types,
+                keep=(*keep, "_header", "data_records", "record_no", "extra")).withColumnRenamed("_header", "header")
+
+
 def parse_people_texts(files: DataFrame, columns: tuple[str, ...],
                        types: dict[str, str] | None = None, text_col: str = "body",
                        keep: tuple[str, ...] = ("file_id",), admit=None) -> DataFrame:
@@ -130,21 +172,52 @@ def parse_people_texts(files: DataFrame, columns: tuple[str, ...],
                 keep=(*keep, "record_no"))
 
 
-def read_csv_texts(spark: SparkSession, path: str) -> DataFrame:
-    """Load CSV files from storage as ``(file_path, body)`` rows, one per file.
-
-    A missing path raises ``FileNotFoundError``.
-    """
+def _existing(path: str, read) -> DataFrame:
+    """What ``read`` returns; a missing ``path`` raises ``FileNotFoundError``."""
     try:
-        df = spark.read.text(path, wholetext=True)
+        df = read()
         df.schema  # resolves the path now
     except AnalysisException as err:
         if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
             raise FileNotFoundError(path) from err
         raise
+    return df
+
+
+def read_csv_texts(spark: SparkSession, path: str) -> DataFrame:
+    """Load CSV files from storage as ``(file_path, body)`` rows, one per file.
+
+    A missing path raises ``FileNotFoundError``.
+    """
+    df = _existing(path, lambda: spark.read.text(path, wholetext=True))
     return df.select(F.input_file_name().alias("file_path"), F.col("value").alias("body"))
 
 
+def load_csv_files(spark: SparkSession, path: str, columns: tuple[str, ...], admit=None,
+                   types: dict[str, str] | None = None) -> DataFrame:
+    """``load_texts`` for CSV files in storage, each of any size and with a header of its own.
+
+    Many tasks share a large file, so no field may hold a line break. Lines are counted first, and only
+    files that ``admit`` lets through are read again and parsed. Adds ``file_path``;
+    ``record_no`` grows along a file but has gaps. A missing path raises ``FileNotFoundError``.
+    """
+    found = _existing(path, lambda: spark.read.text(path))
+    lines = (found.select("_metadata.file_path", (F.col("_metadata.file_block_start") == 0).alias("_first_block"),
+                          (F.monotonically_increasing_id() + 1).alias("_at"), F.regexp_replace("value", "^" + BYTE_ORDER_MARK, "").alias("_record"))
+             .where(~F.col("_record").rlike(BLANK_PATTERN)))
+    counts = materialize(lines.groupBy(F.col("file_path").alias("_path")).agg(
+        F.min(F.when(F.col("_first_block"), F.col("_at"))).alias("_top"), (F.count("*") - 1).alias("data_records")))
+    tops = materialize(lines.join(broadcast_if_small(counts), F.expr("_path = file_path and _top = _at")).select(
+        "file_path", "_top", "data_records", fields(F.col("_record")).alias("header")))
+    admitted = tops if admit is None else tops.where(admit(F.col("header"), F.col("data_records")))
+    rows = lines.join(broadcast_if_small(admitted), "file_path").where("_at != _top").select(
+        "file_path", "header", F.col("_at").alias("record_no"), fields(F.col("_record")).alias("values"))
+    rows = rows.withColumn("extra", extra_fields(F.col("header"), F.col("values"), columns))
+    loaded = bind(rows, columns, PEOPLE_TYPES if types is None else types, keep=("file_path", "record_no", "extra"))
+    return tops.select("file_path", "header", "data_records", F.lit(0).cast("bigint").alias("record_no")).unionByName(
+        loaded, allowMissingColumns=True)
+
+
 def read_csv_splittable(spark: SparkSession, path: str, columns: tuple[str, ...] | None = None,
                         types: dict[str, str] | None = None,
                         multi_line: bool = False) -> DataFrame:
@@ -156,14 +229,9 @@ def read_csv_splittable(spark: SparkSession, path: str, columns: tuple[str, ...]
     cost of reading each file in one task.
     """
     types = PEOPLE_TYPES if types is None else types
-    try:
-        raw = (spark.read.option("header", True).option("escape", '"')
-               .option("multiLine", multi_line).option("inferSchema", False).csv(path))
-        present = set(raw.columns)
-    except AnalysisException as err:
-        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
-            raise FileNotFoundError(path) from err
-        raise
+    raw = _existing(path, lambda: spark.read.option("header", True).option("escape", '"')
+                    .option("multiLine", multi_line).option("inferSchema", False).csv(path))
+    present = set(raw.columns)
     out = []
     for name in raw.columns if columns is None else columns:
         value = F.nullif(F.col(f"`{name}`"), F.lit("")) if name in present else F.lit(None).cast(T.StringType())

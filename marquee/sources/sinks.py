@@ -49,21 +49,22 @@ def write_parquet_observed(df: DataFrame, path: str, metrics: dict[str, Column],
 
 
 def write_partitioned_copy(df: DataFrame, path: str, column: str,
-                           extra_keys: tuple[str, ...] = (), files: int | None = None) -> int:
+                           extra_keys: tuple[str, ...] = (), files: int | None = None,
+                           dynamic: bool = False) -> int:
     """Write one folder per value of ``column`` (under ``extra_keys`` folders).
 
     By default rows are rebalanced on the partition keys: adaptive execution then
     splits a value holding most rows into several tasks and files, and packs small
     values together, instead of round-robin spreading every value over every task.
     ``files`` asks for a fixed number of write tasks instead. The whole copy is
-    replaced, so values absent from ``df`` disappear.
+    replaced, so values absent from ``df`` disappear; with ``dynamic`` only the folders of ``df`` are.
     """
     keys = (*extra_keys, column)
     if files is None:
         spread = df.hint("rebalance", *keys)
     else:
         spread = df.repartition(files)
-    return write_parquet_counted(spread, path, partition_by=keys)
+    return write_parquet_counted(spread, path, partition_by=keys, dynamic=dynamic)
 
 
 def read_partition(spark: SparkSession, path: str, schema: T.StructType, column: str,
@@ -77,21 +78,18 @@ def read_partition(spark: SparkSession, path: str, schema: T.StructType, column:
     return spark.read.schema(schema).parquet(path).where(F.col(column) == F.lit(value))
 
 
-def write_text_lines(lines: DataFrame, path: str, order: str = "line_no",
-                     partition_by: tuple[str, ...] = ()) -> None:
+def write_text_lines(lines: DataFrame, path: str, order: tuple[str, ...] = ("line_no",),
+                     partition_by: tuple[str, ...] = (), dynamic: bool = False) -> None:
     """Write ordered text lines as UTF-8, one file per report.
 
     A single report goes to one task so its file is in line order; with
-    ``partition_by`` each run's lines go to their own folder, sorted within it.
+    ``partition_by`` each run's lines go to their own folder, sorted within it, and with
+    ``dynamic`` only the folders of the runs in ``lines`` are replaced.
     """
-    if partition_by:
-        staged = (lines.repartition(*partition_by)
-                  .sortWithinPartitions(*partition_by, order)
-                  .select(*partition_by, "line"))
-        staged.write.mode("overwrite").partitionBy(*partition_by).text(path)
-    else:
-        lines.repartition(1).sortWithinPartitions(order).select("line") \
-             .write.mode("overwrite").text(path)
+    staged = lines.repartition(*partition_by) if partition_by else lines.repartition(1)
+    writer = (staged.sortWithinPartitions(*partition_by, *order).select(*partition_by, "line").write.mode("overwrite")
+              .option("partitionOverwriteMode", "dynamic" if dynamic else "static"))
+    (writer.partitionBy(*partition_by) if partition_by else writer).text(path)
 
 
 def text_files(spark: SparkSession, path: str) -> DataFrame:

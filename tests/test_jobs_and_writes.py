@@ -6,16 +6,16 @@ import dataclasses
 import datetime as dt
 import glob
 import math
-import os
 
 import pytest
 from pyspark.sql import functions as F
 
 from marquee.config import PEOPLE
+from marquee.operators import quality
 from marquee.operators.cleaning import clean_people
 from marquee.operators.deliveries import duplicate_file_deliveries
 from marquee.plans import daily_job, file_jobs, incremental
-from marquee.sources import sinks
+from marquee.sources import csv_text, sinks
 from marquee.workspace import new_folder
 from tests.conftest import scale_dir
 from tests.python_csv import py_people, py_records
@@ -113,6 +113,10 @@ def _made_up_files(spark):
     return spark.createDataFrame(files, FILES_SCHEMA)
 
 
+def _file_ids(spark, path):
+    return {r.file_id for r in spark.read.parquet(path).select("file_id").distinct().collect()}
+
+
 def test_full_job_on_made_up_files(spark):
     files = _made_up_files(spark)
     config = dataclasses.replace(PEOPLE, min_rows=100)
@@ -127,11 +131,10 @@ def test_full_job_on_made_up_files(spark):
         assert got[fid].avg_popularity == pytest.approx(sum(r[6] for r in kept) / len(kept))
         assert got[fid].outcome == "notify_success"
         assert got[fid].message == "Pipeline finished successfully: 150 rows processed"
-    written = {int(os.path.basename(p).split("=")[1])
-               for p in glob.glob(out_root.replace("file:", "") + "/cleaned/file_id=*")}
-    assert written == {1, 4}
-    reports = glob.glob(out_root + "/final_report/file_id=1/*.txt")
-    assert len(reports) == 1
+    assert _file_ids(spark, f"{out_root}/cleaned") == {1, 4}
+    # the reports of a date's deliveries follow one another in one file
+    reports = glob.glob(out_root + "/final_report/export_date=2026-01-01/*.txt")
+    assert len(reports) == 1 and open(reports[0], encoding="utf-8").read().count(PEOPLE.labels.title) == 2
 
 
 def test_ingest_job_on_made_up_files(spark):
@@ -141,9 +144,25 @@ def test_ingest_job_on_made_up_files(spark):
            file_jobs.ingest_people_job(spark, files, new_folder(spark, "t-ingest"), config).collect()}
     assert got[1].outcome == "written" and got[1].cleaned_rows == 150
     assert got[1].validated_rows == got[1].loaded_rows == 150
-    assert got[2].outcome == "failed_row_gate" and got[2].loaded_rows == 20
+    assert got[2].outcome == "failed_row_gate" and got[2].loaded_rows is None
     assert got[2].cleaned_rows is None
-    assert got[3].outcome == "failed_load"
+    assert got[3].outcome == "failed_load" and got[3].loaded_rows == 150
+
+
+def test_ingest_writes_no_file_whose_load_lost_a_record(spark):
+    config = dataclasses.replace(PEOPLE, min_rows=100)
+    loaded = file_jobs.load_exports(_made_up_files(spark), quality.passes_row_gate(100), config)
+    assert loaded.where("file_id = 2 and record_no > 0").isEmpty()  # stopped by the row gate, so never loaded
+    out = new_folder(spark, "t-lost")
+    got = {r.file_id: r for r in file_jobs.ingest_loaded(loaded.where("file_id != 1 or record_no != 7"), out, config).collect()}
+    assert (got[1].outcome, got[1].validated_rows, got[1].loaded_rows, got[1].cleaned_rows) == ("count_mismatch", 150, 149, None)
+    assert got[4].outcome == "written" and _file_ids(spark, f"{out}/taskflow/cleaned") == {4}
+
+
+def test_each_text_is_parsed_once(spark):
+    files, admit = _made_up_files(spark), quality.passes_row_gate(100)
+    for rows in (csv_text.load_texts(files, PEOPLE.required_columns, admit), csv_text.parse_people_texts(files, PEOPLE.required_columns, admit=admit)):
+        assert rows._jdf.queryExecution().optimizedPlan().toString().count("regexp_replace(body") == 1
 
 
 def test_incremental_ingest_resumes_without_duplicates(spark):
@@ -225,10 +244,8 @@ def test_full_job_rerun_replaces_outputs(spark):
     out_root = new_folder(spark, "t-full-rerun")
     file_jobs.full_people_report_job(spark, files, out_root, config)
     file_jobs.full_people_report_job(spark, files.where(F.col("file_id") != 4), out_root, config)
-    written = {int(os.path.basename(p).split("=")[1])
-               for p in glob.glob(out_root + "/cleaned/file_id=*")}
-    assert written == {1}
+    assert _file_ids(spark, f"{out_root}/cleaned") == {1}
     for name in ("dept_stats", "gender_distribution", "top3_by_dept"):
-        assert {r.file_id for r in spark.read.parquet(f"{out_root}/reports/{name}")
-                .select("file_id").distinct().collect()} == {1}
-    assert not glob.glob(out_root + "/final_report/file_id=4")
+        assert _file_ids(spark, f"{out_root}/reports/{name}") == {1}
+    text = "".join(open(p, encoding="utf-8").read() for p in glob.glob(out_root + "/final_report/*/*.txt"))
+    assert text.count(PEOPLE.labels.title) == 1
