@@ -11,9 +11,9 @@ losing or repeating rows.
 * Department statistics and hourly windows read that cleaned table as their stream. A
   trigger takes all files that have arrived: a cap would move the watermark between the
   files of one arrival.
-* Results that are upserted (department statistics, hourly windows, current records)
-  are merged per micro-batch with ``foreachBatch`` into versioned Parquet tables; a
-  micro-batch already merged (same batch id, replayed after a restart) is skipped.
+* Running results (department statistics, hourly windows, current records) are streaming
+  aggregates, so Spark keeps their state. What a micro-batch changes is upserted into the result table,
+  rewriting only the partitions it touches. Upserting a repeated micro-batch again changes nothing.
 """
 
 from __future__ import annotations
@@ -25,9 +25,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from marquee.config import PEOPLE, PeopleConfig
+from marquee.operators.analytics import dept_stats
 from marquee.operators.cleaning import clean_people
-from marquee.operators.feed import RECORD_KEY, SNAPSHOT_COLUMNS, upsert_latest
-from marquee.workspace import path_exists
+from marquee.operators.feed import RECORD_KEY, latest_records
+from marquee.sources import sinks
+from marquee.workspace import new_folder, path_exists
 
 FEED_SCHEMA = ("person_id bigint, name string, gender int, known_for_department string, "
                "original_name string, popularity double, export_date date, "
@@ -41,9 +43,12 @@ def feed_stream(spark: SparkSession, source: str) -> DataFrame:
     return spark.readStream.schema(FEED_SCHEMA).parquet(source)
 
 
-def cleaned_stream(spark: SparkSession, folder: str) -> DataFrame:
+def cleaned_stream(spark: SparkSession, folder: str, files_per_trigger: int | None = None) -> DataFrame:
     """The cleaned table written by ``run_clean_ingest``, read back as a stream."""
-    return spark.readStream.schema(CLEANED_SCHEMA).parquet(f"{folder}/batch-*")
+    reader = spark.readStream.schema(CLEANED_SCHEMA)
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    return reader.parquet(f"{folder}/batch-*")
 
 
 def cleaned_table(spark: SparkSession, folder: str) -> DataFrame:
@@ -119,178 +124,108 @@ def run_clean_ingest(spark: SparkSession, source: str, sink: str, checkpoint: st
     return query
 
 
-class VersionedTable:
-    """A small table replaced by a new Parquet version per micro-batch.
+def upsert(table: str, rows: DataFrame, keys: tuple[str, ...], part: str) -> None:
+    """Put ``rows`` into the Parquet table at ``table`` in place of those with equal ``keys``.
 
-    The version number is the micro-batch id, so replaying a batch after a restart
-    finds its version already written and skips it.
+    Only the partitions (by column ``part``, a function of the keys) that ``rows`` fall into are rewritten.
     """
-
-    def __init__(self, root: str):
-        self.root = root
-
-    def path(self, batch_id: int) -> str:
-        return f"{self.root}/v{batch_id:09d}"
-
-    def latest(self, spark: SparkSession) -> str | None:
-        if not path_exists(spark, f"{self.root}/_committed"):
-            return None
-        done = spark.read.parquet(f"{self.root}/_committed").agg(F.max("batch")).first()[0]
-        return None if done is None else self.path(done)
-
-    def commit(self, spark: SparkSession, batch_id: int) -> None:
-        spark.createDataFrame([(batch_id,)], "batch bigint").write.mode("append") \
-             .parquet(f"{self.root}/_committed")
-
-    def merge(self, spark: SparkSession, batch_id: int, update) -> None:
-        """``update(current_or_None) -> DataFrame`` written as this batch's version."""
-        latest = self.latest(spark)
-        if latest is not None and latest >= self.path(batch_id):
-            return
-        current = spark.read.parquet(latest) if latest else None
-        update(current).write.mode("overwrite").parquet(self.path(batch_id))
-        self.commit(spark, batch_id)
-
-    def read(self, spark: SparkSession) -> DataFrame | None:
-        latest = self.latest(spark)
-        return spark.read.parquet(latest) if latest else None
-
-
-def _upsert_stream(stream: DataFrame, table: VersionedTable, checkpoint: str, merge,
-                   until_done: bool, partitions: int | None = None) -> StreamingQuery:
-    def each_batch(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        table.merge(spark, batch_id, lambda current: merge(current, batch))
-
-    with state_partitions(stream.sparkSession, partitions):
-        query = (stream.writeStream.foreachBatch(each_batch)
+    spark = rows.sparkSession
+    if path_exists(spark, table):
+        # One row per partition of the table that is touched.
+        touched = F.broadcast(rows.select(part).distinct())
+        stored = spark.read.schema(rows.schema).parquet(table).join(touched, part, "left_semi").select(rows.columns)
+        new_keys = rows.select(*(F.col(k).alias(f"new_{k}") for k in keys))
+        same = [F.col(k).eqNullSafe(F.col(f"new_{k}")) for k in keys]
+        rows = stored.join(new_keys, same, "left_anti").unionByName(rows)
+    sinks.write_parquet_counted(rows.hint("rebalance", part), table, partition_by=(part,), dynamic=True)
+
+
+def _run_aggregate(result: DataFrame, mode: str, each_batch, checkpoint: str, until_done: bool,
+                   partitions: int | None) -> StreamingQuery:
+    """Start a streaming aggregate whose changed rows ``each_batch`` stores."""
+    def store(batch: DataFrame, _: int) -> None:
+        # Written first: the changes are used more than once, but must update the state once.
+        changes = new_folder(batch.sparkSession, "changes")
+        batch.write.parquet(changes)
+        rows = batch.sparkSession.read.schema(batch.schema).parquet(changes)
+        if not rows.isEmpty():
+            each_batch(rows)
+
+    with state_partitions(result.sparkSession, partitions):
+        query = (result.writeStream.outputMode(mode).foreachBatch(store)
                  .option("checkpointLocation", checkpoint).start())
     if until_done:
         _run(query)
     return query
 
 
-def run_latest_person(spark: SparkSession, source: str, table_root: str, checkpoint: str,
-                      until_done: bool = True, partitions: int | None = None) -> StreamingQuery:
-    """Upsert every micro-batch of raw rows into the current record of each person."""
-    table = VersionedTable(table_root)
-
-    def merge(current, batch):
-        rows = batch.select(*SNAPSHOT_COLUMNS, "batch_id", "line_no")
-        base = current if current is not None else rows.limit(0)
-        return upsert_latest(base, rows)
-
-    return _upsert_stream(feed_stream(spark, source), table, checkpoint, merge, until_done,
-                          partitions)
+#: Partitions of the table of current records, by person.
+BUCKETS = 16
 
 
-DEPT_KEYS = ("known_for_department",)
-
-
-def _merge_sums(current, delta: DataFrame, keys: tuple[str, ...]) -> DataFrame:
-    """Add per-key partial sums of a micro-batch to the stored sums."""
-    if current is None:
-        return delta
-    both = current.unionByName(delta)
-    return both.groupBy(*keys).agg(F.sum("person_count").alias("person_count"),
-                                   F.sum("popularity_count").alias("popularity_count"),
-                                   F.sum("popularity_sum").alias("popularity_sum"))
-
-
-def _sums(cleaned: DataFrame, keys) -> DataFrame:
-    score = F.col("popularity")
-    return (cleaned.groupBy(*keys)
-            .agg(F.count(F.lit(1)).alias("person_count"),
-                 F.count(score).alias("popularity_count"),
-                 F.sum(score).alias("popularity_sum")))
+def run_latest_person(spark: SparkSession, source: str, table: str, checkpoint: str,
+                      until_done: bool = True, partitions: int | None = None) -> StreamingQuery:
+    """Keep the current record of each person in ``table``, from the raw rows."""
+    latest = latest_records(feed_stream(spark, source)).withColumn("bucket", F.pmod(F.hash("person_id"), F.lit(BUCKETS)))
+    return _run_aggregate(latest, "update", lambda rows: upsert(table, rows, ("person_id",), "bucket"),
+                          checkpoint, until_done, partitions)
 
 
-def run_dept_stats(spark: SparkSession, cleaned_source: str, table_root: str, checkpoint: str,
-                   until_done: bool = True) -> StreamingQuery:
-    """Running department statistics over the cleaned stream: per micro-batch, partial sums are added to the
-    stored sums (mean = sum / count of known scores, so NaN propagates)."""
-    table = VersionedTable(table_root)
+def latest_person_result(spark: SparkSession, table: str) -> DataFrame:
+    empty = latest_records(spark.createDataFrame([], FEED_SCHEMA))
+    return spark.read.schema(empty.schema).parquet(table).select(empty.columns) if path_exists(spark, table) else empty
 
-    def merge(current, batch):
-        return _merge_sums(current, _sums(batch, DEPT_KEYS), DEPT_KEYS)
 
-    return _upsert_stream(cleaned_stream(spark, cleaned_source), table, checkpoint, merge, until_done)
+def run_dept_stats(spark: SparkSession, cleaned_source: str, table: str, checkpoint: str,
+                   until_done: bool = True, partitions: int | None = None) -> StreamingQuery:
+    """Keep department statistics of the cleaned stream; each trigger replaces ``table``, a row per department."""
+    return _run_aggregate(dept_stats(cleaned_stream(spark, cleaned_source)), "complete",
+                          lambda rows: rows.coalesce(1).write.mode("overwrite").parquet(table),
+                          checkpoint, until_done, partitions)
 
 
-def dept_stats_result(spark: SparkSession, table_root: str) -> DataFrame:
-    sums = VersionedTable(table_root).read(spark)
-    if sums is None:
-        return spark.createDataFrame([], "known_for_department string, person_count bigint, "
-                                         "avg_popularity double, popularity_count bigint")
-    return sums.select("known_for_department", F.col("person_count").cast("bigint"),
-                       F.try_divide(F.col("popularity_sum"), F.col("popularity_count"))
-                       .alias("avg_popularity"),
-                       F.col("popularity_count").cast("bigint"))
+def dept_stats_result(spark: SparkSession, table: str) -> DataFrame:
+    empty = dept_stats(spark.createDataFrame([], CLEANED_SCHEMA))
+    return spark.read.schema(empty.schema).parquet(table) if path_exists(spark, table) else empty
 
 
 def hourly_window(ts: str = "updated_at"):
     return F.window(F.col(ts), "1 hour")
 
 
-def run_hourly_dept_counts(spark: SparkSession, cleaned_source: str, table_root: str,
+def run_hourly_dept_counts(spark: SparkSession, cleaned_source: str, table: str,
                            checkpoint: str, lateness: str = "10 days",
                            until_done: bool = True,
                            partitions: int | None = None) -> StreamingQuery:
     """Hourly event-time windows per department over the cleaned stream, kept open for
     rows up to ``lateness`` behind the newest event; each trigger's updated windows are
-    upserted into the result table."""
-    cleaned = cleaned_stream(spark, cleaned_source)
-    score = F.col("popularity")
-    windows = (cleaned.withWatermark("updated_at", lateness)
+    upserted into the result table, which is partitioned by day."""
+    windows = (cleaned_stream(spark, cleaned_source).withWatermark("updated_at", lateness)
                .groupBy(hourly_window(), "known_for_department")
-               .agg(F.count(F.lit(1)).alias("person_count"),
-                    F.count(score).alias("popularity_count"),
-                    F.sum(score).alias("popularity_sum"))
+               .agg(F.count(F.lit(1)).alias("person_count"), F.avg("popularity").alias("avg_popularity"))
                .select(F.col("window.start").alias("window_start"),
                        F.col("window.end").alias("window_end"), "known_for_department",
-                       "person_count", "popularity_count", "popularity_sum"))
-    table = VersionedTable(table_root)
-    keys = ["window_start", "known_for_department"]
-
-    def merge(current, batch):
-        if current is None:
-            return batch
-        return current.join(batch.select(*keys), keys, "left_anti").unionByName(batch)
-
-    def each_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()  # the merge reads it twice; the windows' state is updated once
-        try:
-            table.merge(batch.sparkSession, batch_id, lambda current: merge(current, batch))
-        finally:
-            batch.unpersist()
-
-    with state_partitions(spark, partitions):
-        query = (windows.writeStream.outputMode("update").foreachBatch(each_batch)
-                 .option("checkpointLocation", checkpoint).start())
-    if until_done:
-        _run(query)
-    return query
+                       "person_count", "avg_popularity", F.to_date("window.start").alias("day")))
+    return _run_aggregate(windows, "update", lambda rows: upsert(table, rows, ("window_start", "known_for_department"), "day"),
+                          checkpoint, until_done, partitions)
 
 
-def hourly_dept_counts_result(spark: SparkSession, table_root: str) -> DataFrame:
-    rows = VersionedTable(table_root).read(spark)
-    if rows is None:
-        return spark.createDataFrame([], "window_start timestamp, window_end timestamp, "
-                                         "known_for_department string, person_count bigint, "
-                                         "avg_popularity double")
-    return rows.select("window_start", "window_end", "known_for_department", "person_count",
-                       F.try_divide(F.col("popularity_sum"), F.col("popularity_count"))
-                       .alias("avg_popularity"))
+def hourly_dept_counts_result(spark: SparkSession, table: str) -> DataFrame:
+    schema = ("window_start timestamp, window_end timestamp, known_for_department string, "
+              "person_count bigint, avg_popularity double")
+    return spark.read.schema(schema).parquet(table).select("window_start", "window_end", "known_for_department", "person_count",
+                                                           "avg_popularity") if path_exists(spark, table) else spark.createDataFrame([], schema)
 
 
 def run_late_drop_counts(spark: SparkSession, cleaned_source: str, sink: str,
                          checkpoint: str, lateness: str = "1 hour",
-                         until_done: bool = True,
-                         partitions: int | None = None) -> StreamingQuery:
+                         until_done: bool = True, partitions: int | None = None,
+                         files_per_trigger: int | None = None) -> StreamingQuery:
     """Hourly department counts over the cleaned stream, emitted once per window when
     the watermark closes it; rows arriving after their window closed are dropped
-    (append mode)."""
-    cleaned = cleaned_stream(spark, cleaned_source)
+    (append mode). The watermark moves between triggers, so a backlog of files needs
+    ``files_per_trigger`` to be taken as if it came in step by step."""
+    cleaned = cleaned_stream(spark, cleaned_source, files_per_trigger)
     counts = (cleaned.withWatermark("updated_at", lateness)
               .groupBy(hourly_window(), "known_for_department")
               .agg(F.count(F.lit(1)).alias("rows"))

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import math
+import time
 
 from pyspark.sql import functions as F
 
@@ -66,7 +68,7 @@ def test_upserts_and_windows_match_batch_results(spark):
     table, ckpt = new_folder(spark, "t-latest"), new_folder(spark, "t-ckpt")
     fs.run_latest_person(spark, source, table, ckpt)
     fs.run_latest_person(spark, source, table, ckpt)
-    got = fs.VersionedTable(table).read(spark).select(*fs.SNAPSHOT_COLUMNS)
+    got = fs.latest_person_result(spark, table)
     assert _plain(got.collect()) == _plain(latest_records(everything).collect())
     # the late row (event hour 0, arrived last) never replaced Ana's newer record
     assert {r.person_id: r.popularity for r in got.collect()}[1] == 12.0
@@ -117,6 +119,36 @@ def test_late_drop_counts_drop_rows_after_their_window_closed(spark):
     assert closed[T0 + dt.timedelta(hours=10)] == 1
 
 
+def test_latest_person_resumes_and_rewrites_only_touched_partitions(spark):
+    landing, table, ckpt = (new_folder(spark, "t-latest-resume") for _ in range(3))
+    seen = []
+    for i in range(3):
+        _land(spark, landing, i)
+        seen += FILES[i]
+        fs.run_latest_person(spark, landing + "/*", table, ckpt, partitions=2)
+        got = fs.latest_person_result(spark, table)
+        assert _plain(got.collect()) == _plain(latest_records(spark.createDataFrame(seen, fs.FEED_SCHEMA)).collect())
+    files = {p for p in glob.glob(f"{table}/bucket=*/*.parquet")}
+    new = spark.createDataFrame([(1, "Ana", 7)], "person_id long, name string, bucket int")
+    fs.upsert(table, new.selectExpr("person_id", "name", f"pmod(hash(person_id), {fs.BUCKETS}) as bucket"), ("person_id",), "bucket")
+    assert len(files - set(glob.glob(f"{table}/bucket=*/*.parquet"))) == 1
+
+
+def test_late_drop_counts_take_a_backlog_step_by_step(spark):
+    cleaned = new_folder(spark, "t-backlog")
+    # made-up steps: a row for hour 0 comes after events of hour 5
+    for i, hours in enumerate([[0.1, 0.2], [5.0], [6.0], [0.3, 9.0], [12.0], [13.0]]):
+        rows = [_row(i, "Ana", "Acting", 5.0, h, h, i, k) for k, h in enumerate(hours)]
+        clean_people(spark.createDataFrame(rows, fs.FEED_SCHEMA)).coalesce(1).write.parquet(f"{cleaned}/batch-{i}")
+        time.sleep(0.05)  # files are taken by age
+    counts = {}
+    for files in (1, None):
+        sink, ckpt = new_folder(spark, "t-backlog-sink"), new_folder(spark, "t-ckpt")
+        fs.run_late_drop_counts(spark, cleaned, sink, ckpt, partitions=2, files_per_trigger=files)
+        counts[files] = {r.window_start: r.rows for r in spark.read.parquet(sink).collect()}[T0]
+    assert counts == {1: 2, None: 3}
+
+
 def test_dept_stats_resume_from_checkpoint(spark):
     landing = new_folder(spark, "t-landing-stats")
     table, ckpt = new_folder(spark, "t-stats-resume"), new_folder(spark, "t-ckpt")
