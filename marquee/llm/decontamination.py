@@ -2,9 +2,9 @@
 
 Texts become templates: a number, a unit after a number and a capitalised word that is not
 a common one each turn into a placeholder of their type. Windows of words are joined by
-hash, as they stand and as templates. A template matches only if its slots are filled
-consistently: where the question repeats a value, the document repeats one too, and
-nowhere else. Windows in which half of the words or more are placeholders say little alone:
+hash, as they stand and as templates. Templates count only if their slots are filled
+consistently over the whole question: each of its values stands for one value of the document, and
+no two for the same. Windows in which half of the words or more are placeholders say little alone:
 their templates count only where a document holds every window of the question, and then half.
 """
 
@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.llm.storage import written
@@ -52,6 +52,8 @@ _GAPS = SPACES.copy()
 _GAPS[[b for b in range(33, 127) if not chr(b).isalnum()]] = True
 _DIGITS = np.zeros(256, dtype=bool)
 _DIGITS[ord("0"):ord("9") + 1] = True
+#: Capital letters of all scripts with code points of up to 16 bits.
+_CAPITALS = np.array([chr(c).isupper() for c in range(1 << 16)])
 _OPERATORS = np.zeros(256, dtype=np.uint64)
 _OPERATORS[[ord(c) for c in "+-*/^=<>%"]] = np.arange(1, 10)
 
@@ -85,6 +87,14 @@ def _whole_numbers(data: np.ndarray, offsets: np.ndarray, words: np.ndarray, row
             np.searchsorted(first, rows), begins[first])
 
 
+def _capitals(data: np.ndarray, begins: np.ndarray) -> np.ndarray:
+    """Whether the UTF-8 character at each place is a capital letter."""
+    one, two, three = (data[np.minimum(begins + k, len(data) - 1)].astype(np.int64) for k in range(3))
+    code = np.select([one < 0x80, one < 0xE0, one < 0xF0], [
+        one, (one & 0x1F) << 6 | two & 0x3F, (one & 0x0F) << 12 | (two & 0x3F) << 6 | three & 0x3F], 0)
+    return _CAPITALS[code]
+
+
 def templates(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hashes of all words, the same with placeholders, and where each row's words begin.
 
@@ -95,16 +105,14 @@ def templates(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     if not len(words):
         return words, words, rows
     words, rows, begins = _whole_numbers(data, offsets, words, rows, begins)
-    first, second = data[begins], data[np.minimum(begins + 1, len(data) - 1)]
-    number = _DIGITS[first]
-    capital = ((first >= ord("A")) & (first <= ord("Z"))) | ((first == 0xC3) & (second >= 0x80) & (second <= 0x9E))
+    number = _DIGITS[data[begins]]
     after_number = np.zeros(len(words), dtype=bool)
     after_number[1:] = number[:-1]
     after_number[rows[:-1][rows[:-1] < len(words)]] = False
     unit = after_number & np.isin(words, _UNIT_WORDS)
     near, far = data[begins - 1], data[begins - 2]
     operator = np.where(after_number, _OPERATORS[np.where(SPACES[near], far, near)], np.uint64(0))
-    name = capital & ~np.isin(words, _COMMON_WORDS)
+    name = _capitals(data, begins) & ~np.isin(words, _COMMON_WORDS)
     slots = np.select([number, unit, name], [_NUMBER + operator, np.full(len(words), _UNIT), np.full(len(words), _NAME)], words)
     return words, slots, rows
 
@@ -117,17 +125,17 @@ def windows(words: np.ndarray, slots: np.ndarray, n: int) -> tuple[np.ndarray, n
     return runs(words, n), runs(slots, n), 2 * (placeholders[n:] - placeholders[:len(words) - n + 1]) >= max(n, 1)
 
 
-def slot_pattern(words: np.ndarray, slots: np.ndarray) -> int:
-    """Which slots of a window hold equal values, as a number."""
+def slot_values(words: np.ndarray, slots: np.ndarray) -> tuple[int, list[int]]:
+    """Which slots of a window hold equal values, as a number, and its different values in order."""
     seen: dict[int, int] = {}
     pattern = 0
-    for value in words[slots != words].tolist():
+    for value in words[slots != words].view(np.int64).tolist():
         pattern = (pattern * 31 + seen.setdefault(value, len(seen)) + 1) % (1 << 61)
-    return pattern
+    return pattern, list(seen)
 
 
 def _windows_of(n: int, wanted=None):
-    """Rows of id, window, slot pattern, words in the window, place and whether it counts alone.
+    """Rows of id, window, slot pattern and values, words in the window, place and whether it counts alone.
 
     Each window is told by its words (without a pattern) and, if it has placeholders, by its
     template; both have the same place. Without ``wanted``, each text gives all its windows of
@@ -155,16 +163,18 @@ def _windows_of(n: int, wanted=None):
                             at = np.flatnonzero(use)
                             if len(at):
                                 found.append((np.full(len(at), row), keys[at],
-                                              [slot_pattern(w[p:p + size], s[p:p + size]) if is_template else 0 for p in at],
+                                              [slot_values(w[p:p + size], s[p:p + size]) if is_template else (0, []) for p in at],
                                               [min(size, len(w))] * len(at), literal[at],
                                               ~heavy[at] if is_template else np.ones(len(at), dtype=bool)))
                 at, keys, patterns, lengths, places, alone = zip(*found)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(start, end - start).take(pa.array(np.concatenate(at))),
                      pa.array(np.concatenate(keys).view(np.int64)),
-                     pa.array(sum(patterns, []), pa.int64()), pa.array(sum(lengths, []), pa.int32()),
+                     pa.array([x for some in patterns for x, _ in some], pa.int64()),
+                     pa.array([x for some in patterns for _, x in some], pa.list_(pa.int64())),
+                     pa.array([x for some in lengths for x in some], pa.int32()),
                      pa.array(np.concatenate(places).view(np.int64)), pa.array(np.concatenate(alone))],
-                    ["id", "window", "pattern", "size", "place", "alone"])
+                    ["id", "window", "pattern", "values", "size", "place", "alone"])
     return find
 
 
@@ -175,6 +185,26 @@ def _bitmap(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_arrays([pa.array([np.packbits(bits).tobytes()], pa.binary())], ["bits"])
 
 
+def _consistent(hits: DataFrame) -> DataFrame:
+    """``id, item, place, alone`` of the windows that a document holds with consistent slots.
+
+    A value of an item stands for the document's value that most windows pair it with, and the other way
+    round. Where a window is found with other pairs only, the document asks something else, and of the item
+    only windows equal word for word count.
+    """
+    pairs = (hits.select("id", "item", F.explode("slots").alias("slot")).groupBy("id", "item", "slot").agg(F.count("*").alias("n")))
+    for side, other in (("asked", "values"), ("values", "asked")):  # an item's own slots, so few rows a group
+        rank = Window.partitionBy("id", "item", f"slot.{side}").orderBy(F.desc("n"), f"slot.{other}")
+        pairs = pairs.withColumn(f"of_{side}", F.row_number().over(rank))
+    meant = pairs.where("of_asked = 1 and of_values = 1").groupBy("id", "item").agg(F.collect_list("slot").alias("meant"))
+    fits = F.size(F.array_except("slots", F.coalesce("meant", F.array().cast("array<struct<asked:bigint,values:bigint>>")))) == 0
+    places = (hits.join(meant, ["id", "item"], "left").withColumns({"fits": fits, "literal": F.size("slots") == 0})
+              .groupBy("id", "item", "place")
+              .agg(F.max("fits").alias("fits"), F.max("literal").alias("literal"), F.max(F.col("alone") & F.col("fits")).alias("alone")))
+    whole = places.groupBy("id", "item").agg(F.min("fits").alias("whole"))
+    return places.join(whole, ["id", "item"]).where("literal or whole").select("id", "item", "place", "alone")
+
+
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, words: int = 8, least_share: float = 0.25,
                       id_col: str = "doc_id", text_col: str = "text", item_col: str = "item_id",
                       question_col: str = "text") -> DataFrame:
@@ -186,7 +216,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, words: int = 8, lea
     words it never matches. NULL and empty texts match nothing; repeated rows
     count once.
     """
-    columns = "id long, window long, pattern long, size int, place long, alone boolean"
+    columns = "id long, window long, pattern long, values array<long>, size int, place long, alone boolean"
     asked = written(
         benchmark.select(F.col(item_col).cast("long").alias("id"), F.col(question_col).alias("text"))
         .mapInArrow(_windows_of(words), columns).where(F.col("size") >= min(words, LEAST_WORDS))
@@ -198,11 +228,12 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, words: int = 8, lea
     sizes = sorted(r["size"] for r in asked.select("size").distinct().collect())
     wanted = docs.sparkSession.sparkContext.broadcast((np.unpackbits(bits).astype(bool), sizes))
     seen = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).mapInArrow(
-        _windows_of(words, wanted), columns).select("id", "window", "pattern", "size")
+        _windows_of(words, wanted), columns).select("id", "window", "pattern", "size", "values")
     sizes = asked.groupBy("item").agg(F.countDistinct("place").alias("windows"))
-    return (seen.distinct().join(asked, ["window", "pattern", "size"])
-            .groupBy("id", "item", "place").agg(F.max("alone").alias("alone"))
-            .groupBy("id", "item").agg(F.count("*").alias("held"), F.count_if("alone").alias("matched"))
+    hits = _consistent(written(
+        seen.distinct().join(asked.withColumnRenamed("values", "asked"), ["window", "pattern", "size"])
+        .select("id", "item", "place", "alone", F.arrays_zip("asked", "values").alias("slots")), "benchmark-hits"))
+    return (hits.groupBy("id", "item").agg(F.count("*").alias("held"), F.count_if("alone").alias("matched"))
             .join(sizes, "item")
             .withColumn("matched", F.when(F.col("held") == F.col("windows"), F.expr("held - (held - matched) div 2"))
                         .otherwise(F.col("matched")))

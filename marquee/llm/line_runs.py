@@ -141,16 +141,16 @@ def repeated_runs(docs: DataFrame, min_words: int = 50, id_col: str = "doc_id",
 
 
 def without_repeated_runs(docs: DataFrame, min_words: int = 50, id_col: str = "doc_id",
-                          text_col: str = "text") -> DataFrame:
+                          text_col: str = "text", runs_col: str = "removed_runs") -> DataFrame:
     """Delete later copies of repeated line runs from the texts.
 
-    Keeps all rows and columns of ``docs`` and adds ``removed_runs`` (line ranges, NULL if
-    none); a text of which nothing is left is empty.
+    Keeps all rows and columns of ``docs`` and adds ``runs_col`` (line ranges, NULL if
+    none), in place of any such column; a text of which nothing is left is empty.
     """
     runs = repeated_runs(docs, min_words, id_col, text_col).select(
-        F.col(id_col).alias("_of"), F.col("runs").alias("removed_runs"))
+        F.col(id_col).alias("_of"), F.col("runs").alias("_runs"))
     kept = F.filter(F.split(F.col(text_col), "\n"), lambda x, i: ~F.exists(
-        "removed_runs", lambda run: i.between(run["first"], run["last"])))
+        "_runs", lambda run: i.between(run["first"], run["last"])))
     return (docs.join(runs, F.col(id_col) == F.col("_of"), "left").drop("_of")
-            .withColumn(text_col, F.when(F.col("removed_runs").isNull(), F.col(text_col))
-                        .otherwise(F.array_join(kept, "\n"))))
+            .withColumn(text_col, F.when(F.col("_runs").isNull(), F.col(text_col))
+                        .otherwise(F.array_join(kept, "\n"))).drop(runs_col).withColumnRenamed("_runs", runs_col))

@@ -112,7 +112,7 @@ def _confirm(percent: int):
     return confirm
 
 
-def _links_between(percent: int, rows: int):
+def _links_between(percent: int):
     """Links that join different components within one cell of a bucket.
 
     Pairs are compared in full if their signatures allow the wanted similarity, with the
@@ -122,7 +122,6 @@ def _links_between(percent: int, rows: int):
     """
     s = percent / 100
     least = COORDINATES * (s - 5 * math.sqrt(s * (1 - s) / COORDINATES))
-    bands = COORDINATES // rows
 
     def links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -131,14 +130,13 @@ def _links_between(percent: int, rows: int):
                 band, members = band.as_py(), members.values
                 ids, labels, block = (members.field(k).to_numpy().copy() for k in range(3))
                 prints = np.stack([np.frombuffer(x.as_buffer(), np.uint16) for x in members.field(3)])
+                buckets = members.field(5).flatten().to_numpy().reshape(len(ids), -1)
                 sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in members.field(4)]
                 right = np.flatnonzero(block == high.as_py())
                 for k in np.flatnonzero(block == low.as_py()):
                     others = right[(labels[right] != labels[k]) & ((low != high) | (ids[right] > ids[k]))]
-                    same = prints[others] == prints[k]
-                    passed = same.sum(axis=1) >= least
-                    others, same = others[passed], same[passed]
-                    shared = same[:, :bands * rows].reshape(-1, bands, rows).all(axis=2)
+                    others = others[(prints[others] == prints[k]).sum(axis=1) >= least]
+                    shared = buckets[others] == buckets[k]
                     for other in others[shared.argmax(axis=1) == band] if len(others) else ():
                         if labels[other] != labels[k] and overlap(sets[k], sets[other], percent):
                             found.append((ids[k], ids[other]))
@@ -194,14 +192,14 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
              .where("l <> m").select("bucket"))
     blocks = F.ceil(F.col("size") / BLOCK).cast("int")
     cells = (labelled.join(apart, "bucket", "left_semi")
-             .join(entries.select("id", "signature"), "id").join(candidates, "id")
+             .join(entries.select("id", "signature", "buckets"), "id").join(candidates, "id")
              .withColumn("block", F.pmod(F.xxhash64("id"), blocks).cast("int"))
              .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
              .groupBy("bucket", "band", F.least("block", "other").alias("low"),
                       F.greatest("block", "other").alias("high"))
-             .agg(F.collect_list(F.struct("id", "label", "block", "signature", "shingles")).alias("members"))
+             .agg(F.collect_list(F.struct("id", "label", "block", "signature", "shingles", "buckets")).alias("members"))
              .select("band", "low", "high", "members"))
-    more = written(cells.mapInArrow(_links_between(percent, rows), "a long, b long"), "more-links")
+    more = written(cells.mapInArrow(_links_between(percent), "a long, b long"), "more-links")
     groups = components(links.unionByName(more))
 
     named = (entries.select("set_key", "id")

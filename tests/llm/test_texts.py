@@ -119,6 +119,18 @@ def test_benchmark_questions_with_other_values(spark):
     assert benchmark_matches(docs(spark, texts), items.limit(0)).count() == 0
 
 
+def test_benchmark_slots_are_consistent_over_the_whole_question(spark):
+    ask = ("{0} walks {2} miles from the old mill to the river and rests there for an hour before the rain begins. "
+           "Later that day {1} walks the same way back. How far does {1} walk in all?")
+    docs = [ask.format("Anna", "Anna", 3), ask.format("Tom", "Tom", 8), ask.format("Tom", "Ben", 8),
+            ask.format("Łukasz", "Łukasz", 8) + " " + ask.format("Šimon", "Šimon", 9), ask.format("Ấn", "Ấn", 5)]
+    items = spark.createDataFrame([(1, ask.format("Anna", "Anna", 3)), (2, ask.format("Żaneta", "Żaneta", 3))], "item_id long, text string")
+    rows = spark.createDataFrame(list(enumerate(docs)), "doc_id long, text string")
+    got = {(r.doc_id, r.item_id): r.share for r in benchmark_matches(rows, items).collect()}
+    assert {pair for pair, share in got.items() if share > 0.9} == {(doc, item) for doc in (0, 1, 3, 4) for item in (1, 2)}
+    assert got.get((2, 1), 0) < 0.6
+
+
 def test_benchmark_questions_with_punctuation_at_their_values(spark):
     # made-up questions
     shirts = ("A shirt costs $15 and a hat costs $9. Tom buys 3 shirts and pays with a $100 bill. "
