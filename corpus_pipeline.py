@@ -6,12 +6,12 @@ before kept and returns the same columns; the last adds how often the mix takes
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marquee.llm.decontamination import benchmark_matches
 from marquee.llm.line_runs import without_repeated_runs
-from marquee.llm.mixing import mix_sources
+from marquee.llm.mixing import mix_sources, word_count
 from marquee.llm.near_duplicates import near_duplicates
 from marquee.llm.quality_rules import quality_scores
 from marquee.llm.storage import written
@@ -30,10 +30,11 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Delete line runs that an earlier document holds, and documents of which nothing is left."""
-    cut = F.col("removed_runs").isNotNull()
-    return (without_repeated_runs(docs).where(~cut | F.col("text").rlike(r"[^\x20\x09-\x0D]"))
-            .withColumn("n_chars", F.when(cut, F.length("text").cast("long")).otherwise(F.col("n_chars")))
-            .select(docs.columns))
+    cut = F.col("_cut").isNotNull()
+    kept = without_repeated_runs(docs, runs_col="_cut").where(~cut | F.col("text").rlike(r"[^\x20\x09-\x0D]"))
+    if "n_chars" in docs.columns:
+        kept = kept.withColumn("n_chars", F.when(cut, F.length("text").cast("long")).otherwise(F.col("n_chars")))
+    return kept.select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -49,10 +50,17 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the mix takes, with ``copies`` and the words ``taken``.
 
-    Documents without an id can't be drawn and are left out.
+    Rows that share an id (or have none), source and size get one draw each.
     """
-    drawn = mix_sources(docs).where("copies > 0").select("doc_id", "copies", "taken").dropDuplicates(["doc_id"])
-    return docs.join(drawn, "doc_id").select(*docs.columns, "copies", "taken")
+    size = word_count(F.col("text"))
+    draws = (mix_sources(docs).groupBy(F.xxhash64("doc_id", "source", "size").alias("_key"))
+             .agg(F.sort_array(F.collect_list("copies")).alias("_draws")))
+    same = Window.partitionBy("_key").orderBy(F.xxhash64("text"))
+    drawn = (docs.drop("copies", "taken").withColumn("_size", size)
+             .withColumn("_key", F.xxhash64(F.col("doc_id").cast("long"), "source", "_size"))
+             .withColumn("_nth", F.row_number().over(same) - 1).join(draws, "_key")
+             .withColumn("copies", F.get("_draws", F.col("_nth"))).where("copies > 0"))
+    return drawn.withColumn("taken", F.col("copies") * F.col("_size")).drop("_key", "_nth", "_draws", "_size")
 
 
 STAGES = [
