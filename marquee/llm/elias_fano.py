@@ -58,6 +58,17 @@ class KeySet:
             low[word[over] + 1] |= values[over] >> (_U(64) - shift[over])
         return cls(np.array([keys[0], keys[-1], n, bits], dtype=_U), low, high, zeros)
 
+    def packed(self) -> np.ndarray:
+        """All parts in one array."""
+        return np.concatenate([self.meta, self.low, self.high, self.zeros.astype(_U)])
+
+    @classmethod
+    def unpacked(cls, packed: np.ndarray) -> KeySet:
+        """Views into an array made by ``packed``."""
+        high = 4 + int(packed[2]) * int(packed[3]) // 64 + 2
+        zeros = (high + len(packed)) // 2
+        return cls(packed[:4], packed[4:high], packed[high:zeros], packed[zeros:].view(np.int64))
+
     def _low(self, at: np.ndarray) -> np.ndarray:
         bits = self.meta[3]
         at = at.astype(_U) * bits

@@ -1,21 +1,27 @@
 """Score texts with an n-gram model that is a trie of Elias-Fano levels.
 
 The first level holds the hashes of all words of the training texts; a word's place in it
-is its number. The second holds word pairs as ``context number * vocabulary + word
-number``. These keys grow monotonically, so the successors of a context lie between two
-pointers into the level and a word is found by a search for its successor among them. Pairs carry
-smoothed log probabilities, rounded to 16 bits.
+is its number. The second holds word pairs as ``place of the first word * vocabulary + number
+of the second``, the third triples as ``place of the pair * vocabulary + number of the third``.
+These keys grow monotonically, so the successors of a context lie between two pointers into
+the next level and a word is found by a search for its successor among them.
 
-Both levels are cut into shards by ranges of keys with about equally many tokens, also
+Probabilities are smoothed by the number of different successors of a context (Witten-Bell):
+an n-gram keeps its share of its context, and each context the weight that it leaves to the
+shorter n-gram. Both are kept as logarithms rounded to 16 bits.
+
+All levels are cut into shards by ranges of keys with about equally many tokens, also
 inside a very common context. Every shard is counted, encoded and written by one task.
 Scoring tasks map the files into memory, so a model may be larger than an executor's
-memory. Files in a store that cannot be mapped are read whole, shard by shard.
+memory. From a store that cannot be mapped, a task reads shards as it needs them and holds
+``HELD_BYTES`` of them at most.
 """
 
 from __future__ import annotations
 
 import io
 import uuid
+from collections import OrderedDict
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -27,7 +33,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marquee.llm.elias_fano import KeySet
-from marquee.llm.storage import written
+from marquee.llm.storage import store_of, written
 from marquee.llm.word_hashes import mix, slices, word_hashes
 from marquee.workspace import new_folder
 
@@ -36,11 +42,13 @@ GATHERED, SHARD_TOKENS = 1 << 22, 1 << 21
 #: The end of a text, also the context of its first word.
 END = mix(np.array([0xE0F], dtype=np.uint64))[0]
 STEPS = 4000  # of a rounded log10 probability
-_PARTS = ("meta", "low", "high", "zeros")
+#: Bytes of shards that a process keeps from stores that cannot be mapped.
+HELD_BYTES = 256 << 20
+_held: OrderedDict[str, np.ndarray] = OrderedDict()
 
 
 def _save(uri: str, **arrays: np.ndarray) -> None:
-    store, path = pa.fs.FileSystem.from_uri(uri)
+    store, path = store_of(uri)
     store.create_dir(path.rpartition("/")[0], recursive=True)
     for name, array in arrays.items():
         held = io.BytesIO()
@@ -49,13 +57,22 @@ def _save(uri: str, **arrays: np.ndarray) -> None:
             out.write(held.getbuffer())
 
 
-@lru_cache(maxsize=4096)
+@lru_cache(maxsize=1 << 14)
+def _mapped(path: str) -> np.ndarray:
+    return np.load(path, mmap_mode="r")
+
+
 def _load(uri: str, name: str) -> np.ndarray:
-    store, path = pa.fs.FileSystem.from_uri(uri)
+    store, path = store_of(f"{uri}.{name}.npy")
     if isinstance(store, pa.fs.LocalFileSystem):
-        return np.load(f"{path}.{name}.npy", mmap_mode="r")
-    with store.open_input_stream(f"{path}.{name}.npy") as file:
-        return np.load(io.BytesIO(file.read()))
+        return _mapped(path)
+    if path not in _held:
+        with store.open_input_stream(path) as file:
+            _held[path] = np.load(io.BytesIO(file.read()))
+        while len(_held) > 1 and sum(x.nbytes for x in _held.values()) > HELD_BYTES:
+            _held.popitem(last=False)
+    _held.move_to_end(path)
+    return _held[path]
 
 
 @dataclass(frozen=True)
@@ -67,27 +84,40 @@ class Level:
     places: np.ndarray  # keys before each shard, then all
 
     def shard(self, k: int) -> KeySet:
-        return KeySet(*(_load(self.paths[k], part) for part in _PARTS))
+        return KeySet.unpacked(_load(self.paths[k], "keys"))
 
-    def find(self, keys: np.ndarray, values: str | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """For ascending keys: the successor's place, whether it is equal, and its value."""
+    def find(self, keys: np.ndarray, *names: str) -> list[np.ndarray]:
+        """For ascending keys: the successor's place, whether it is equal, and its values if so."""
         place, equal = np.zeros(len(keys), np.int64), np.zeros(len(keys), bool)
-        value = np.zeros(len(keys), np.int64)
+        values = [np.zeros(len(keys), np.int64) for _ in names]
         cuts = np.searchsorted(keys, self.firsts[1:])
         for k, (a, b) in enumerate(zip([0, *cuts], [*cuts, len(keys)])):
             if a < b:
                 at, equal[a:b] = self.shard(k).search(keys[a:b])
                 place[a:b] = at + self.places[k]
-                if values:
-                    value[a:b][equal[a:b]] = _load(self.paths[k], values)[at[equal[a:b]]]
-        return place, equal, value
-
-    def at(self, places: np.ndarray, values: str) -> np.ndarray:
-        """Values of keys by their places."""
-        shard = np.searchsorted(self.places, places, "right") - 1
-        out = np.zeros(len(places), np.int64)
-        for k in np.unique(shard):
-            out[shard == k] = _load(self.paths[k], values)[places[shard == k] - self.places[k]]
+                for name, value in zip(names, values):
+                    value[a:b][equal[a:b]] = _load(self.paths[k], name)[at[equal[a:b]]]
+        return [place, equal, *values]
+
+    def between(self, first: int, last: int, name: str) -> np.ndarray:
+        """Values of the keys at the places ``first`` to ``last``."""
+        a, b = np.searchsorted(self.places, [first, last], "right") - 1
+        return np.concatenate([_load(self.paths[k], name)[max(0, first - self.places[k]):last + 1 - self.places[k]]
+                               for k in range(a, b + 1)]).astype(np.int64)
+
+    def successors(self, first: int, last: int, size: int) -> np.ndarray:
+        """How many different words follow each of the contexts ``first`` to ``last``."""
+        out = np.zeros(last - first + 1, np.int64)
+        begin, end = np.searchsorted(self.firsts, np.array([first * size, (last + 1) * size], np.uint64), "left")
+        for k in range(max(0, begin - 1), end):
+            shard = self.shard(k)
+            low, high = (int(x) // size - first for x in shard.meta[:2])
+            if low == high:  # one context fills the shard
+                if 0 <= low < len(out):
+                    out[low] += int(shard.meta[2])
+            else:
+                context = (shard.keys() // np.uint64(size)).astype(np.int64) - first
+                out += np.bincount(context[(context >= 0) & (context < len(out))], minlength=len(out))
         return out
 
 
@@ -147,8 +177,7 @@ def _encode(folder: str):
         parts = [_unpack(b.as_py(), n.as_py()) for b, n in zip(table["block"], table["n"])]
         keys, counts = _sums(*(np.concatenate(x) for x in zip(*parts)))
         path = f"{folder}/{uuid.uuid4().hex}"
-        found = KeySet.of(keys)
-        _save(path, counts=counts.astype(np.int64), **{p: getattr(found, p) for p in _PARTS})
+        _save(path, keys=KeySet.of(keys).packed(), counts=counts.astype(np.min_scalar_type(counts.max())))
         return pa.table({"shard": table["shard"][:1], "path": [path], "first": pa.array(keys[:1].view(np.int64)),
                          "last": pa.array(keys[-1:].view(np.int64)), "n": [len(keys)], "tokens": [int(counts.sum())]})
     return encode
@@ -163,104 +192,124 @@ def _level(texts: DataFrame, keys_of, bounds: np.ndarray, purpose: str) -> tuple
     return Level(tuple(r["path"] for r in shards), firsts, np.cumsum([0, *(r["n"] for r in shards)])), shards
 
 
+def _codes(shares: np.ndarray) -> np.ndarray:
+    return np.minimum(np.rint(-np.log10(shares) * STEPS), 65535).astype(np.uint16)
+
+
 @dataclass(frozen=True)
 class Model:
     words: Level
     pairs: Level
+    triples: Level
     total: int  # tokens of the training texts
 
     @property
     def size(self) -> int:
         return int(self.words.places[-1])
 
-    def unigram(self, counts: np.ndarray) -> np.ndarray:
-        """Smoothed probability of words seen ``counts`` times; 0 is any unknown word."""
-        return (counts + 1) / (self.total + self.size + 1)
-
-    def followers(self, contexts: np.ndarray) -> np.ndarray:
-        """How many different words follow each context (ascending numbers)."""
-        starts = contexts.astype(np.uint64) * np.uint64(self.size)
-        return self.pairs.find(starts + np.uint64(self.size))[0] - self.pairs.find(starts)[0]
-
     def score(self, found: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Counts, unigram and model log10 probabilities of a sequence of tokens."""
+        """Counts, unigram and model log10 probabilities of the tokens of whole texts."""
         different, where = np.unique(found, return_inverse=True)
-        number, known, count = self.words.find(different, "counts")
-        number, known, count = number[where], known[where], count[where]
-        base = np.log10(self.unigram(count))
-        end = self.words.find(np.array([END]), "counts")
-        before, context_count = (np.concatenate([x, y[:-1]]) for x, y in ((end[0], number), (end[2], count)))
-        score = base.copy()
-        both = np.flatnonzero(known & np.concatenate([end[1], known[:-1]]))
-        keys, pair = np.unique(before[both].astype(np.uint64) * np.uint64(self.size)
-                               + number[both].astype(np.uint64), return_inverse=True)
-        _, seen, code = self.pairs.find(keys, "codes")
-        score[both[seen[pair]]] = -code[pair][seen[pair]] / STEPS
-        # Where a known context was never followed by the word, its share for new words counts.
-        new = np.ones(len(found), bool)
-        new[both[seen[pair]]] = False
-        new = np.flatnonzero(new & (context_count > 0))
-        contexts, of = np.unique(before[new], return_inverse=True)
-        followers = self.followers(contexts)[of]
-        score[new] += np.log10(followers / (followers + context_count[new]))
-        return count, base, score
-
-
-def _cuts(words: Level, size: int, shard_tokens: int):
-    """Keys that cut the pairs of each word shard into ranges of about equally many tokens."""
-    def cuts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number, known, count, weight = (x[where] for x in self.words.find(different, "counts", "weights"))
+        single = (count + 1) / (self.total + self.size + 1)  # 0 is any unknown word
+
+        def longer(level: Level, context, usable, weight, shorter, *names):
+            """Probabilities after a longer context; ``context`` and the next two belong to the token before."""
+            # An end stands before the first token, and the last token is one.
+            context, usable, weight = (np.roll(x, 1) for x in (context, usable, weight))
+            left = np.where(usable, 10.0 ** (-weight / STEPS), 1.0) * shorter
+            both = np.flatnonzero(usable & known)
+            keys, of = np.unique(_keys(context[both], number[both], self.size), return_inverse=True)
+            out = [np.zeros(len(found), np.int64) for _ in range(3 + len(names))]
+            for all_, some in zip(out, level.find(keys, "shares", *names)):
+                all_[both] = some[of]
+            place, seen, share, *values = out
+            return np.where(seen, 10.0 ** (-share / STEPS), 0.0) + left, place, seen.astype(bool), *values
+
+        second, pair, seen, weight = longer(self.pairs, number, known, weight, single, "weights")
+        third, *_ = longer(self.triples, pair, seen & (found != END), weight, second)
+        return count, np.log10(single), np.log10(third)
+
+
+def _keys(context: np.ndarray, number: np.ndarray, size: int) -> np.ndarray:
+    return context.astype(np.uint64) * np.uint64(size) + number.astype(np.uint64)
+
+
+def _starts(contexts: Level, size: int, shard_tokens: int):
+    """Keys at which shards of the next level may begin, with the tokens up to the next one."""
+    def starts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for k in batch.column(0).to_pylist():
-                counts = _load(words.paths[k], "counts")
-                filled = np.cumsum(counts) // shard_tokens
-                starts = np.flatnonzero(np.diff(filled, prepend=0)) + int(words.places[k])
-                out = [int(words.places[k]) * size]
-                for word in starts.tolist():  # a very common context is cut by its successors
-                    pieces = -(-int(counts[word - int(words.places[k])]) // shard_tokens)
-                    out += [word * size + size * p // pieces for p in range(pieces)]
-                yield pa.RecordBatch.from_arrays([pa.array(sorted(set(out)), pa.int64())], ["cut"])
-    return cuts
-
-
-def _smooth(model: Model):
-    """Write the rounded log probabilities of a shard of pairs (Witten-Bell smoothing)."""
+                counts = _load(contexts.paths[k], "counts").astype(np.int64)
+                at = np.union1d([0], np.flatnonzero(np.diff(np.cumsum(counts) // shard_tokens, prepend=0)))
+                out = []
+                for start, tokens_ in zip(at.tolist(), np.add.reduceat(counts, at).tolist()):
+                    # A very common context is cut by its successors.
+                    pieces, place = -(-int(counts[start]) // shard_tokens), int(contexts.places[k]) + start
+                    out += [(place * size + size * p // pieces, tokens_ // pieces) for p in range(pieces)]
+                yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*out)], ["start", "tokens"])
+    return starts
+
+
+def _smooth(contexts: Level, level: Level, size: int):
+    """Write the shares of the n-grams of ``level``, and the weights that their contexts leave to shorter ones."""
     def smooth(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for k in batch.column(0).to_pylist():
-                keys, pairs = model.pairs.shard(k).keys(), _load(model.pairs.paths[k], "counts")
-                before, word = np.divmod(keys, np.uint64(model.size))
-                contexts, of = np.unique(before.astype(np.int64), return_inverse=True)
-                followers = model.followers(contexts)[of]
-                total = model.words.at(contexts, "counts")[of]
-                single = model.unigram(model.words.at(word.astype(np.int64), "counts"))
-                share = (pairs + followers * single) / (total + followers)
-                codes = np.minimum(np.rint(-np.log10(share) * STEPS), 65535).astype(np.uint16)
-                _save(model.pairs.paths[k], codes=codes)
+                if k < len(contexts.paths):
+                    first, last = int(contexts.places[k]), int(contexts.places[k + 1]) - 1
+                    followers = level.successors(first, last, size)
+                    weights = followers / (contexts.between(first, last, "counts") + followers)
+                    _save(contexts.paths[k], weights=_codes(np.where(followers > 0, weights, 1.0)))
+                if k < len(level.paths):
+                    context = (level.shard(k).keys() // np.uint64(size)).astype(np.int64)
+                    first, last = int(context[0]), int(context[-1])
+                    totals = contexts.between(first, last, "counts") + level.successors(first, last, size)
+                    _save(level.paths[k], shares=_codes(_load(level.paths[k], "counts") / totals[context - first]))
             yield batch
     return smooth
 
 
+def _next_level(texts: DataFrame, contexts: Level, size: int, shard_tokens: int, keys_of, purpose: str) -> Level:
+    """The n-grams that are one word longer than ``contexts``, smoothed."""
+    if int(contexts.places[-1]) * size >= 1 << 63:
+        raise OverflowError(f"{contexts.places[-1]} contexts of {size} words exceed 64-bit keys; train on fewer texts")
+    each = lambda n: texts.sparkSession.range(n).repartition(n).select("id")
+    starts = each(len(contexts.paths)).mapInArrow(_starts(contexts, size, shard_tokens), "start long, tokens long").collect()
+    bounds, held = [], shard_tokens
+    for start, tokens_ in sorted(starts):  # small neighbours share a shard
+        if held + tokens_ > shard_tokens:
+            bounds.append(start)
+            held = 0
+        held += tokens_
+    level, _ = _level(texts, keys_of, np.array(bounds, np.uint64), purpose)
+    each(max(len(contexts.paths), len(level.paths))).mapInArrow(_smooth(contexts, level, size), "id long").count()
+    return level
+
+
 def train(texts: DataFrame, shards: int, shard_tokens: int = SHARD_TOKENS) -> Model | None:
-    """Count all words and pairs of the column ``text``; None without any text."""
-    spark = texts.sparkSession
+    """Count all words, pairs and triples of the column ``text``; None without any text."""
     bounds = np.array([(k << 64) // shards for k in range(shards)], dtype=np.uint64)
     words, found = _level(texts, lambda t: t, bounds, "model-words")
     if not found:
         return None
-    size, total = int(words.places[-1]), sum(r["tokens"] for r in found)
-    each = lambda n: spark.range(n).repartition(n).select("id")
-    cuts = sorted(r[0] for r in each(len(found)).mapInArrow(_cuts(words, size, shard_tokens), "cut long").collect())
+    size = int(words.places[-1])
 
     def pair_keys(of: np.ndarray) -> np.ndarray:
         different, where = np.unique(of, return_inverse=True)
-        number = words.find(different)[0].astype(np.uint64)[where]
-        first = words.find(np.array([END]))[0].astype(np.uint64)
-        return np.concatenate([first, number[:-1]]) * np.uint64(size) + number
-
-    pairs, made = _level(texts, pair_keys, np.array(cuts, dtype=np.uint64), "model-pairs")
-    model = Model(words, pairs, total)
-    each(len(made)).mapInArrow(_smooth(model), "id long").count()
-    return model
+        number = words.find(different)[0][where]
+        return _keys(np.roll(number, 1), number, size)  # texts end as they begin, with an end
+
+    pairs = _next_level(texts, words, size, shard_tokens, pair_keys, "model-pairs")
+
+    def triple_keys(of: np.ndarray) -> np.ndarray:
+        keys = pair_keys(of)
+        different, where = np.unique(keys, return_inverse=True)
+        inner = np.flatnonzero(of[:-1] != END)  # triples lie within a text
+        return _keys(pairs.find(different)[0][where[inner]], keys[inner + 1] % np.uint64(size), size)
+
+    triples = _next_level(texts, pairs, size, shard_tokens, triple_keys, "model-triples")
+    return Model(words, pairs, triples, sum(r["tokens"] for r in found))
 
 
 def _score(model: Model | None):

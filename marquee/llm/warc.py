@@ -15,11 +15,10 @@ from typing import BinaryIO
 from urllib.parse import quote
 
 import pyarrow as pa
-import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm.storage import written
+from marquee.llm.storage import store_of, written
 from marquee.workspace import new_folder
 
 CHUNK = 1 << 16
@@ -29,10 +28,6 @@ RECORDS = ("record_id string, record_type string, target_uri string, refers_to s
            "payload_bytes long, payload_digest string, payload binary")
 
 
-def _file(uri: str) -> tuple[pa.fs.FileSystem, str]:
-    return pa.fs.FileSystem.from_uri(uri)
-
-
 def record(record_id: str, uri: str, payload: bytes, digest: str, refers_to: str | None,
            date: str) -> bytes:
     """One record as a gzip member. A revisit holds the response's head without its payload."""
@@ -125,7 +120,7 @@ def read_record(pieces: Iterator[bytes], keep_payload: bool) -> dict:
 
 def _write(folder: str, date: str):
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, path = _file(folder)
+        store, path = store_of(folder)
         name, out, n = f"pages-{uuid.uuid4().hex}.warc.gz", None, 0
         for batch in batches:
             for name_, uri, text, digest, refers in zip(*batch.columns):
@@ -149,7 +144,7 @@ def _read(keep_payload: bool):
                             ("payload", pa.binary())])
         for batch in batches:
             for path in batch.column(0).to_pylist():
-                store, name = _file(path)
+                store, name = store_of(path)
                 with store.open_input_stream(name) as stream:
                     rows, held = [], 0
                     for pieces in members(stream):

@@ -17,6 +17,7 @@ from marquee.llm.decontamination import benchmark_matches
 from marquee.llm.elias_fano import KeySet
 from marquee.llm.line_runs import repeated_runs, without_repeated_runs
 from marquee.llm.near_duplicates import near_duplicates
+from marquee.llm.storage import arrow_uri
 
 SCHEMA = "doc_id long, text string, source string, id string, size string, component_id string"
 
@@ -186,6 +187,23 @@ def test_key_set_searches_like_a_sorted_array(top):
         assert (place == np.searchsorted(keys, asked)).all() and (equal == np.isin(asked, keys)).all()
 
 
+def test_paths_of_shared_stores():
+    assert arrow_uri("s3a://bucket/a") == "s3://bucket/a" and arrow_uri("dbfs:/a/b") == "/dbfs/a/b"
+    assert arrow_uri("hdfs://host/a") == "hdfs://host/a" and arrow_uri("/a") == "/a"
+
+
+def test_shards_from_stores_without_maps_are_held_up_to_a_limit(monkeypatch, tmp_path):
+    """A store of another class than the local one is read, not mapped."""
+    other = pa.fs.SubTreeFileSystem(str(tmp_path), pa.fs.LocalFileSystem())
+    monkeypatch.setattr(language_model, "store_of", lambda uri: (other, uri))
+    monkeypatch.setattr(language_model, "HELD_BYTES", 1000)
+    for k in range(9):
+        language_model._save(f"shards/{k}", keys=np.full(50, k))
+    for k in (*range(9), 0, 8):
+        assert (language_model._load(f"shards/{k}", "keys") == k).all()
+        assert sum(x.nbytes for x in language_model._held.values()) <= 1000
+
+
 def test_log_probabilities_equal_counts(spark):
     rng = np.random.default_rng(5)
     texts = {i: " ".join(rng.choice(["the", "The", "cat", "sat", "on", "a", "mat", str(i)], 30)) for i in range(30)}
@@ -194,8 +212,20 @@ def test_log_probabilities_equal_counts(spark):
     training = [told[i] for i in texts if i % 3]
     single = Counter(w for t in training for w in t)
     pairs = Counter(x for t in training for x in zip([None, *t], t))
+    triples = Counter(x for t in training for x in zip([None, *t], t, t[1:]))
     follow, total = Counter(a for a, _ in pairs), sum(single.values())
-    p = lambda w: (single[w] + 1) / (total + len(single) + 1)
+    follow_pair = Counter(x[:2] for x in triples)
+
+    def p(w):
+        return (single[w] + 1) / (total + len(single) + 1)
+
+    def p2(a, w):
+        return (pairs[a, w] + follow[a] * p(w)) / (single[a] + follow[a]) if single[a] else p(w)
+
+    def p3(a, b, w):
+        left = follow_pair[a, b]
+        return (triples[a, b, w] + left * p2(b, w)) / (pairs[a, b] + left) if left else p2(b, w)
+
     rows = language_model.log_probabilities(docs(spark, texts), F.col("doc_id") % 3 != 0, shard_tokens=40).collect()
     assert len(rows) == len(texts)
     for r in rows:
@@ -203,8 +233,7 @@ def test_log_probabilities_equal_counts(spark):
         assert (r.held_out, r.n_tokens, r.train_tokens) == (r.doc_id % 3 == 0, len(t), total)
         assert r.n_known == sum(single[w] > 0 for w in t)
         assert math.isclose(r.base_score, sum(math.log10(p(w)) for w in t), abs_tol=1e-9)
-        own = sum(math.log10((pairs[a, w] + follow[a] * p(w)) / (single[a] + follow[a])) if single[a] else math.log10(p(w))
-                  for a, w in zip([None, *t], t))
-        assert math.isclose(r.score, own, abs_tol=len(t) / language_model.STEPS)
+        own = math.log10(p2(None, t[0])) + sum(math.log10(p3(*x)) for x in zip([None, *t], t, t[1:]))
+        assert math.isclose(r.score, own, abs_tol=2 * len(t) / language_model.STEPS)
     alone = language_model.log_probabilities(docs(spark, texts), F.lit(False)).collect()
     assert len(alone) == len(texts) and all(r.score == 0 for r in alone)
