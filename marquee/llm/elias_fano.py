@@ -76,12 +76,26 @@ class KeySet:
         both = (self.low[word] >> shift) | ((self.low[word + 1] << _U(1)) << (_U(63) - shift))
         return both & ((_U(1) << bits) - _U(1))
 
-    def _bucket(self, high: np.ndarray) -> np.ndarray:
-        """Number of keys whose high part is below ``high``."""
+    def _zero(self, nth: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Word and bit of the ``nth`` zero (from 0)."""
+        word = np.searchsorted(self.zeros, nth, "right") - 1
+        return word, _select(~self.high[word], nth - self.zeros[word])
+
+    def _bucket(self, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Number of keys whose high part is below ``high``, and of those not above it."""
         nth = high.astype(np.int64) - 1
-        word = np.searchsorted(self.zeros, np.maximum(nth, 0), "right") - 1
-        place = _select(~self.high[word], np.maximum(nth, 0) - self.zeros[word])
-        return np.where(nth < 0, 0, word * 64 + place.astype(np.int64) - nth)
+        word, bit = self._zero(np.maximum(nth, 0))
+        start = nth < 0
+        ones = np.where(start, self.high[0], self.high[word])
+        begin = np.where(start, 0, word * 64 + bit.astype(np.int64) - nth)
+        # The keys of a bucket are the ones after its zero.
+        after = np.where(start, ones, (ones >> bit) >> _U(1))
+        run = np.bitwise_count(after & ~(after + _U(1))).astype(np.int64)
+        end = begin + run
+        over = np.flatnonzero(np.where(start, 0, bit.astype(np.int64) + 1) + run >= 64)
+        word, bit = self._zero(nth[over] + 1)  # the next zero is in a later word
+        end[over] = word * 64 + bit.astype(np.int64) - nth[over] - 1
+        return begin, end
 
     def search(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Place of each key's successor (the first key not below it), and whether it is equal."""
@@ -90,7 +104,7 @@ class KeySet:
         place = np.where(keys < first, 0, int(n))
         rest = keys[inside] - first
         high, low = rest >> bits, rest & ((_U(1) << bits) - _U(1))
-        begin, end = self._bucket(high), self._bucket(high + _U(1))
+        begin, end = self._bucket(high)
         stop = end.copy()
         open_ = np.flatnonzero(begin < end)
         while len(open_):

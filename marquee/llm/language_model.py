@@ -59,7 +59,7 @@ def _save(uri: str, **arrays: np.ndarray) -> None:
 
 @lru_cache(maxsize=1 << 14)
 def _mapped(path: str) -> np.ndarray:
-    return np.load(path, mmap_mode="r")
+    return np.asarray(np.load(path, mmap_mode="r"))  # a plain view of the map is faster to index
 
 
 def _load(uri: str, name: str) -> np.ndarray:
