@@ -41,6 +41,8 @@ from marquee.workspace import new_folder
 GATHERED, SHARD_TOKENS = 1 << 22, 1 << 21
 #: The end of a text, also the context of its first word.
 END = mix(np.array([0xE0F], dtype=np.uint64))[0]
+#: Bytes of text that are looked up at once: keys are searched shard by shard, so few large steps are cheaper.
+LOOKED_UP = 1 << 22
 STEPS = 4000  # of a rounded log10 probability
 #: Bytes of shards that a process keeps from stores that cannot be mapped.
 HELD_BYTES = 256 << 20
@@ -160,7 +162,7 @@ def _gather(keys_of: Callable[[np.ndarray], np.ndarray], bounds: np.ndarray):
                 zip(*rows), (pa.int32(), pa.int64(), pa.binary()))], ["shard", "n", "block"])
 
         for batch in batches:
-            for start, end in slices(batch.column(0), 1 << 21):
+            for start, end in slices(batch.column(0), LOOKED_UP):
                 held.append(keys_of(tokens(batch.column(0).slice(start, end - start))[0]))
                 size += len(held[-1])
                 if size >= GATHERED:
@@ -227,6 +229,8 @@ class Model:
             return np.where(seen, 10.0 ** (-share / STEPS), 0.0) + left, place, seen.astype(bool), *values
 
         second, pair, seen, weight = longer(self.pairs, number, known, weight, single, "weights")
+        # A triple is only known if its last two words are a known pair.
+        known = seen
         third, *_ = longer(self.triples, pair, seen & (found != END), weight, second)
         return count, np.log10(single), np.log10(third)
 
@@ -315,7 +319,7 @@ def train(texts: DataFrame, shards: int, shard_tokens: int = SHARD_TOKENS) -> Mo
 def _score(model: Model | None):
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start, end in slices(batch.column(2), 1 << 21):
+            for start, end in slices(batch.column(2), LOOKED_UP):
                 found, rows = tokens(batch.column(2).slice(start, end - start))
                 count, base, own = model.score(found) if model else (np.zeros((3, len(found))))
                 sums = [np.add.reduceat(x, rows) for x in (np.ones(len(found), np.int64), (count > 0).astype(np.int64),
