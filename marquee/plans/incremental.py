@@ -94,15 +94,26 @@ INGESTED_COLUMNS = ("file_id", "record_no", "name", "gender", "known_for_departm
                     "original_name", "popularity", "gender_label", "popularity_tier")
 
 
-def file_verdicts(files: DataFrame, config: PeopleConfig = PEOPLE) -> DataFrame:
+#: Steps in which a backlog is taken. Each reads and parses its deliveries in one go, so a long
+#: backlog costs as many passes as a short one; a stopped run repeats one step at most.
+BACKLOG_STEPS = 8
+
+
+def backlog_steps(windows: list[int]) -> list[tuple[int, int]]:
+    """First and last arrival window of each step: runs of ``windows``, in order and of like length."""
+    size = max(1, -(-len(windows) // BACKLOG_STEPS))
+    return [(part[0], part[-1]) for part in (windows[i:i + size] for i in range(0, len(windows), size))]
+
+
+def file_verdicts(files: DataFrame, config: PeopleConfig = PEOPLE, keep: tuple[str, ...] = ("file_id",)) -> DataFrame:
     """Accept a file only with more than ``min_rows`` records and all required columns."""
-    outline = csv_text.file_outline(files)
+    outline = csv_text.file_outline(files, keep=keep)
     missing = quality.missing_columns(F.col("header"), config.required_columns)
     reason = (F.when(F.col("data_records") <= config.min_rows,
                      F.format_string("row_gate: %d records, need more than %d",
                                      F.col("data_records"), F.lit(config.min_rows)))
                .when(missing != "", F.concat(F.lit("missing_columns: "), missing)))
-    return outline.select("file_id", F.when(reason.isNull(), "accepted").otherwise("rejected")
+    return outline.select(*keep, F.when(reason.isNull(), "accepted").otherwise("rejected")
                           .alias("status"), reason.alias("reason"))
 
 
@@ -113,13 +124,13 @@ def incremental_file_ingest(spark: SparkSession, files: DataFrame, state: str,
 
     A re-sent file (new ``file_id``) is a new delivery and is ingested again. Cleaned
     records are appended to ``state/cleaned`` partitioned by ``file_id``; every file's
-    verdict (accepted, or rejected with the reason) goes to ``state/ledger``.
-    Returns the cleaned table.
+    verdict (accepted, or rejected with the reason) goes to ``state/ledger``. Arrival windows
+    that wait together are taken in at most ``BACKLOG_STEPS`` steps. ``stop_after`` takes at most
+    that many windows (to stop a run part-way). Returns the cleaned table.
     """
     cleaned_path, ledger_path = f"{state}/cleaned", f"{state}/ledger"
     ledger = _ledger(spark, ledger_path)
-    # Which deliveries are new is decided on ids and arrival times only; file texts
-    # are read per arrival window and never shuffled.
+    # Which deliveries are new is decided on ids and arrival times only.
     meta = files.select("file_id", "received_at")
     if ledger is not None:
         meta = meta.join(ledger.select("file_id"), "file_id", "left_anti")
@@ -127,13 +138,14 @@ def incremental_file_ingest(spark: SparkSession, files: DataFrame, state: str,
     if stop_after is not None:
         pending = pending[:stop_after]
     admit = quality.passes_gates(config.min_rows, config.required_columns)
-    for s in pending:
-        window = in_arrival_window(s, window_days)
-        fresh_ids = meta.where(window).select("file_id")
-        wave = files.where(window).join(broadcast_if_small(fresh_ids), "file_id", "left_semi")
-        verdicts = file_verdicts(wave, config).withColumn("window", F.lit(s).cast("bigint"))
-        staged = f"{state}/verdicts-{s}"
-        sinks.write_parquet_counted(verdicts, staged)
+    for first, last in backlog_steps(pending):
+        arrived = in_arrival_window(first, window_days, last)
+        fresh_ids = meta.where(arrived).select("file_id")
+        # Texts are dealt out by file, as one part of the delivered table may hold most of them.
+        wave = (files.where(arrived).join(broadcast_if_small(fresh_ids), "file_id", "left_semi")
+                .withColumn("window", arrival_slice(window_days)).repartition("file_id"))
+        staged = f"{state}/verdicts-{first}"
+        sinks.write_parquet_counted(file_verdicts(wave, config, keep=("file_id", "window")), staged)
         verdicts = spark.read.parquet(staged)
         if verdicts.where(F.col("status") == "accepted").limit(1).count() > 0:
             rows = csv_text.parse_people_texts(wave, config.required_columns, admit=admit)

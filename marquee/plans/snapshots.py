@@ -25,15 +25,15 @@ def arrival_slice(days: int) -> F.Column:
     return F.floor(F.unix_seconds(F.col("received_at")) / (days * 86_400)).cast("bigint")
 
 
-def in_arrival_window(index: int, days: int) -> F.Column:
-    """Rows of arrival window ``index`` as a range on ``received_at``.
+def in_arrival_window(index: int, days: int, last: int | None = None) -> F.Column:
+    """Rows of arrival window ``index``, or of all up to ``last``, as a range on ``received_at``.
 
     A plain range predicate reaches the Parquet reader, which skips row groups whose
     arrival times lie outside it (the feed is stored roughly in arrival order).
     """
-    start = index * days * 86_400
+    start, end = index * days * 86_400, ((index if last is None else last) + 1) * days * 86_400
     return ((F.col("received_at") >= F.timestamp_seconds(F.lit(start)))
-            & (F.col("received_at") < F.timestamp_seconds(F.lit(start + days * 86_400))))
+            & (F.col("received_at") < F.timestamp_seconds(F.lit(end))))
 
 
 def merged_rows(ledger: list[Row]) -> dict[int, int]:

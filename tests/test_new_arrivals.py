@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import dataclasses
+import glob
 
 from pyspark.sql import functions as F
 
@@ -54,6 +55,22 @@ def test_file_jobs_without_surviving_rows(spark):
     assert dict(table.dtypes)["file_id"] == "bigint" and table.count() == 0
 
 
+def test_backlog_of_exports_is_ingested_in_few_steps(spark):
+    config = dataclasses.replace(PEOPLE, min_rows=1)
+    # made-up exports, one a day for 20 days; every fifth fails the row gate
+    bodies = ["\n".join([HEADER, *(f"N{k},1,Acting,N{k},1.0" for k in range(1 if i % 5 == 0 else 3))]) for i in range(20)]
+    files = _files(spark, *bodies).withColumn("received_at", F.timestamp_seconds(F.lit(1_700_000_000) + F.col("file_id") * 86_400))
+    state = new_folder(spark, "t-backlog")
+    part = incremental.incremental_file_ingest(spark, files, state, stop_after=3, config=config)
+    assert {r.file_id for r in part.collect()} == {1, 2}
+    before = len(glob.glob(f"{state}/verdicts-*"))
+    table = incremental.incremental_file_ingest(spark, files, state, config=config)
+    assert len(glob.glob(f"{state}/verdicts-*")) - before <= incremental.BACKLOG_STEPS < 17
+    assert sorted((r.file_id, r.record_no) for r in table.collect()) == [(i, k) for i in range(20) if i % 5 for k in (1, 2, 3)]
+    assert {r.file_id for r in incremental.rejected_files(spark, state).collect()} == {0, 5, 10, 15}
+    assert spark.read.parquet(f"{state}/ledger").count() == 20
+
+
 def test_quarantine_without_rejected_rows(spark, sf0001):
     feed = spark.read.parquet(f"{sf0001}/person_updates.parquet")
     good = feed.where("name is not null and known_for_department <> ''")
