@@ -28,6 +28,7 @@ from marquee.config import PEOPLE, PeopleConfig
 from marquee.operators.analytics import dept_stats
 from marquee.operators.cleaning import clean_people
 from marquee.operators.feed import RECORD_KEY, latest_records
+from marquee.operators.joins import broadcast_if_small
 from marquee.sources import sinks
 from marquee.workspace import new_folder, path_exists
 
@@ -58,21 +59,23 @@ def cleaned_table(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(CLEANED_SCHEMA).option("recursiveFileLookup", "true").parquet(folder)
 
 
-def _without_taken(rows: DataFrame, sink: str, folder: str) -> DataFrame:
-    """Drop records that earlier micro-batches took.
+def _without_taken(rows: DataFrame, batch: DataFrame, sink: str, folder: str) -> DataFrame:
+    """Drop records of ``rows``, made from ``batch``, that earlier micro-batches took.
 
     Copies carry the original arrival time, so only taken rows from the arrival range of
-    ``rows`` are read. ``folder`` is left out: it may hold part of an interrupted write.
+    ``batch`` are read. ``folder`` is left out: it may hold part of an interrupted write.
     """
     arrived = F.col("received_at")
-    first, last = rows.agg(F.unix_micros(F.min(arrived)), F.unix_micros(F.max(arrived))).first()
+    # Asked of the batch as it came: asking ``rows`` would clean and deduplicate it once more.
+    first, last = batch.agg(F.unix_micros(F.min(arrived)), F.unix_micros(F.max(arrived))).first()
     first, last = (F.timestamp_micros(F.lit(x).cast("long")) for x in (first, last))
     taken = (cleaned_table(rows.sparkSession, sink)
              .where(~F.col("_metadata.file_path").contains(folder.rsplit("/", 1)[-1]))
              .where(arrived.between(first, last) | arrived.isNull())
              .select(*(F.col(c).alias(f"taken_{c}") for c in RECORD_KEY)))
     same = [F.col(c).eqNullSafe(F.col(f"taken_{c}")) for c in RECORD_KEY]
-    return rows.join(taken, same, "left_anti")
+    # Few records come again, so their keys are mostly small enough to spare ``rows`` another shuffle.
+    return rows.join(broadcast_if_small(taken), same, "left_anti")
 
 
 def _run(query: StreamingQuery) -> None:
@@ -112,9 +115,10 @@ def run_clean_ingest(spark: SparkSession, source: str, sink: str, checkpoint: st
         folder = f"{sink}/batch-{batch_id:09d}"
         if path_exists(batch.sparkSession, f"{folder}/_SUCCESS"):
             return
-        rows = clean_people(batch.dropDuplicates(list(RECORD_KEY)), config)
+        # Dealt out by key first, so that whole rows are sorted once and not on both sides of a shuffle.
+        rows = clean_people(batch.repartition(*RECORD_KEY).dropDuplicates(list(RECORD_KEY)), config)
         if path_exists(batch.sparkSession, sink):
-            rows = _without_taken(rows, sink, folder)
+            rows = _without_taken(rows, batch, sink, folder)
         rows.write.mode("overwrite").parquet(folder)
 
     query = (feed_stream(spark, source).writeStream.foreachBatch(each_batch)

@@ -58,6 +58,24 @@ def test_clean_ingest_restarts_without_loss_or_duplicates(spark):
     assert _plain(got.select(*want.columns).collect()) == _plain(want.collect())
 
 
+def test_each_arrival_is_cleaned_once(spark, monkeypatch):
+    landing, sink, ckpt = (new_folder(spark, "t-once") for _ in range(3))
+    cleaned = spark.sparkContext.accumulator(0)
+
+    def count(line_no):
+        cleaned.add(1)
+        return True
+
+    counted = F.udf(count, "boolean").asNondeterministic()
+    monkeypatch.setattr(fs, "clean_people", lambda rows, config: clean_people(rows, config).where(counted("line_no")))
+    for i in range(3):
+        _land(spark, landing, i)
+        fs.run_clean_ingest(spark, landing + "/*", sink, ckpt)
+    # one, two and four rows of the arrivals have a name and a department; two of the last came before
+    assert cleaned.value == 7
+    assert fs.cleaned_table(spark, sink).count() == 5
+
+
 def test_upserts_and_windows_match_batch_results(spark):
     landing = new_folder(spark, "t-landing")
     for i in range(3):
